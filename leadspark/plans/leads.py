@@ -7,13 +7,10 @@ under the session's shared output folder first.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import leads as L
-from ..operators import outreach as O
 from ..operators import ranking
 from ..operators import portfolio as P
 from ..operators import scoring as S
@@ -189,28 +186,6 @@ def spending_ranking_job(spark: SparkSession, base: str) -> DataFrame:
     return L.spending_ranking(customers(spark, base))
 
 
-def hot_lead_call_list_job(spark: SparkSession, base: str,
-                           run_date: _dt.date | None = None) -> DataFrame:
-    """Hot leads in priority order with call window, default offer, screened
-    name and contact status; written as a table for the run date."""
-    hot = scored_leads(spark, base).where(F.col("rag_status") == "Hot")
-    enriched = (L.default_offer(hot)
-                .transform(L.best_contact_time)
-                .transform(L.contact_status)
-                .withColumn("safe_name", O.screened(F.col("name"), "Customer")))
-    order = [F.col("composite_raw").desc(), F.col("customer_id").asc()]
-    listed = enriched.select(
-        "customer_id", "safe_name", "best_contact_time", "product", "estimated_amount",
-        "composite_score", "contact_status", "composite_raw")
-    day = (run_date or _dt.date.today()).isoformat()
-    path = output_dir(spark, "hot_lead_call_list", f"run_date={day}")
-    positioned = ranking.with_positions(listed, order)
-    write_table(positioned.drop("composite_raw"), path)
-    out = spark.read.parquet(path)
-    return out.select("position", "customer_id", "safe_name", "best_contact_time", "product",
-                      "estimated_amount", "composite_score")
-
-
 # ---------------------------------------------------------------- portfolio
 
 def tier_distribution_job(spark: SparkSession, base: str) -> DataFrame:

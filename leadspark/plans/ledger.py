@@ -51,3 +51,189 @@ def key_alignment_job(spark: SparkSession, base: str) -> DataFrame:
 
 def clickstream_intent_features_job(spark: SparkSession, base: str) -> DataFrame:
     return C.clickstream_intent_features(tables.page_events(spark, base), customers(spark, base))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the tables registered as views, stating what the jobs
+# above return. RE2's \s is ASCII, so Unicode white space is spelled out.
+
+SERIES_CTE = r"""
+t AS (SELECT DISTINCT * FROM upi_txns),
+series AS (
+  SELECT customer_id,
+    ((year(txn_ts) - 2026) * 12 + month(txn_ts) - 7 + 1)::INTEGER AS month,
+    replace(lower(regexp_replace(category, '^[\s\x{0b}\x{85}\p{Z}]+|[\s\x{0b}\x{85}\p{Z}]+$', '', 'g')),
+            ' ', '_') AS category,
+    sum(amount)::BIGINT AS amount, count(*)::BIGINT AS txn_count
+  FROM t
+  WHERE status = 'SUCCESS' AND amount IS NOT NULL AND category IS NOT NULL
+    AND txn_ts >= TIMESTAMP '2026-07-01' AND txn_ts < TIMESTAMP '2027-01-01'
+  GROUP BY ALL)
+"""
+
+MONTHLY_SPEND_SERIES_SQL = "WITH " + SERIES_CTE + """
+SELECT customer_id, month, category, amount, txn_count FROM series"""
+
+INCOME_TREND_SQL = "WITH " + SERIES_CTE + """,
+cm AS (SELECT DISTINCT customer_id, m.range::INTEGER AS month FROM series, range(1, 7) m),
+inc AS (
+  SELECT customer_id, month,
+    sum(amount) FILTER (WHERE category = 'salary') AS salary,
+    sum(amount) FILTER (WHERE category = 'other_income') AS other_income
+  FROM series GROUP BY customer_id, month)
+SELECT customer_id, month, coalesce(salary, 0)::BIGINT AS salary,
+  coalesce(other_income, 0)::BIGINT AS other_income,
+  (coalesce(salary, 0) + coalesce(other_income, 0))::BIGINT AS income
+FROM cm LEFT JOIN inc USING (customer_id, month)"""
+
+WIDE_CTE = SERIES_CTE + """,
+wide AS (
+  SELECT customer_id, month,
+    coalesce(sum(amount) FILTER (WHERE category = 'salary'), 0) AS salary,
+    coalesce(sum(amount) FILTER (WHERE category = 'other_income'), 0) AS other_income,
+    coalesce(sum(amount) FILTER (WHERE category IN ('emi_payments', 'loan_repayments')), 0) AS emi,
+    coalesce(sum(amount) FILTER (WHERE category IN ('food_dining', 'groceries', 'rent',
+                                                     'utility_bills', 'medical')), 0) AS needs
+  FROM series GROUP BY customer_id, month)
+"""
+
+MONTHLY_FEATURES_SQL = "WITH " + WIDE_CTE + """,
+p AS (SELECT DISTINCT customer_id, employment_type, total_emi_burden FROM prospects),
+m AS (
+  SELECT p.customer_id, coalesce(p.employment_type = 'Salaried', false) AS sal,
+    coalesce(p.total_emi_burden, 0)::DOUBLE AS bureau, k.range AS month
+  FROM p, range(1, 7) k),
+x AS (
+  SELECT m.customer_id, m.sal, m.bureau, m.month,
+    (CASE WHEN m.sal THEN coalesce(w.salary, 0) ELSE coalesce(w.other_income, 0) END)::DOUBLE AS inc,
+    coalesce(w.emi, 0)::DOUBLE AS emi, coalesce(w.needs, 0)::DOUBLE AS needs
+  FROM m LEFT JOIN wide w ON w.customer_id = m.customer_id AND w.month = m.month),
+agg AS (
+  SELECT customer_id, any_value(sal) AS sal, any_value(bureau) AS bureau,
+    list(inc ORDER BY month) AS incs, sum(emi) AS emi_total, sum(needs) AS need_total
+  FROM x GROUP BY customer_id),
+mean AS (
+  SELECT *, (0.0 + incs[1] + incs[2] + incs[3] + incs[4] + incs[5] + incs[6]) / 6.0 AS mu
+  FROM agg),
+f AS (
+  SELECT *, sqrt((0.0 + (incs[1] - mu) * (incs[1] - mu) + (incs[2] - mu) * (incs[2] - mu)
+      + (incs[3] - mu) * (incs[3] - mu) + (incs[4] - mu) * (incs[4] - mu)
+      + (incs[5] - mu) * (incs[5] - mu) + (incs[6] - mu) * (incs[6] - mu)) / 6.0) AS sd,
+    emi_total / 6.0 + bureau AS emis, need_total / 6.0 AS needs
+  FROM mean)
+SELECT customer_id, mu AS estimated_monthly_income,
+  CASE WHEN sal THEN 'salary' ELSE 'credits' END AS income_method,
+  CASE WHEN mu > 0 THEN least(greatest(1.0 - sd / mu, 0.0), 1.0) ELSE 0.0 END AS income_regularity_score,
+  CASE WHEN mu > 0 THEN printf('%.1f', emis / mu * 100.0)::DOUBLE + 0.0 ELSE 0.0 END AS foir,
+  mu - needs - emis AS disposable_income
+FROM f"""
+
+DETECT_LIFE_EVENTS_SQL = "WITH " + SERIES_CTE + """,
+w AS (
+  SELECT customer_id, category,
+    coalesce(sum(amount) FILTER (WHERE month <= 3), 0)::DOUBLE AS a,
+    coalesce(sum(amount) FILTER (WHERE month >= 4), 0)::DOUBLE AS b,
+    greatest(coalesce(sum(amount) FILTER (WHERE month = 4), 0),
+             coalesce(sum(amount) FILTER (WHERE month = 5), 0),
+             coalesce(sum(amount) FILTER (WHERE month = 6), 0))::DOUBLE AS peak_b
+  FROM series GROUP BY customer_id, category),
+c AS (SELECT DISTINCT customer_id FROM series),
+e AS (
+  SELECT c.customer_id,
+    coalesce(bool_or(category = 'salary' AND a > 0 AND b >= 1.1::DOUBLE * a), false) AS salary_hike,
+    NOT coalesce(bool_or(category = 'rent' AND a != 0), false)
+      AND coalesce(bool_or(category = 'rent' AND b > 0), false) AS new_rent,
+    coalesce(bool_or(category = 'education' AND a > 0 AND b >= 1.5::DOUBLE * a), false) AS education_increase,
+    coalesce(bool_or(category = 'medical' AND a / 3.0 > 0 AND peak_b >= 3.0 * (a / 3.0)), false) AS medical_spike,
+    coalesce(bool_or(category = 'shopping' AND a / 3.0 > 0 AND peak_b >= 3.0 * (a / 3.0)), false) AS marriage,
+    coalesce(bool_or(category = 'investments_sip' AND a > 0 AND b = 0), false) AS investment_maturity,
+    coalesce(bool_or(category = 'insurance_premium' AND a > 0 AND b = 0), false) AS insurance_lapse
+  FROM c LEFT JOIN w USING (customer_id) GROUP BY c.customer_id)
+SELECT customer_id,
+  least((CASE WHEN salary_hike THEN 30 ELSE 0 END) + (CASE WHEN new_rent THEN 20 ELSE 0 END)
+    + (CASE WHEN education_increase THEN 20 ELSE 0 END) + (CASE WHEN medical_spike THEN 15 ELSE 0 END)
+    + (CASE WHEN marriage THEN 25 ELSE 0 END) + (CASE WHEN investment_maturity THEN 10 ELSE 0 END)
+    + (CASE WHEN insurance_lapse THEN 20 ELSE 0 END), 100)::INTEGER AS propensity_score,
+  list_sort(list_filter([
+    CASE WHEN salary_hike THEN 'salary_hike' END, CASE WHEN new_rent THEN 'new_rent' END,
+    CASE WHEN education_increase THEN 'education_increase' END,
+    CASE WHEN medical_spike THEN 'medical_spike' END, CASE WHEN marriage THEN 'marriage' END,
+    CASE WHEN investment_maturity THEN 'investment_maturity' END,
+    CASE WHEN insurance_lapse THEN 'insurance_lapse' END], lambda x: x IS NOT NULL)) AS events
+FROM e"""
+
+LEDGER_QUALITY_REPORT_SQL = r"""
+WITH n AS (
+  SELECT *, replace(lower(regexp_replace(category, '^[\s\x{0b}\x{85}\p{Z}]+|[\s\x{0b}\x{85}\p{Z}]+$',
+                                         '', 'g')), ' ', '_') AS norm
+  FROM upi_txns),
+q AS (
+  SELECT (count(*) - count(DISTINCT txn_id))::BIGINT AS repeated,
+    count(*) FILTER (WHERE category IS NULL)::BIGINT AS null_category,
+    count(*) FILTER (WHERE category IS NOT NULL AND category != norm)::BIGINT AS unnormalized_category,
+    count(*) FILTER (WHERE amount IS NULL)::BIGINT AS null_amount,
+    count(*) FILTER (WHERE NOT coalesce(status = 'SUCCESS', false))::BIGINT AS not_success,
+    count(*) FILTER (WHERE txn_ts < TIMESTAMP '2026-07-01' OR txn_ts >= TIMESTAMP '2027-01-01')::BIGINT
+      AS out_of_window
+  FROM n)
+SELECT 'repeated' AS "check", repeated AS "rows" FROM q
+UNION ALL SELECT 'null_category', null_category FROM q
+UNION ALL SELECT 'unnormalized_category', unnormalized_category FROM q
+UNION ALL SELECT 'null_amount', null_amount FROM q
+UNION ALL SELECT 'not_success', not_success FROM q
+UNION ALL SELECT 'out_of_window', out_of_window FROM q"""
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH d AS (
+  SELECT 'upi_txns' AS source,
+    floor((epoch_us(posted_at) - epoch_us(txn_ts)) / 86400000000)::INTEGER AS delay_days
+  FROM (SELECT DISTINCT * FROM upi_txns)
+  UNION ALL
+  SELECT 'page_events', floor((epoch_us(received_at) - epoch_us(event_ts)) / 86400000000)::INTEGER
+  FROM (SELECT DISTINCT * FROM page_events))
+SELECT source, delay_days, count(*)::BIGINT AS "rows" FROM d WHERE delay_days IS NOT NULL
+GROUP BY source, delay_days"""
+
+KEY_ALIGNMENT_SQL = """
+WITH p AS (SELECT customer_id, count(*)::BIGINT AS n FROM prospects GROUP BY customer_id),
+l AS (SELECT DISTINCT customer_id FROM upi_txns),
+r AS (
+  SELECT customer_id, count(*)::BIGINT AS n FROM (
+    SELECT txn_id, any_value(customer_id) AS customer_id FROM upi_txns GROUP BY txn_id
+    HAVING count(*) > 1) GROUP BY customer_id)
+SELECT customer_id, 'no_ledger' AS issue, 1::BIGINT AS count FROM p
+  WHERE customer_id NOT IN (SELECT customer_id FROM l WHERE customer_id IS NOT NULL)
+UNION ALL SELECT customer_id, 'no_prospect', 1 FROM l
+  WHERE customer_id NOT IN (SELECT customer_id FROM p WHERE customer_id IS NOT NULL)
+UNION ALL SELECT customer_id, 'repeated_prospect', n FROM p WHERE n > 1
+UNION ALL SELECT customer_id, 'repeated_txn', n FROM r"""
+
+CLICK_AGG_CTE = """
+e AS (SELECT DISTINCT * FROM page_events WHERE customer_id IS NOT NULL),
+a AS (
+  SELECT customer_id,
+    count(*) FILTER (WHERE event_type = 'page_view') AS views,
+    count(*) FILTER (WHERE event_type = 'calculator_use') AS calc,
+    coalesce(sum(dwell_seconds) FILTER (WHERE event_type = 'page_view'), 0) AS dwell,
+    coalesce(list(DISTINCT product) FILTER (WHERE event_type = 'application_start'
+                                             AND product IS NOT NULL), []) AS started,
+    coalesce(list(DISTINCT product) FILTER (WHERE event_type = 'application_submit'
+                                             AND product IS NOT NULL), []) AS submitted,
+    max(event_ts) FILTER (WHERE event_type = 'page_view') AS last_view
+  FROM e GROUP BY customer_id)
+"""
+
+CLICK_FEATURES_SELECT = """
+SELECT customer_id, coalesce(views, 0)::INTEGER AS loan_page_visits,
+  coalesce(calc, 0)::INTEGER AS loan_calculator_usage,
+  floor(coalesce(dwell, 0) / 60)::INTEGER AS time_on_loan_pages,
+  (CASE WHEN len(list_filter(coalesce(started, []), lambda x: NOT list_contains(coalesce(submitted, []), x))) > 0
+        THEN 1 ELSE 0 END)::INTEGER AS application_started_not_completed,
+  coalesce(floor((epoch_us(TIMESTAMP '2027-01-01') - epoch_us(last_view)) / 86400000000)::INTEGER, 30)
+    AS last_visit_days_ago
+"""
+
+CLICKSTREAM_INTENT_FEATURES_SQL = "WITH " + CLICK_AGG_CTE + """,
+p AS (SELECT DISTINCT customer_id FROM prospects)
+""" + CLICK_FEATURES_SELECT + """
+FROM p LEFT JOIN a USING (customer_id)"""

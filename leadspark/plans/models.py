@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from ..functions.numeric import round_exact
 from ..operators import evaluation as E
 from ..operators import leads as L
-from ..operators import ranking
 from ..operators import scoring as S
 from ..operators import training as T
 from ..session import output_dir
 from ..sources import tables
 from ..sources.tables import write_table
-from .leads import customers
+from .leads import ROW_SCORES_CTE, customers
 
 
 def _model_dir(spark: SparkSession, base: str, name: str) -> str:
@@ -267,4 +266,122 @@ def report_json(row: dict) -> str:
     return json.dumps(row, sort_keys=True)
 
 
-del ranking
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the tables registered as views. The score is the
+# rule-based conversion prior and the label is the conversion outcome.
+
+PRIOR_EXPR = """least(greatest(0.01::DOUBLE
+    + ((CASE WHEN coalesce(loan_calculator_usage > 0, false) THEN 1.0 ELSE 0.0 END)::DOUBLE * 0.1::DOUBLE
+       + (CASE WHEN coalesce(application_started_not_completed = 1, false) THEN 1.0 ELSE 0.0 END)::DOUBLE
+         * 0.15::DOUBLE)
+    + ((CASE WHEN coalesce(salary_hike_detected = 1, false) THEN 1.0 ELSE 0.0 END)::DOUBLE
+       + (CASE WHEN coalesce(new_rent_payment = 1, false) THEN 1.0 ELSE 0.0 END)::DOUBLE
+       + (CASE WHEN coalesce(marriage_indicators = 1, false) THEN 1.0 ELSE 0.0 END)::DOUBLE) * 0.05::DOUBLE
+    + (CASE WHEN coalesce(credit_score > 750, false) THEN 1.0 ELSE 0.0 END)::DOUBLE * 0.02::DOUBLE
+    + (CASE WHEN coalesce(credit_score < 600, false) THEN 1.0 ELSE 0.0 END)::DOUBLE * -0.1::DOUBLE,
+    0.0), 1.0) + 0.0"""
+
+PRIOR_CTE = """
+s AS (
+  SELECT customer_id, actually_took_loan AS label, """ + PRIOR_EXPR + """ AS score
+  FROM (SELECT DISTINCT * FROM prospects)),
+cm AS (
+  SELECT count(*) FILTER (WHERE label IS DISTINCT FROM 1 AND score < 0.5)::BIGINT AS tn,
+    count(*) FILTER (WHERE label IS DISTINCT FROM 1 AND score >= 0.5)::BIGINT AS fp,
+    count(*) FILTER (WHERE label = 1 AND score < 0.5)::BIGINT AS fn,
+    count(*) FILTER (WHERE label = 1 AND score >= 0.5)::BIGINT AS tp
+  FROM s),
+v AS (
+  SELECT score, count(*)::BIGINT AS cnt, count(*) FILTER (WHERE label = 1)::BIGINT AS pos
+  FROM s WHERE score IS NOT NULL GROUP BY score)
+"""
+
+INTENT_FEATURES_SQL = """
+SELECT customer_id, [loan_page_visits::DOUBLE, loan_calculator_usage::DOUBLE,
+  time_on_loan_pages::DOUBLE, application_started_not_completed::DOUBLE,
+  last_visit_days_ago::DOUBLE] AS features, actually_took_loan::INTEGER AS label
+FROM (SELECT DISTINCT * FROM prospects)"""
+
+CLASS_WEIGHTS_SQL = """
+WITH c AS (
+  SELECT count(*) FILTER (WHERE actually_took_loan = 1)::BIGINT AS positives,
+    count(*) FILTER (WHERE actually_took_loan != 1)::BIGINT AS negatives
+  FROM (SELECT DISTINCT * FROM prospects))
+SELECT positives, negatives,
+  negatives::DOUBLE / greatest(positives, 1)::DOUBLE AS pos_weight,
+  CASE WHEN negatives > 0 THEN (positives + negatives)::DOUBLE / (2.0 * negatives::DOUBLE) ELSE 0.0 END
+    AS weight_0,
+  CASE WHEN positives > 0 THEN (positives + negatives)::DOUBLE / (2.0 * positives::DOUBLE) ELSE 0.0 END
+    AS weight_1
+FROM c"""
+
+CONFUSION_MATRIX_SQL = "WITH " + PRIOR_CTE + """
+SELECT 0::INTEGER AS actual, 0::INTEGER AS predicted, tn AS count FROM cm
+UNION ALL SELECT 0, 1, fp FROM cm UNION ALL SELECT 1, 0, fn FROM cm UNION ALL SELECT 1, 1, tp FROM cm"""
+
+CLASSIFICATION_METRICS_SQL = "WITH " + PRIOR_CTE + """,
+pr AS (
+  SELECT *, coalesce(CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp)::DOUBLE END, 0.0) AS precision,
+    coalesce(CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn)::DOUBLE END, 0.0) AS recall
+  FROM cm)
+SELECT precision, recall,
+  coalesce(CASE WHEN precision + recall > 0 THEN 2.0 * precision * recall / (precision + recall) END, 0.0)
+    AS f1,
+  coalesce(CASE WHEN tp + tn + fp + fn > 0 THEN (tp + tn)::DOUBLE / (tp + tn + fp + fn)::DOUBLE END, 0.0)
+    AS accuracy
+FROM pr"""
+
+ROC_AUC_SQL = "WITH " + PRIOR_CTE + """,
+r AS (SELECT *, sum(cnt) OVER (ORDER BY score ROWS UNBOUNDED PRECEDING) - cnt AS before FROM v),
+a AS (
+  SELECT sum(pos * (2 * before + cnt + 1))::HUGEINT AS s2, sum(pos)::BIGINT AS p,
+    (sum(cnt) - sum(pos))::BIGINT AS q FROM r)
+SELECT CASE WHEN p > 0 AND q > 0 THEN (s2 - p::HUGEINT * (p + 1))::DOUBLE / (2.0 * p::DOUBLE * q::DOUBLE)
+  END AS auc, coalesce(p, 0)::BIGINT AS positives, coalesce(q, 0)::BIGINT AS negatives
+FROM a"""
+
+AVERAGE_PRECISION_SQL = "WITH " + PRIOR_CTE + """,
+r AS (
+  SELECT *, sum(pos) OVER (ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS cum_pos,
+    sum(cnt) OVER (ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS cum_cnt,
+    sum(pos) OVER () AS total_pos
+  FROM v)
+SELECT CASE WHEN max(total_pos) > 0 THEN coalesce(sum(pos::DOUBLE / total_pos::DOUBLE
+    * (cum_pos::DOUBLE / cum_cnt::DOUBLE)) FILTER (WHERE pos > 0), 0.0) END AS average_precision
+FROM r"""
+
+ROC_CURVE_SQL = "WITH " + PRIOR_CTE + """,
+r AS (
+  SELECT *, cnt - pos AS neg,
+    row_number() OVER (ORDER BY score DESC) AS pos_no,
+    sum(pos) OVER (ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS tps,
+    sum(cnt - pos) OVER (ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS fps,
+    lead(pos) OVER (ORDER BY score DESC) AS next_pos,
+    lead(cnt - pos) OVER (ORDER BY score DESC) AS next_neg,
+    sum(pos) OVER () AS total_pos, sum(cnt - pos) OVER () AS total_neg
+  FROM v),
+k AS (
+  SELECT row_number() OVER (ORDER BY pos_no) AS idx, tps, fps, total_pos, total_neg FROM r
+  WHERE pos_no = 1 OR next_pos IS NULL OR next_pos != pos OR next_neg != neg),
+pts AS (
+  SELECT idx, tps, fps, total_pos, total_neg FROM k
+  UNION ALL SELECT 0, 0, 0, max(total_pos), max(total_neg) FROM k),
+st AS (SELECT greatest(1, count(*) // 60) AS stride FROM pts)
+SELECT (idx // stride)::INTEGER AS point,
+  printf('%.4f', fps::DOUBLE / total_neg::DOUBLE)::DOUBLE + 0.0 AS fpr,
+  printf('%.4f', tps::DOUBLE / total_pos::DOUBLE)::DOUBLE + 0.0 AS tpr
+FROM pts, st WHERE idx % stride = 0"""
+
+SCALE_INTENT_SQL = "WITH " + PRIOR_CTE + """,
+b AS (SELECT min(score) AS lo, max(score) AS hi FROM s)
+SELECT customer_id, CASE WHEN hi = lo THEN 50.0 ELSE 100.0 * (score - lo) / (hi - lo) END AS intent_score,
+  lo, hi
+FROM s, b"""
+
+BLENDED_CAPACITY_SQL = "WITH " + ROW_SCORES_CTE + """,
+pr AS (SELECT customer_id, capacity_raw, """ + PRIOR_EXPR + """ AS prior FROM s)
+SELECT customer_id, least(greatest(0.85::DOUBLE * capacity_raw + 0.15::DOUBLE * (100.0::DOUBLE * prior),
+  0.0), 100.0) AS blended_capacity
+FROM pr"""

@@ -22,7 +22,10 @@ def duck_rows(base: str, sql: str):
         path = os.path.join(base, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.sql(sql)
+    *setup, query = [q for q in sql.split(";") if q.strip()] if ";" in sql else [sql]
+    for statement in setup:
+        con.execute(statement)
+    rel = con.sql(query)
     return rel.columns, [str(t) for t in rel.types], rel.fetchall()
 
 
