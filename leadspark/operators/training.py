@@ -178,8 +178,8 @@ class CalibratedIntent:
         """Mean of the folds' calibrated probabilities."""
         scored = df
         for k, (tree, sig) in enumerate(zip(self.trees, self.sigmoids)):
-            scored = predict_proba(tree, scored, f"_raw_p{k}")
-            scored = _platt_apply(sig, scored, f"_raw_p{k}", f"_cal_p{k}").drop(f"_raw_p{k}")
+            scored = predict_proba(tree, scored, "_raw_p")
+            scored = _platt_apply(sig, scored, "_raw_p", f"_cal_p{k}").drop("_raw_p")
         mean = sum_cols([F.col(f"_cal_p{k}") for k in range(len(self.trees))]) / F.lit(
             float(len(self.trees)))
         return scored.withColumn(out, mean).drop(*[f"_cal_p{k}" for k in range(len(self.trees))])
