@@ -43,6 +43,8 @@ def positive_zero(c: Column) -> Column:
 
 def round_scaled(c: Column | str, digits: int) -> Column:
     """Half-to-even rounding of ``c * 10**digits`` (array-library rule)."""
+    if isinstance(c, str):
+        return F.expr(round_scaled_sql(f"`{c}`", digits))
     c = col_or_name(c).cast("double")
     p = float(10 ** digits)
     return positive_zero(F.rint(c * F.lit(p)) / F.lit(p))
@@ -56,6 +58,8 @@ def round_exact(c: Column | str, digits: int) -> Column:
     when ``y`` lands exactly on a half but the true product does not, the
     error's sign says which way the true value lies.
     """
+    if isinstance(c, str):
+        return F.expr(round_exact_sql(f"CAST(`{c}` AS DOUBLE)", digits))
     x = col_or_name(c).cast("double")
     p = float(10 ** digits)
     y = x * F.lit(p)
@@ -76,3 +80,38 @@ def safe_ratio(num: Column, den: Column) -> Column:
 
 def zero_if_null(c: Column | str) -> Column:
     return F.coalesce(col_or_name(c), F.lit(0))
+
+
+# ---------------------------------------------------------------- SQL text forms
+# The same rules as Spark SQL expression text over a column expression
+# ``x``. Building a whole rule as one ``F.expr`` keeps the driver from
+# creating thousands of small JVM objects per query.
+
+def _d(v: float) -> str:
+    """A double literal in Spark SQL."""
+    return f"{float(v)!r}D"
+
+
+def clip_sql(x: str, lo: float, hi: float) -> str:
+    return f"(CASE WHEN ({x}) IS NULL THEN NULL ELSE least(greatest({x}, {_d(lo)}), {_d(hi)}) END)"
+
+
+def round_scaled_sql(x: str, digits: int) -> str:
+    p = _d(10 ** digits)
+    return f"(rint(CAST({x} AS DOUBLE) * {p}) / {p} + 0.0D)"
+
+
+def round_exact_sql(x: str, digits: int) -> str:
+    """``x`` must be a column name or a cheap expression: it is repeated."""
+    p = _d(10 ** digits)
+    s = _d(_SPLITTER)
+    y = f"({x} * {p})"
+    t = f"({x} * {s})"
+    hi = f"({t} - ({t} - {x}))"
+    err = f"(({hi} * {p} - {y}) + ({x} - {hi}) * {p})"
+    return (f"((CASE WHEN ({y} - floor({y})) = 0.5D AND {err} != 0.0D "
+            f"THEN {y} + 0.5D * signum({err}) ELSE rint({y}) END) / {p} + 0.0D)")
+
+
+def sql_sum(terms) -> str:
+    return "(" + " + ".join(terms) + ")"

@@ -1,29 +1,36 @@
 """Row-local lead scoring rules.
 
 Each rule is a ``DataFrame -> DataFrame`` transformation that adds columns
-built only from built-in Column expressions, so a chain of them compiles to
-one whole-stage-codegen projection with no shuffle. The order of arithmetic
-follows the scoring specification exactly, because it decides the last bit
-of each double and therefore how a value rounds.
+built only from built-in expressions, so a chain of them compiles to one
+whole-stage-codegen projection with no shuffle. Rules are written as Spark
+SQL expression text: one parsed expression per column keeps the driver's
+planning cost flat. The order of arithmetic follows the scoring
+specification exactly, because it decides the last bit of each double and
+therefore how a value rounds.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import (clip, positive_zero, round_exact, round_scaled,
-                                 zero_if_null)
+from ..functions.numeric import _d, clip_sql, round_exact_sql, round_scaled_sql, sql_sum
 from ..policy import (DEFAULT_POLICY, EMI, INVEST, LUXURY, NEEDS, WANTS,
                       ScoringPolicy)
 
 SALARIED = "Salaried"
 
+INCOME_SQL = ("(CASE WHEN employment_type = 'Salaried' THEN salary_credits "
+              "ELSE other_income_credits END)")
+HAS_INCOME_SQL = f"coalesce({INCOME_SQL} > 0, false)"
+
+
+def _upi_sum_sql(names) -> str:
+    return sql_sum([f"coalesce(upi_{c}, 0L)" for c in names])
+
 
-def _sum_cols(names) -> Column:
-    return reduce(lambda a, b: a + b, [zero_if_null(f"upi_{c}") for c in names])
+def _exprs(mapping: dict[str, str]) -> dict[str, Column]:
+    return {k: F.expr(v) for k, v in mapping.items()}
 
 
 def income_col() -> Column:
@@ -32,17 +39,56 @@ def income_col() -> Column:
     The comparison is exact: ``salaried`` and ``Salaried `` are not salaried.
     A null chosen value stays null.
     """
-    return F.when(F.col("employment_type") == F.lit(SALARIED), F.col("salary_credits")) \
-        .otherwise(F.col("other_income_credits"))
+    return F.expr(INCOME_SQL)
 
 
 def monthly_income(df: DataFrame) -> DataFrame:
     """Add ``monthly_income`` and ``income_type`` (salary or other)."""
-    salaried = F.coalesce(F.col("employment_type") == F.lit(SALARIED), F.lit(False))
-    return df.withColumns({
-        "monthly_income": income_col(),
-        "income_type": F.when(salaried, F.lit("salary")).otherwise(F.lit("other")),
-    })
+    return df.withColumns(_exprs({
+        "monthly_income": INCOME_SQL,
+        "income_type": "CASE WHEN coalesce(employment_type = 'Salaried', false) "
+                       "THEN 'salary' ELSE 'other' END",
+    }))
+
+
+CASH_FLOW_TEMPS = ("_income", "_need", "_want", "_invest", "_has_income",
+                   "_r_need", "_r_want", "_r_retained", "_r_invest")
+
+
+def _cash_flow_levels() -> list[dict[str, str]]:
+    need = sql_sum([_upi_sum_sql(NEEDS), _upi_sum_sql(EMI), "coalesce(total_emi_burden, 0L)"])
+    retained = "(_income - _need - _want)"
+
+    def when_income(x: str) -> str:
+        return f"CASE WHEN _has_income THEN {x} ELSE 0.0D END"
+
+    return [
+        {"_income": f"CAST({INCOME_SQL} AS DOUBLE)",
+         "_need": f"CAST({need} AS DOUBLE)",
+         "_want": f"CAST({sql_sum([_upi_sum_sql(WANTS), _upi_sum_sql(LUXURY)])} AS DOUBLE)",
+         "_invest": f"CAST({_upi_sum_sql(INVEST)} AS DOUBLE)",
+         "_has_income": HAS_INCOME_SQL},
+        # Clipped ratios are materialized first: the exact rounding reads its
+        # input many times, and an attribute keeps the generated code small.
+        {"_r_need": clip_sql("try_divide(_need, _income)", 0.0, 5.0),
+         "_r_want": clip_sql("try_divide(_want, _income)", 0.0, 5.0),
+         "_r_retained": clip_sql(f"try_divide({retained}, _income)", -5.0, 1.0),
+         "_r_invest": clip_sql("try_divide(_invest, _income)", 0.0, 1.0)},
+        {"monthly_income_estimate": when_income("_income"),
+         "need_amount": when_income("_need"),
+         "want_amount": when_income("_want"),
+         "retained_amount": when_income(retained),
+         "need_ratio": when_income(round_exact_sql("_r_need", 4)),
+         "want_ratio": when_income(round_exact_sql("_r_want", 4)),
+         "retained_income_ratio": when_income(round_exact_sql("_r_retained", 4)),
+         "active_savings_ratio": when_income(round_exact_sql("_r_invest", 4))},
+    ]
+
+
+def _apply_levels(df: DataFrame, levels: list[dict[str, str]], temps=()) -> DataFrame:
+    for level in levels:
+        df = df.withColumns(_exprs(level))
+    return df.drop(*temps) if temps else df
 
 
 def cash_flow_segments(df: DataFrame) -> DataFrame:
@@ -52,46 +98,20 @@ def cash_flow_segments(df: DataFrame) -> DataFrame:
     instalments that are null count as 0. Ratios are rounded to 4 decimals
     by correctly rounding the exact binary value.
     """
-    income = income_col()
-    has_income = F.coalesce(income > 0, F.lit(False))
-    need = _sum_cols(NEEDS) + _sum_cols(EMI) + zero_if_null("total_emi_burden")
-    want = _sum_cols(WANTS) + _sum_cols(LUXURY)
-    invest = _sum_cols(INVEST)
-    df = df.withColumns({
-        "_income": income.cast("double"),
-        "_need": need.cast("double"),
-        "_want": want.cast("double"),
-        "_invest": invest.cast("double"),
-        "_has_income": has_income,
-    })
-    retained = F.col("_income") - F.col("_need") - F.col("_want")
-    df = df.withColumn("_retained", retained)
-
-    # Clipped ratios are materialized first: the exact rounding reads its
-    # input many times, and an attribute keeps the generated code small.
-    df = df.withColumns({
-        "_r_need": clip(F.try_divide(F.col("_need"), F.col("_income")), 0.0, 5.0),
-        "_r_want": clip(F.try_divide(F.col("_want"), F.col("_income")), 0.0, 5.0),
-        "_r_retained": clip(F.try_divide(F.col("_retained"), F.col("_income")), -5.0, 1.0),
-        "_r_invest": clip(F.try_divide(F.col("_invest"), F.col("_income")), 0.0, 1.0),
-    })
-
-    def ratio(raw: str) -> Column:
-        return F.when(F.col("_has_income"), round_exact(raw, 4)).otherwise(F.lit(0.0))
-
-    zero = F.lit(0.0)
-    out = df.withColumns({
-        "monthly_income_estimate": F.when(F.col("_has_income"), F.col("_income")).otherwise(zero),
-        "need_amount": F.when(F.col("_has_income"), F.col("_need")).otherwise(zero),
-        "want_amount": F.when(F.col("_has_income"), F.col("_want")).otherwise(zero),
-        "retained_amount": F.when(F.col("_has_income"), F.col("_retained")).otherwise(zero),
-        "need_ratio": ratio("_r_need"),
-        "want_ratio": ratio("_r_want"),
-        "retained_income_ratio": ratio("_r_retained"),
-        "active_savings_ratio": ratio("_r_invest"),
-    })
-    return out.drop("_income", "_need", "_want", "_invest", "_has_income", "_retained",
-                    "_r_need", "_r_want", "_r_retained", "_r_invest")
+    return _apply_levels(df, _cash_flow_levels(), CASH_FLOW_TEMPS)
+
+
+def _discipline_levels(policy: ScoringPolicy) -> list[dict[str, str]]:
+    pct = (f"coalesce(CAST(pct_income_spent_within_3_days AS DOUBLE), "
+           f"{_d(policy.default_pct_spent_3_days)})")
+    days = (f"coalesce(CAST(days_to_balance_depletion AS DOUBLE), "
+            f"{_d(policy.default_depletion_days)})")
+    velocity = f"((1.0D - {pct}) * 100.0D)"
+    depletion = clip_sql(f"{days} / {_d(policy.depletion_full_marks_days)} * 100.0D", 0.0, 100.0)
+    raw = clip_sql(f"{_d(policy.discipline_spend_weight)} * {velocity} + "
+                   f"{_d(policy.discipline_depletion_weight)} * {depletion}", 0.0, 100.0)
+    return [{"discipline_raw": raw},
+            {"discipline_score": round_scaled_sql("discipline_raw", 1)}]
 
 
 def discipline_score(df: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -100,41 +120,41 @@ def discipline_score(df: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> D
     Disciplined customers spend a small share of income in the first three
     days and keep a balance for long. The salary day plays no part.
     """
-    pct = F.coalesce(F.col("pct_income_spent_within_3_days").cast("double"),
-                     F.lit(policy.default_pct_spent_3_days))
-    days = F.coalesce(F.col("days_to_balance_depletion").cast("double"),
-                      F.lit(float(policy.default_depletion_days)))
-    velocity = (F.lit(1.0) - pct) * F.lit(100.0)
-    depletion = clip(days / F.lit(policy.depletion_full_marks_days) * F.lit(100.0), 0.0, 100.0)
-    raw = clip(F.lit(policy.discipline_spend_weight) * velocity
-               + F.lit(policy.discipline_depletion_weight) * depletion, 0.0, 100.0)
-    df = df.withColumn("discipline_raw", raw)
-    return df.withColumn("discipline_score", round_scaled("discipline_raw", 1))
+    return _apply_levels(df, _discipline_levels(policy))
+
+
+CONFIDENCE_FLAGS = ("has_income", "has_spend", "has_bureau", "has_history", "has_tenure")
+
+
+def _confidence_levels(policy: ScoringPolicy) -> list[dict[str, str]]:
+    points = sql_sum([f"CAST({k} AS INT)" for k in CONFIDENCE_FLAGS])
+    return [
+        {"has_income": HAS_INCOME_SQL,
+         "has_spend": f"{sql_sum([_upi_sum_sql(NEEDS), _upi_sum_sql(WANTS)])} > 0",
+         "has_bureau": f"coalesce(credit_bureau_available, {policy.default_bureau_available}) != 0",
+         "has_history": f"coalesce(months_of_data_available, {policy.default_months_of_data}) "
+                        f">= {policy.history_months_needed}",
+         "has_tenure": f"coalesce(account_tenure_years, {policy.default_tenure_years}) "
+                       f">= {policy.tenure_years_needed}"},
+        {"_points": points},
+        {"data_completeness_score": "CAST(_points * 20 AS DOUBLE)",
+         "confidence_level": "CASE WHEN _points >= 4 THEN 'High' WHEN _points >= 2 THEN 'Medium' "
+                             "ELSE 'Low' END"},
+    ]
 
 
 def data_confidence(df: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """Add one flag per available data source, the completeness score and the
     High / Medium / Low confidence level."""
-    flags = {
-        "has_income": F.coalesce(income_col() > 0, F.lit(False)),
-        "has_spend": (_sum_cols(NEEDS) + _sum_cols(WANTS)) > 0,
-        "has_bureau": F.coalesce(F.col("credit_bureau_available"),
-                                 F.lit(policy.default_bureau_available)) != 0,
-        "has_history": F.coalesce(F.col("months_of_data_available"),
-                                  F.lit(policy.default_months_of_data))
-        >= policy.history_months_needed,
-        "has_tenure": F.coalesce(F.col("account_tenure_years"),
-                                 F.lit(policy.default_tenure_years))
-        >= policy.tenure_years_needed,
-    }
-    df = df.withColumns(flags)
-    points = reduce(lambda a, b: a + b, [F.col(k).cast("int") for k in flags])
-    df = df.withColumn("_points", points)
-    return df.withColumns({
-        "data_completeness_score": (F.col("_points") * F.lit(20)).cast("double"),
-        "confidence_level": F.when(F.col("_points") >= 4, F.lit("High"))
-        .when(F.col("_points") >= 2, F.lit("Medium")).otherwise(F.lit("Low")),
-    }).drop("_points")
+    return _apply_levels(df, _confidence_levels(policy), ("_points",))
+
+
+def _capacity_levels(policy: ScoringPolicy) -> list[dict[str, str]]:
+    base = f"((retained_income_ratio / {_d(policy.retained_full_marks)}) * 100.0D)"
+    blended = (f"{_d(policy.capacity_retained_weight)} * {base} + "
+               f"{_d(policy.capacity_discipline_weight)} * discipline_raw")
+    raw = f"CASE WHEN {HAS_INCOME_SQL} THEN {clip_sql(blended, 0.0, 100.0)} ELSE 0.0D END"
+    return [{"capacity_raw": raw}, {"capacity_score": round_scaled_sql("capacity_raw", 1)}]
 
 
 def capacity_score(df: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -144,41 +164,41 @@ def capacity_score(df: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> Dat
     and ``discipline_raw`` (unrounded); adds them when absent. The retained
     term is not capped before the blend.
     """
-    if "retained_income_ratio" not in df.columns:
+    columns = set(df.columns)
+    if "retained_income_ratio" not in columns:
         df = cash_flow_segments(df)
-    if "discipline_raw" not in df.columns:
+    if "discipline_raw" not in columns:
         df = discipline_score(df, policy)
-    has_income = F.coalesce(income_col() > 0, F.lit(False))
-    base = (F.col("retained_income_ratio") / F.lit(policy.retained_full_marks)) * F.lit(100.0)
-    blended = (F.lit(policy.capacity_retained_weight) * base
-               + F.lit(policy.capacity_discipline_weight) * F.col("discipline_raw"))
-    raw = F.when(has_income, clip(blended, 0.0, 100.0)).otherwise(F.lit(0.0))
-    df = df.withColumn("capacity_raw", raw)
-    return df.withColumn("capacity_score", round_scaled("capacity_raw", 1))
+    return _apply_levels(df, _capacity_levels(policy))
+
+
+def _propensity_levels(policy: ScoringPolicy) -> list[dict[str, str]]:
+    points = sql_sum([f"(CASE WHEN coalesce({flag}, 0) != 0 THEN {pts} ELSE 0 END)"
+                      for flag, pts in policy.life_event_points])
+    count = sql_sum([f"(CASE WHEN coalesce({flag}, 0) != 0 THEN 1 ELSE 0 END)"
+                     for flag, _ in policy.life_event_points])
+    return [{"propensity_score": f"CAST(least({points}, {policy.propensity_cap}) AS INT)",
+             "event_count": f"CAST({count} AS INT)"}]
 
 
 def propensity_score(df: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """Add ``propensity_score`` (points for flagged life events, capped) and
     ``event_count``. Null flags count as not set."""
-    flagged = [(F.coalesce(F.col(flag), F.lit(0)) != 0, pts)
-               for flag, pts in policy.life_event_points]
-    total = reduce(lambda a, b: a + b,
-                   [F.when(cond, F.lit(pts)).otherwise(F.lit(0)) for cond, pts in flagged])
-    count = reduce(lambda a, b: a + b, [cond.cast("int") for cond, _ in flagged])
-    return df.withColumns({
-        "propensity_score": F.least(total, F.lit(policy.propensity_cap)).cast("int"),
-        "event_count": count.cast("int"),
-    })
+    return _apply_levels(df, _propensity_levels(policy))
 
 
 def composite_score(df: DataFrame, intent: str = "intent_raw",
                     capacity: str = "capacity_raw", propensity: str = "propensity_score",
                     policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """Add the unrounded ``composite_raw`` blend of the three scores."""
-    blend = (F.lit(policy.intent_weight) * F.col(intent)
-             + F.lit(policy.capacity_weight) * F.col(capacity)
-             + F.lit(policy.propensity_weight) * F.col(propensity))
-    return df.withColumn("composite_raw", blend)
+    blend = (f"{_d(policy.intent_weight)} * `{intent}` + {_d(policy.capacity_weight)} * "
+             f"`{capacity}` + {_d(policy.propensity_weight)} * `{propensity}`")
+    return df.withColumn("composite_raw", F.expr(blend))
+
+
+def tier_sql(score: str, policy: ScoringPolicy = DEFAULT_POLICY) -> str:
+    return (f"CASE WHEN {score} >= {_d(policy.hot_threshold)} THEN 'Hot' "
+            f"WHEN {score} >= {_d(policy.warm_threshold)} THEN 'Warm' ELSE 'Cold' END")
 
 
 def tier_col(score: Column, policy: ScoringPolicy = DEFAULT_POLICY) -> Column:
@@ -191,41 +211,46 @@ def tier_col(score: Column, policy: ScoringPolicy = DEFAULT_POLICY) -> Column:
 def lead_tier(df: DataFrame, score: str = "composite_raw",
               policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """Add ``rag_status`` from an unrounded score."""
-    return df.withColumn("rag_status", tier_col(F.col(score), policy))
+    return df.withColumn("rag_status", F.expr(tier_sql(f"`{score}`", policy)))
 
 
 def row_scores(df: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """All row-local scores: ratios, discipline, confidence, capacity and
-    propensity. Needs no other row, so it also runs on a stream."""
-    return (df.transform(cash_flow_segments)
-              .transform(discipline_score, policy)
-              .transform(data_confidence, policy)
-              .transform(capacity_score, policy)
-              .transform(propensity_score, policy))
+    propensity. Needs no other row, so it also runs on a stream. The rules'
+    columns are added level by level, each level in one projection."""
+    cash, disc, conf = (_cash_flow_levels(), _discipline_levels(policy),
+                        _confidence_levels(policy))
+    cap, prop = _capacity_levels(policy), _propensity_levels(policy)
+    levels = [
+        {**cash[0], **disc[0], **conf[0], **prop[0]},
+        {**cash[1], **disc[1], **conf[1]},
+        {**cash[2], **conf[2]},
+        cap[0],
+        cap[1],
+    ]
+    return _apply_levels(df, levels, CASH_FLOW_TEMPS + ("_points",))
 
 
 def low_discipline_flag(df: DataFrame) -> DataFrame:
     """Recompute the red flag for income spent at once with a balance that
     runs out fast; null inputs give 0. Compare with the stored flag."""
-    flag = F.coalesce((F.col("pct_income_spent_within_3_days") > 0.60)
-                      & (F.col("days_to_balance_depletion") <= 6), F.lit(False)).cast("int")
-    return df.withColumns({
-        "flag": flag,
-        "stored_flag": F.col("low_financial_discipline_flag"),
-    }).withColumn("mismatch", ~F.col("flag").eqNullSafe(F.col("stored_flag")))
+    return df.withColumns(_exprs({
+        "flag": "CAST(coalesce(pct_income_spent_within_3_days > 0.6D AND "
+                "days_to_balance_depletion <= 6, false) AS INT)",
+        "stored_flag": "low_financial_discipline_flag",
+    })).withColumn("mismatch", F.expr("NOT (flag <=> stored_flag)"))
 
 
 def spend_velocity_estimate(df: DataFrame) -> DataFrame:
     """Estimate the share of income spent in three days and the days until
     the balance runs out from discretionary spend."""
-    discretionary = (zero_if_null("upi_food_dining") + zero_if_null("upi_shopping")
-                     + zero_if_null("upi_entertainment") + zero_if_null("upi_travel"))
-    income = F.greatest(F.coalesce(income_col(), F.lit(0)), F.lit(1)).cast("double")
-    ratio = discretionary.cast("double") / income
-    pct = clip(F.lit(0.12) + ratio * F.lit(0.85), 0.02, 0.98)
-    df = df.withColumn("est_pct", round_scaled(pct, 3))
-    days = clip(F.rint(F.lit(28.0) * (F.lit(1.0) - F.col("est_pct"))), 1.0, 28.0)
-    return df.withColumn("est_days", days.cast("int"))
+    discretionary = _upi_sum_sql(("food_dining", "shopping", "entertainment", "travel"))
+    ratio = (f"CAST({discretionary} AS DOUBLE) / "
+             f"CAST(greatest(coalesce({INCOME_SQL}, 0L), 1L) AS DOUBLE)")
+    pct = clip_sql(f"0.12D + ({ratio}) * 0.85D", 0.02, 0.98)
+    df = df.withColumn("est_pct", F.expr(round_scaled_sql(pct, 3)))
+    days = clip_sql("rint(28.0D * (1.0D - est_pct))", 1.0, 28.0)
+    return df.withColumn("est_days", F.expr(f"CAST({days} AS INT)"))
 
 
 def conversion_prior(df: DataFrame) -> DataFrame:
@@ -234,27 +259,23 @@ def conversion_prior(df: DataFrame) -> DataFrame:
     Behaviour and life-event boosts are summed in groups before they are
     added to the base rate, which fixes the rounding of the double result.
     """
-    def flag(cond: Column) -> Column:
-        return F.coalesce(cond, F.lit(False)).cast("double")
+    def flag(cond: str) -> str:
+        return f"CAST(coalesce({cond}, false) AS DOUBLE)"
 
-    intent_boost = (flag(F.col("loan_calculator_usage") > 0) * F.lit(0.1)
-                    + flag(F.col("application_started_not_completed") == 1) * F.lit(0.15))
-    event_count = (flag(F.col("salary_hike_detected") == 1)
-                   + flag(F.col("new_rent_payment") == 1)
-                   + flag(F.col("marriage_indicators") == 1))
-    credit_boost = flag(F.col("credit_score") > 750) * F.lit(0.02)
-    credit_penalty = flag(F.col("credit_score") < 600) * F.lit(-0.1)
-    p = F.lit(0.01) + intent_boost + event_count * F.lit(0.05) + credit_boost + credit_penalty
-    return df.withColumn("prior", positive_zero(clip(p, 0.0, 1.0)))
+    intent_boost = (f"({flag('loan_calculator_usage > 0')} * 0.1D + "
+                    f"{flag('application_started_not_completed = 1')} * 0.15D)")
+    events = (f"({flag('salary_hike_detected = 1')} + {flag('new_rent_payment = 1')} + "
+              f"{flag('marriage_indicators = 1')})")
+    p = (f"0.01D + {intent_boost} + {events} * 0.05D + {flag('credit_score > 750')} * 0.02D + "
+         f"{flag('credit_score < 600')} * -0.1D")
+    return df.withColumn("prior", F.expr(f"{clip_sql(p, 0.0, 1.0)} + 0.0D"))
 
 
 def normalize_employer(df: DataFrame) -> DataFrame:
     """Government occupations map to the government; otherwise self-employed
     to ``Self`` and gig workers to ``Freelance``; else the name is kept."""
-    employer = (F.when(F.col("occupation") == F.lit("Government Employee"),
-                       F.lit("Government of India"))
-                .when(F.col("employment_type") == F.lit("Self-employed"), F.lit("Self"))
-                .when(F.col("employment_type") == F.lit("Gig/Freelance"), F.lit("Freelance"))
-                .otherwise(F.col("employer_name")))
-    return df.withColumn("employer", employer).withColumn(
-        "changed", ~F.col("employer").eqNullSafe(F.col("employer_name")))
+    employer = ("CASE WHEN occupation = 'Government Employee' THEN 'Government of India' "
+                "WHEN employment_type = 'Self-employed' THEN 'Self' "
+                "WHEN employment_type = 'Gig/Freelance' THEN 'Freelance' ELSE employer_name END")
+    return df.withColumn("employer", F.expr(employer)).withColumn(
+        "changed", F.expr("NOT (employer <=> employer_name)"))

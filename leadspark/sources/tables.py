@@ -40,7 +40,9 @@ def read_table(spark: SparkSession, base: str, name: str, check: bool = True) ->
     df = spark.read.parquet(table_path(base, name))
     if check and name in TABLE_SCHEMAS:
         check_schema(df, TABLE_SCHEMAS[name])
-        df = df.select(*[f.name for f in TABLE_SCHEMAS[name].fields])
+        names = TABLE_SCHEMAS[name].fieldNames()
+        if df.columns != names:
+            df = df.select(*names)
     return df
 
 
@@ -56,7 +58,8 @@ def read_prospects(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
                 .option("mode", "FAILFAST").csv(path))
     df = spark.read.parquet(path)
     check_schema(df, PROSPECTS)
-    return df.select(*PROSPECTS.fieldNames())
+    names = PROSPECTS.fieldNames()
+    return df if df.columns == names else df.select(*names)
 
 
 def prospects(spark: SparkSession, base: str) -> DataFrame:
