@@ -94,7 +94,7 @@ def lookup_leads(df: DataFrame, requested: DataFrame, key: str = "customer_id")
     (small) matches are joined back to the list.
     """
     matched = (df.join(F.broadcast(requested), df[key] == requested["requested_id"], "inner")
-                 .dropDuplicates(["requested_id"])
+                 .distinct()
                  .withColumn("found", F.lit(True)))
     out = requested.join(matched.drop(key), "requested_id", "left")
     return out.withColumn("found", F.coalesce(F.col("found"), F.lit(False)))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import clip, round_exact
+from ..functions.text import strip_whitespace
 from ..policy import DEFAULT_POLICY, ScoringPolicy
 
 WINDOW_START = _dt.datetime(2026, 7, 1)
@@ -39,9 +40,8 @@ def _window_end(start: _dt.datetime, months: int) -> _dt.datetime:
 
 
 def normalize_category(c: Column) -> Column:
-    """Trim, lower-case and turn spaces into underscores."""
-    trimmed = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-    return F.regexp_replace(F.lower(trimmed), " ", "_")
+    """Trim white space, lower-case and turn spaces into underscores."""
+    return F.translate(F.lower(strip_whitespace(c)), " ", "_")
 
 
 def month_index(ts: Column, start: _dt.datetime = WINDOW_START) -> Column:
@@ -67,22 +67,21 @@ def clean_postings(txns: DataFrame, start: _dt.datetime = WINDOW_START,
 def monthly_spend_series(txns: DataFrame, start: _dt.datetime = WINDOW_START,
                          months: int = WINDOW_MONTHS) -> DataFrame:
     """One row per (customer, month, category): amount and posting count.
-    A ``txn_id`` delivered more than once counts once."""
-    postings = clean_postings(txns.dropDuplicates(["txn_id"]), start, months)
+    A ``txn_id`` delivered more than once counts once: copies are identical,
+    so they are filtered like the original and removed by a hash-based
+    ``distinct`` over the few cleaned columns, after the scan's pushed-down
+    filters."""
+    postings = clean_postings(txns, start, months).distinct()
     return (postings.groupBy("customer_id", "month", "category")
             .agg(F.sum("amount").cast("long").alias("amount"),
                  F.count(F.lit(1)).cast("long").alias("txn_count")))
 
 
-def _month_sum(category: str, month: int) -> Column:
-    return F.sum(F.when((F.col("category") == category) & (F.col("month") == month),
-                        F.col("amount")).otherwise(F.lit(0)))
-
-
 def monthly_category_sums(series: DataFrame, categories, months: int = WINDOW_MONTHS) -> DataFrame:
     """Per customer, ``<category>_m<k>`` for every listed category and month
     (0 where absent): one aggregate, zero-filled."""
-    aggs = [_month_sum(c, m).cast("long").alias(f"{c}_m{m}")
+    aggs = [F.expr(f"CAST(sum(CASE WHEN category = '{c}' AND month = {m} THEN amount "
+                   f"ELSE 0L END) AS BIGINT)").alias(f"{c}_m{m}")
             for c in categories for m in range(1, months + 1)]
     return series.groupBy("customer_id").agg(*aggs)
 
@@ -223,12 +222,10 @@ def delay_days(received: str, happened: str) -> Column:
 
 def late_arrival_profile(txns: DataFrame, events: DataFrame) -> DataFrame:
     """Rows per whole day of arrival delay, per source; copies count once."""
-    ledger = (txns.dropDuplicates(["txn_id"])
-              .select(F.lit("upi_txns").alias("source"),
-                      delay_days("posted_at", "txn_ts").alias("delay_days")))
-    clicks = (events.dropDuplicates(["event_id"])
-              .select(F.lit("page_events").alias("source"),
-                      delay_days("received_at", "event_ts").alias("delay_days")))
+    ledger = txns.select(F.col("txn_id").alias("id"), F.lit("upi_txns").alias("source"),
+                         delay_days("posted_at", "txn_ts").alias("delay_days")).distinct()
+    clicks = events.select(F.col("event_id").alias("id"), F.lit("page_events").alias("source"),
+                           delay_days("received_at", "event_ts").alias("delay_days")).distinct()
     return (ledger.unionByName(clicks).where(F.col("delay_days").isNotNull())
             .groupBy("source", "delay_days").agg(F.count(F.lit(1)).cast("long").alias("rows")))
 
@@ -240,8 +237,7 @@ def key_alignment(prospects: DataFrame, txns: DataFrame) -> DataFrame:
     and one full outer join of two per-customer tables.
     """
     p = prospects.groupBy("customer_id").agg(F.count(F.lit(1)).cast("long").alias("p_rows"))
-    per_txn = txns.groupBy("txn_id").agg(F.first("customer_id").alias("customer_id"),
-                                         F.count(F.lit(1)).alias("copies"))
+    per_txn = txns.groupBy("txn_id", "customer_id").agg(F.count(F.lit(1)).alias("copies"))
     ledger = per_txn.groupBy("customer_id").agg(
         F.count_if(F.col("copies") > 1).cast("long").alias("repeated_txns"))
     both = p.join(ledger.withColumn("_in_ledger", F.lit(True)), "customer_id", "full_outer")

@@ -1,9 +1,11 @@
 """Cleaning of the prospect snapshot.
 
-The snapshot may deliver a customer's row more than once as an exact copy.
-Copies are removed by ``customer_id`` (a hash aggregate with a map-side
-combine) after the columns a job needs have been selected, so the shuffle
-carries only those columns.
+The snapshot may deliver a customer's row more than once, always as an
+exact copy. Copies are removed with ``distinct()``: a hash aggregate keyed by
+the row, with a map-side combine. Row-local jobs compute on the rows as
+delivered and remove copies from their (narrow) output, so the shuffle
+carries only the output columns; jobs that need the population (ranks,
+counts) remove copies first.
 """
 
 from __future__ import annotations
@@ -17,8 +19,9 @@ KEY = "customer_id"
 
 
 def distinct_customers(df: DataFrame) -> DataFrame:
-    """One row per ``customer_id``; repeated rows are exact copies."""
-    return df.dropDuplicates([KEY])
+    """One row per ``customer_id``; repeated rows are exact copies, so a
+    hash-based ``distinct`` over the row removes them."""
+    return df.distinct()
 
 
 def apply_scoring_defaults(df: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:

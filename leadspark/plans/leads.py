@@ -28,6 +28,12 @@ def customers(spark: SparkSession, base: str) -> DataFrame:
     return distinct_customers(tables.prospects(spark, base))
 
 
+def prospect_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The prospect snapshot as delivered, copies included. Row-local jobs
+    read this and remove copies from their output."""
+    return tables.prospects(spark, base)
+
+
 def scored_leads(spark: SparkSession, base: str,
                  policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """Every customer scored, with the behavioural signal standing in for a
@@ -63,62 +69,62 @@ def ingest_prospects_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_income_job(spark: SparkSession, base: str) -> DataFrame:
-    return S.monthly_income(customers(spark, base)).select(
-        "customer_id", "monthly_income", "income_type")
+    return S.monthly_income(prospect_rows(spark, base)).select(
+        "customer_id", "monthly_income", "income_type").distinct()
 
 
 def cash_flow_segments_job(spark: SparkSession, base: str) -> DataFrame:
-    return S.cash_flow_segments(customers(spark, base)).select(
+    return S.cash_flow_segments(prospect_rows(spark, base)).select(
         "customer_id", "monthly_income_estimate", "need_amount", "want_amount",
         "retained_amount", "need_ratio", "want_ratio", "retained_income_ratio",
-        "active_savings_ratio")
+        "active_savings_ratio").distinct()
 
 
 def discipline_score_job(spark: SparkSession, base: str) -> DataFrame:
-    return S.discipline_score(customers(spark, base)).select(
-        "customer_id", "discipline_raw", "discipline_score")
+    return S.discipline_score(prospect_rows(spark, base)).select(
+        "customer_id", "discipline_raw", "discipline_score").distinct()
 
 
 def data_confidence_job(spark: SparkSession, base: str) -> DataFrame:
-    return S.data_confidence(customers(spark, base)).select(
+    return S.data_confidence(prospect_rows(spark, base)).select(
         "customer_id", "has_income", "has_spend", "has_bureau", "has_history", "has_tenure",
-        "data_completeness_score", "confidence_level")
+        "data_completeness_score", "confidence_level").distinct()
 
 
 def capacity_score_job(spark: SparkSession, base: str) -> DataFrame:
-    return S.capacity_score(customers(spark, base)).select(
-        "customer_id", "capacity_raw", "capacity_score")
+    return S.capacity_score(prospect_rows(spark, base)).select(
+        "customer_id", "capacity_raw", "capacity_score").distinct()
 
 
 def propensity_score_job(spark: SparkSession, base: str) -> DataFrame:
-    return S.propensity_score(customers(spark, base)).select(
-        "customer_id", "propensity_score", "event_count")
+    return S.propensity_score(prospect_rows(spark, base)).select(
+        "customer_id", "propensity_score", "event_count").distinct()
 
 
 def intent_percentile_job(spark: SparkSession, base: str) -> DataFrame:
-    df = customers(spark, base).select("customer_id", intent_signal().alias("signal"))
+    df = prospect_rows(spark, base).select("customer_id", intent_signal().alias("signal")).distinct()
     ranked = ranking.with_average_rank(df, "signal")
     return ranked.select("customer_id", "signal", "avg_rank",
                          ranking.percentile_col().alias("percentile"))
 
 
 def low_discipline_flag_job(spark: SparkSession, base: str) -> DataFrame:
-    return S.low_discipline_flag(customers(spark, base)).select(
-        "customer_id", "flag", "stored_flag", "mismatch")
+    return S.low_discipline_flag(prospect_rows(spark, base)).select(
+        "customer_id", "flag", "stored_flag", "mismatch").distinct()
 
 
 def spend_velocity_estimate_job(spark: SparkSession, base: str) -> DataFrame:
-    return S.spend_velocity_estimate(customers(spark, base)).select(
-        "customer_id", "est_pct", "est_days")
+    return S.spend_velocity_estimate(prospect_rows(spark, base)).select(
+        "customer_id", "est_pct", "est_days").distinct()
 
 
 def conversion_prior_job(spark: SparkSession, base: str) -> DataFrame:
-    return S.conversion_prior(customers(spark, base)).select("customer_id", "prior")
+    return S.conversion_prior(prospect_rows(spark, base)).select("customer_id", "prior").distinct()
 
 
 def normalize_employer_job(spark: SparkSession, base: str) -> DataFrame:
-    return S.normalize_employer(customers(spark, base)).select(
-        "customer_id", "employer", "changed")
+    return S.normalize_employer(prospect_rows(spark, base)).select(
+        "customer_id", "employer", "changed").distinct()
 
 
 # ---------------------------------------------------------------- lead views
@@ -159,13 +165,13 @@ def lead_profile_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def life_events_job(spark: SparkSession, base: str) -> DataFrame:
-    return L.life_events(customers(spark, base))
+    return L.life_events(prospect_rows(spark, base)).distinct()
 
 
 def income_analysis_job(spark: SparkSession, base: str) -> DataFrame:
-    return L.income_analysis(customers(spark, base)).select(
+    return L.income_analysis(prospect_rows(spark, base)).select(
         "customer_id", "estimated_monthly_income", "income_type", "needs", "wants",
-        "investments", "emis", "disposable_income", "foir")
+        "investments", "emis", "disposable_income", "foir").distinct()
 
 
 def assign_contact_status_job(spark: SparkSession, base: str) -> DataFrame:
@@ -174,8 +180,8 @@ def assign_contact_status_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def best_contact_time_job(spark: SparkSession, base: str) -> DataFrame:
-    return L.best_contact_time(customers(spark, base)).select(
-        "customer_id", "occupation", "best_contact_time")
+    return L.best_contact_time(prospect_rows(spark, base)).select(
+        "customer_id", "occupation", "best_contact_time").distinct()
 
 
 def top_hot_leads_job(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
@@ -183,7 +189,7 @@ def top_hot_leads_job(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
 
 
 def spending_ranking_job(spark: SparkSession, base: str) -> DataFrame:
-    return L.spending_ranking(customers(spark, base))
+    return L.spending_ranking(prospect_rows(spark, base)).distinct()
 
 
 # ---------------------------------------------------------------- portfolio

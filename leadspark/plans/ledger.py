@@ -62,7 +62,7 @@ t AS (SELECT DISTINCT * FROM upi_txns),
 series AS (
   SELECT customer_id,
     ((year(txn_ts) - 2026) * 12 + month(txn_ts) - 7 + 1)::INTEGER AS month,
-    replace(lower(regexp_replace(category, '^[\s\x{0b}\x{85}\p{Z}]+|[\s\x{0b}\x{85}\p{Z}]+$', '', 'g')),
+    replace(lower(regexp_replace(category, '^[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+|[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g')),
             ' ', '_') AS category,
     sum(amount)::BIGINT AS amount, count(*)::BIGINT AS txn_count
   FROM t
@@ -164,8 +164,9 @@ FROM e"""
 
 LEDGER_QUALITY_REPORT_SQL = r"""
 WITH n AS (
-  SELECT *, replace(lower(regexp_replace(category, '^[\s\x{0b}\x{85}\p{Z}]+|[\s\x{0b}\x{85}\p{Z}]+$',
-                                         '', 'g')), ' ', '_') AS norm
+  SELECT *, replace(lower(regexp_replace(category,
+    '^[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+|[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+$', '', 'g')),
+    ' ', '_') AS norm
   FROM upi_txns),
 q AS (
   SELECT (count(*) - count(DISTINCT txn_id))::BIGINT AS repeated,

@@ -17,7 +17,7 @@ from ..operators import training as T
 from ..session import output_dir
 from ..sources import tables
 from ..sources.tables import write_table
-from .leads import ROW_SCORES_CTE, customers
+from .leads import ROW_SCORES_CTE, customers, prospect_rows
 
 
 def _model_dir(spark: SparkSession, base: str, name: str) -> str:
@@ -38,14 +38,15 @@ def features_and_label(spark: SparkSession, base: str) -> DataFrame:
 
 def prior_and_label(spark: SparkSession, base: str) -> DataFrame:
     """The rule-based prior as a score, with the conversion label."""
-    return S.conversion_prior(customers(spark, base)).select(
-        "customer_id", F.col("prior").alias("score"), F.col("actually_took_loan").alias("label"))
+    return S.conversion_prior(prospect_rows(spark, base)).select(
+        "customer_id", F.col("prior").alias("score"),
+        F.col("actually_took_loan").alias("label")).distinct()
 
 
 # ---------------------------------------------------------------- splits and features
 
 def intent_features_job(spark: SparkSession, base: str) -> DataFrame:
-    return features_and_label(spark, base)
+    return T.intent_features(prospect_rows(spark, base)).distinct()
 
 
 def holdout_split_job(spark: SparkSession, base: str) -> DataFrame:
