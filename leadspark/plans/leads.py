@@ -18,6 +18,7 @@ from ..operators.prospects import (apply_scoring_defaults, distinct_customers,
                                    intent_signal)
 from ..policy import DEFAULT_POLICY, ScoringPolicy
 from ..session import output_dir
+from . import materialize as M
 from ..sources import tables
 from ..sources.schemas import PROSPECTS
 from ..sources.tables import write_table
@@ -34,21 +35,27 @@ def prospect_rows(spark: SparkSession, base: str) -> DataFrame:
     return tables.prospects(spark, base)
 
 
-def scored_leads(spark: SparkSession, base: str,
-                 policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
+def compute_scored_leads(spark: SparkSession, base: str,
+                         policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """Every customer scored, with the behavioural signal standing in for a
     model probability."""
     return L.score_leads(customers(spark, base), intent_signal(), policy)
 
 
+def scored_leads(spark: SparkSession, base: str) -> DataFrame:
+    """The scored table for the current prospect snapshot: read from its
+    written copy (partitioned by tier), scoring first if there is none."""
+    return M.reuse_or_build(spark, base, "scored_leads", ["prospects"],
+                            lambda: compute_scored_leads(spark, base), ["rag_status"])
+
+
 # ---------------------------------------------------------------- scoring
 
 def score_leads_job(spark: SparkSession, base: str) -> DataFrame:
     """Score every prospect and write the scored table partitioned by tier,
     replacing an earlier run; return the twelve scores per customer."""
-    path = output_dir(spark, "scored_leads")
-    write_table(scored_leads(spark, base), path, partition_by=["rag_status"])
-    written = spark.read.parquet(path)
+    written = M.refresh(spark, base, "scored_leads", ["prospects"],
+                        lambda: compute_scored_leads(spark, base), ["rag_status"])
     return written.select("customer_id", *L.SCORE_COLUMNS)
 
 

@@ -6,22 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import clickstream as C
 from ..operators import ledger as G
-from ..session import output_dir
+from . import materialize as M
 from ..sources import tables
-from ..sources.tables import write_table
 from .leads import customers
 
 
-def spend_series(spark: SparkSession, base: str) -> DataFrame:
+def compute_spend_series(spark: SparkSession, base: str) -> DataFrame:
     return G.monthly_spend_series(tables.upi_txns(spark, base))
 
 
+def spend_series(spark: SparkSession, base: str) -> DataFrame:
+    """The six-month series for the current ledger: read from its written
+    copy (partitioned by month), building it first if there is none."""
+    return M.reuse_or_build(spark, base, "monthly_spend_series", ["upi_txns"],
+                            lambda: compute_spend_series(spark, base), ["month"])
+
+
 def monthly_spend_series_job(spark: SparkSession, base: str) -> DataFrame:
     """Build the six-month series and write it partitioned by month; a rerun
-    replaces the months it produces."""
-    path = output_dir(spark, "monthly_spend_series")
-    write_table(spend_series(spark, base), path, partition_by=["month"], dynamic_partitions=True)
-    written = spark.read.parquet(path)
+    replaces the table."""
+    written = M.refresh(spark, base, "monthly_spend_series", ["upi_txns"],
+                        lambda: compute_spend_series(spark, base), ["month"])
     return written.select("customer_id", "month", "category", "amount", "txn_count")
 
 

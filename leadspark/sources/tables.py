@@ -98,3 +98,14 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     if dynamic_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.save(path)
+
+
+def read_scored(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a written scored table for serving: missing numbers become 0
+    and the customer id is text."""
+    if fmt == "csv":
+        df = spark.read.option("header", True).option("inferSchema", True).csv(path)
+    else:
+        df = spark.read.parquet(path)
+    filled = df.na.fill(0)
+    return filled.withColumn("customer_id", filled["customer_id"].cast("string"))

@@ -32,8 +32,9 @@ def test_scan_reads_only_needed_columns(spark):
 def test_tier_filter_prunes_partitions_of_written_table(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     leads.score_leads_job(spark, base)
-    from leadspark.session import output_dir
-    written = spark.read.parquet(output_dir(spark, "scored_leads"))
+    from leadspark.plans import materialize
+    written = spark.read.parquet(materialize.table_location(spark, base, "scored_leads",
+                                                            ["prospects"]))
     hot = L.filter_leads(written, "hot")
     plan = _plan(hot)
     assert "PartitionFilters: [isnotnull(rag_status" in plan and "Hot" in plan
