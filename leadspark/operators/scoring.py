@@ -18,8 +18,6 @@ from ..functions.numeric import _d, clip_sql, round_exact_sql, round_scaled_sql,
 from ..policy import (DEFAULT_POLICY, EMI, INVEST, LUXURY, NEEDS, WANTS,
                       ScoringPolicy)
 
-SALARIED = "Salaried"
-
 INCOME_SQL = ("(CASE WHEN employment_type = 'Salaried' THEN salary_credits "
               "ELSE other_income_credits END)")
 HAS_INCOME_SQL = f"coalesce({INCOME_SQL} > 0, false)"

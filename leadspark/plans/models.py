@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import json
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,6 @@ from ..operators import leads as L
 from ..operators import scoring as S
 from ..operators import training as T
 from ..session import output_dir
-from ..sources import tables
 from ..sources.tables import write_table
 from .leads import ROW_SCORES_CTE, customers, prospect_rows
 
@@ -218,10 +216,11 @@ def model_report_job(spark: SparkSession, base: str) -> DataFrame:
                        round_exact(F.avg(F.col("label").cast("double")), 4).alias("base_rate"))
     counts = E.confusion_counts(test, "score", "label")
     metrics = E.classification_metrics_from_counts(counts)
-    auc = E.roc_auc(test, "score", "label").select(round_exact("auc", 4).alias("auc"))
-    ap = E.average_precision(test, "score", "label").select(
+    ran = E.ranked_scores(test, "score", "label").persist()
+    auc = E.roc_auc_from(ran).select(round_exact("auc", 4).alias("auc"))
+    ap = E.average_precision_from(ran).select(
         round_exact("average_precision", 4).alias("average_precision"))
-    curve = E.roc_curve(test, "score", "label").agg(
+    curve = E.roc_curve_from(ran).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("point", "fpr", "tpr"))),
                     lambda p: F.struct(p["fpr"].alias("fpr"), p["tpr"].alias("tpr"))).alias("roc"))
     report = (sizes.crossJoin(auc).crossJoin(ap)
@@ -236,6 +235,7 @@ def model_report_job(spark: SparkSession, base: str) -> DataFrame:
     result = spark.createDataFrame(row, report.schema)
     write_table(result.coalesce(1), output_dir(spark, "model_report"), fmt="json")
     scored.unpersist()
+    ran.unpersist()
     return result
 
 
@@ -263,10 +263,6 @@ def blended_capacity_job(spark: SparkSession, base: str) -> DataFrame:
                      .alias("blended_capacity"))
 
 
-def report_json(row: dict) -> str:
-    return json.dumps(row, sort_keys=True)
-
-
 
 
 # ---------------------------------------------------------------- reference SQL
