@@ -131,24 +131,31 @@ def _split_features(spark: SparkSession, base: str) -> DataFrame:
 def train_calibrated_intent_job(spark: SparkSession, base: str) -> DataFrame:
     """Calibrated intent model: folds of the train side, report on the test
     side, refit on all rows and save; also save the uncalibrated full-data
-    model for importances."""
+    model for importances. The three fits are independent, so they are
+    submitted concurrently (seven boosted-tree fits in all)."""
+    from concurrent.futures import ThreadPoolExecutor
+
     rows = _split_features(spark, base).persist()
     train = rows.where(F.col("split") == "train")
-    calibrated = T.train_calibrated_intent(train)
+    everyone = T.assign_folds(rows.drop("split", "fold")).persist()
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        on_train = pool.submit(T.train_calibrated_intent, train)
+        on_all = pool.submit(T.train_calibrated_intent, everyone)
+        full = pool.submit(T.train_intent, T.positive_weights(everyone), T.CALIBRATED_INTENT,
+                           "_weight")
+        calibrated, final, uncalibrated = on_train.result(), on_all.result(), full.result()
+    final.save(_model_dir(spark, base, "calibrated_intent"))
+    uncalibrated.write().overwrite().save(_model_dir(spark, base, "uncalibrated_intent"))
     test = calibrated.predict(rows.where(F.col("split") == "test")).persist()
-    auc = E.roc_auc(test, "probability", "label").select(F.col("auc").alias("test_auc"))
-    ap = E.average_precision(test, "probability", "label") \
-        .select(F.col("average_precision").alias("test_average_precision"))
+    ran = E.ranked_scores(test, "probability", "label").persist()
+    auc = E.roc_auc_from(ran).select(F.col("auc").alias("test_auc"))
+    ap = E.average_precision_from(ran).select(
+        F.col("average_precision").alias("test_average_precision"))
     means = test.agg(F.avg("probability").alias("mean_probability"),
                      F.avg(F.col("label").cast("double")).alias("base_rate"))
     report = auc.crossJoin(ap).crossJoin(means)
     result = spark.createDataFrame(report.collect(), report.schema)
-    everyone = T.assign_folds(rows.drop("split", "fold")).persist()
-    final = T.train_calibrated_intent(everyone)
-    final.save(_model_dir(spark, base, "calibrated_intent"))
-    full = T.train_intent(T.positive_weights(everyone), T.CALIBRATED_INTENT, "_weight")
-    full.write().overwrite().save(_model_dir(spark, base, "uncalibrated_intent"))
-    for df in (rows, test, everyone):
+    for df in (rows, test, everyone, ran):
         df.unpersist()
     return result
 
