@@ -84,7 +84,7 @@ def zero_if_null(c: Column | str) -> Column:
 
 # ---------------------------------------------------------------- SQL text forms
 # The same rules as Spark SQL expression text over a column expression
-# ``x``. Building a whole rule as one ``F.expr`` keeps the driver from
+# ``x``. Building a whole rule as one ``F.expr`` keeps the Spark driver from
 # creating thousands of small JVM objects per query.
 
 def _d(v: float) -> str:

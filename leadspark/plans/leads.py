@@ -242,7 +242,7 @@ def lead_trend_job(spark: SparkSession, base: str) -> DataFrame:
     return P.lead_trend(spark, scored_leads(spark, base))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB SQL over the tables registered as views, stating what the jobs
 # above return. Tests compare each job with its statement. Rounding: the
 # array-library rule is ``round_even(x * 10^d, 0) / 10^d``; correctly

@@ -58,7 +58,7 @@ def clickstream_intent_features_job(spark: SparkSession, base: str) -> DataFrame
     return C.clickstream_intent_features(tables.page_events(spark, base), customers(spark, base))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB SQL over the tables registered as views, stating what the jobs
 # above return. RE2's \s is ASCII, so Unicode white space is spelled out.
 

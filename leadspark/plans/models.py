@@ -272,7 +272,7 @@ def blended_capacity_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB SQL over the tables registered as views. The score is the
 # rule-based conversion prior and the label is the conversion outcome.
 
