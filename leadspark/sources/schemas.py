@@ -99,6 +99,14 @@ LOAN_PRODUCTS = T.StructType([
     T.StructField("amount_ceiling", T.LongType()),
 ])
 
+MONTHLY_SERIES = T.StructType([
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("amount", T.LongType()),
+    T.StructField("txn_count", T.LongType()),
+])
+
 TABLE_SCHEMAS = {
     "prospects": PROSPECTS,
     "upi_txns": UPI_TXNS,

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from .schemas import PROSPECTS, TABLE_SCHEMAS
+from .schemas import MONTHLY_SERIES, PROSPECTS, TABLE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -109,3 +109,14 @@ def read_scored(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
         df = spark.read.parquet(path)
     filled = df.na.fill(0)
     return filled.withColumn("customer_id", filled["customer_id"].cast("string"))
+
+
+def read_monthly_series(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a written six-month series (customer, month, category, amount,
+    count) with its declared schema; a Parquet series may be partitioned by
+    month."""
+    if fmt == "csv":
+        return spark.read.schema(MONTHLY_SERIES).option("header", True).csv(path)
+    df = spark.read.parquet(path)
+    check_schema(df, MONTHLY_SERIES)
+    return df.select(*MONTHLY_SERIES.fieldNames())

@@ -37,3 +37,15 @@ def test_read_scored_fills_numbers(spark):
     tables.write_table(df, path)
     row = tables.read_scored(spark, path).first()
     assert (row.customer_id, row.composite_score, row.rag_status) == ("12", 0.0, "Hot")
+
+
+def test_monthly_series_round_trip(spark):
+    df = spark.createDataFrame([("C1", 1, "rent", 100, 1), ("C1", 2, "rent", 50, 2)],
+                               "customer_id string, month int, category string, amount bigint, "
+                               "txn_count bigint")
+    root = tempfile.mkdtemp(prefix="leadspark-io-test-")
+    tables.write_table(df, os.path.join(root, "p"), partition_by=["month"])
+    tables.write_table(df, os.path.join(root, "c"), fmt="csv")
+    for back in (tables.read_monthly_series(spark, os.path.join(root, "p")),
+                 tables.read_monthly_series(spark, os.path.join(root, "c"), fmt="csv")):
+        assert sorted(back.collect()) == sorted(df.collect())
