@@ -85,15 +85,21 @@ def filter_leads(df: DataFrame, status: str | None = None, loan_type: str | None
     return out
 
 
+# Largest request list that is broadcast, in ids.
+LOOKUP_BROADCAST_MAX = 1_000_000
+
+
 def lookup_leads(df: DataFrame, requested: DataFrame, key: str = "customer_id") -> DataFrame:
     """One row per requested id (column ``requested_id``) with ``found`` and
     the matching lead's columns; exact, case-sensitive matching. A repeated
     lead row yields one match.
 
-    The request list is broadcast to filter the leads map-side, then the
-    (small) matches are joined back to the list.
+    A request list of at most ``LOOKUP_BROADCAST_MAX`` ids (counted first)
+    is broadcast to filter the leads map-side; a longer one is a shuffle
+    join. The matches are then joined back to the list.
     """
-    matched = (df.join(F.broadcast(requested), df[key] == requested["requested_id"], "inner")
+    side = F.broadcast(requested) if requested.count() <= LOOKUP_BROADCAST_MAX else requested
+    matched = (df.join(side, df[key] == side["requested_id"], "inner")
                  .distinct()
                  .withColumn("found", F.lit(True)))
     out = requested.join(matched.drop(key), "requested_id", "left")
