@@ -54,9 +54,9 @@ def scored_leads(spark: SparkSession, base: str) -> DataFrame:
 def score_leads_job(spark: SparkSession, base: str) -> DataFrame:
     """Score every prospect and write the scored table partitioned by tier,
     replacing an earlier run; return the twelve scores per customer."""
-    written = M.refresh(spark, base, "scored_leads", ["prospects"],
-                        lambda: compute_scored_leads(spark, base), ["rag_status"])
-    return written.select("customer_id", *L.SCORE_COLUMNS)
+    path = output_dir(spark, "scored_leads")
+    write_table(compute_scored_leads(spark, base), path, partition_by=["rag_status"])
+    return spark.read.parquet(path).select("customer_id", *L.SCORE_COLUMNS)
 
 
 def ingest_prospects_job(spark: SparkSession, base: str) -> DataFrame:

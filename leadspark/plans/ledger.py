@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import clickstream as C
 from ..operators import ledger as G
+from ..session import output_dir
+from ..sources.tables import write_table
 from . import materialize as M
 from ..sources import tables
 from .leads import customers
@@ -24,9 +26,11 @@ def spend_series(spark: SparkSession, base: str) -> DataFrame:
 
 def monthly_spend_series_job(spark: SparkSession, base: str) -> DataFrame:
     """Build the six-month series and write it partitioned by month; a rerun
-    replaces the table."""
-    written = M.refresh(spark, base, "monthly_spend_series", ["upi_txns"],
-                        lambda: compute_spend_series(spark, base), ["month"])
+    replaces the months it produces."""
+    path = output_dir(spark, "monthly_spend_series")
+    write_table(compute_spend_series(spark, base), path, partition_by=["month"],
+                dynamic_partitions=True)
+    written = spark.read.parquet(path)
     return written.select("customer_id", "month", "category", "amount", "txn_count")
 
 

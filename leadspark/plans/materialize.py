@@ -4,8 +4,9 @@ Lead views and portfolio figures all read the scored table, and the ledger
 jobs all read the monthly series. Each is written once per version of its
 inputs (path, size and modification time of the input files) under the
 shared output folder, and later jobs read the written table instead of
-recomputing it. A job that must refresh a table (``score_leads``,
-``monthly_spend_series``) always rewrites it.
+recomputing it. A serving copy is never rewritten, so a query that is still
+reading it cannot lose its files; the jobs that publish a table on every
+run (``score_leads``, ``monthly_spend_series``) write their own copy.
 """
 
 from __future__ import annotations
@@ -47,15 +48,6 @@ def table_location(spark: SparkSession, base: str, name: str, inputs: list[str])
     return output_dir(spark, "materialized", name, input_version(spark, base, inputs))
 
 
-def refresh(spark: SparkSession, base: str, name: str, inputs: list[str],
-            build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``build()`` for the current input version, replacing any
-    earlier write, and return the written table."""
-    path = table_location(spark, base, name, inputs)
-    write_table(build(), path, partition_by=partition_by)
-    return spark.read.parquet(path)
-
-
 def reuse_or_build(spark: SparkSession, base: str, name: str, inputs: list[str],
                    build: Callable[[], DataFrame],
                    partition_by: list[str] | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ def test_scan_reads_only_needed_columns(spark):
 
 def test_tier_filter_prunes_partitions_of_written_table(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    leads.score_leads_job(spark, base)
+    leads.scored_leads(spark, base)
     from leadspark.plans import materialize
     written = spark.read.parquet(materialize.table_location(spark, base, "scored_leads",
                                                             ["prospects"]))
