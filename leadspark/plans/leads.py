@@ -53,9 +53,11 @@ def scored_leads(spark: SparkSession, base: str) -> DataFrame:
 
 def score_leads_job(spark: SparkSession, base: str) -> DataFrame:
     """Score every prospect and write the scored table partitioned by tier,
-    replacing an earlier run; return the twelve scores per customer."""
+    replacing an earlier run; return the twelve scores per customer. The
+    scores come from the serving copy of this snapshot version, computed
+    once."""
     path = output_dir(spark, "scored_leads")
-    write_table(compute_scored_leads(spark, base), path, partition_by=["rag_status"])
+    write_table(scored_leads(spark, base), path, partition_by=["rag_status"])
     return spark.read.parquet(path).select("customer_id", *L.SCORE_COLUMNS)
 
 

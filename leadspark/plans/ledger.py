@@ -28,7 +28,7 @@ def monthly_spend_series_job(spark: SparkSession, base: str) -> DataFrame:
     """Build the six-month series and write it partitioned by month; a rerun
     replaces the months it produces."""
     path = output_dir(spark, "monthly_spend_series")
-    write_table(compute_spend_series(spark, base), path, partition_by=["month"],
+    write_table(spend_series(spark, base), path, partition_by=["month"],
                 dynamic_partitions=True)
     written = spark.read.parquet(path)
     return written.select("customer_id", "month", "category", "amount", "txn_count")
