@@ -142,15 +142,15 @@ def page_count(df: DataFrame, limit: int = 25) -> DataFrame:
 
 
 def product_demand_split(df: DataFrame) -> DataFrame:
-    """Share of viewers per viewed product. The per-product counts are a
-    handful of rows, so the grand total comes from a window over them."""
+    """Share of viewers per viewed product, ``100 * viewers / total``. The
+    grand total is a one-row aggregate of the per-product counts."""
     viewed = F.col("products_viewed")
     per = (df.where(viewed.isNotNull() & (viewed != "None"))
              .groupBy(viewed.alias("product")).agg(F.count(F.lit(1)).cast("long").alias("viewers")))
     total = per.agg(F.sum("viewers").alias("_total"))
     return per.crossJoin(F.broadcast(total)).select(
         "product", "viewers",
-        ((F.col("viewers").cast("double") / F.col("_total").cast("double")) * F.lit(100.0))
+        (F.lit(100.0) * F.col("viewers").cast("double") / F.col("_total").cast("double"))
         .alias("share_pct"))
 
 

@@ -602,7 +602,7 @@ WITH v AS (
   SELECT products_viewed AS product, count(*)::BIGINT AS viewers
   FROM (SELECT DISTINCT * FROM prospects)
   WHERE products_viewed IS NOT NULL AND products_viewed != 'None' GROUP BY products_viewed)
-SELECT product, viewers, viewers::DOUBLE / (sum(viewers) OVER ())::DOUBLE * 100.0::DOUBLE AS share_pct
+SELECT product, viewers, 100.0::DOUBLE * viewers::DOUBLE / (sum(viewers) OVER ())::DOUBLE AS share_pct
 FROM v"""
 
 LEAD_TREND_SQL = "WITH " + SCORED_CTE + """,
