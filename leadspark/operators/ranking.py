@@ -117,8 +117,8 @@ def with_average_rank(df: DataFrame, value: str) -> DataFrame:
 
 
 def percentile_col(avg_rank: str = "avg_rank", n: str = "n") -> Column:
-    """``(avg_rank / n) * 100``, in (0, 100]."""
-    return (F.col(avg_rank) / F.col(n).cast("double")) * F.lit(100.0)
+    """``100 * avg_rank / n``, in (0, 100]."""
+    return F.lit(100.0) * F.col(avg_rank) / F.col(n).cast("double")
 
 
 def with_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:

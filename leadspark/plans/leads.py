@@ -311,8 +311,8 @@ r AS (
       + 15*application_started_not_completed - last_visit_days_ago)::BIGINT AS sig
   FROM s),
 k AS (
-  SELECT *, (rank() OVER (ORDER BY sig) + (count(*) OVER (PARTITION BY sig) - 1) / 2.0)
-      / (count(*) OVER ())::DOUBLE * 100.0::DOUBLE AS intent_raw
+  SELECT *, 100.0::DOUBLE * (rank() OVER (ORDER BY sig) + (count(*) OVER (PARTITION BY sig) - 1) / 2.0)
+      / (count(*) OVER ())::DOUBLE AS intent_raw
   FROM r),
 scored AS (
   SELECT *, round_even(intent_raw * 10.0, 0) / 10.0 + 0.0 AS intent_score,
@@ -383,7 +383,7 @@ k AS (
     rank() OVER (ORDER BY signal) + (count(*) OVER (PARTITION BY signal) - 1) / 2.0 AS avg_rank,
     count(*) OVER () AS n
   FROM r)
-SELECT customer_id, signal, avg_rank, avg_rank / n::DOUBLE * 100.0::DOUBLE AS percentile FROM k"""
+SELECT customer_id, signal, avg_rank, 100.0::DOUBLE * avg_rank / n::DOUBLE AS percentile FROM k"""
 
 LOW_DISCIPLINE_FLAG_SQL = """
 SELECT customer_id,
