@@ -49,3 +49,23 @@ def test_monthly_series_round_trip(spark):
     for back in (tables.read_monthly_series(spark, os.path.join(root, "p")),
                  tables.read_monthly_series(spark, os.path.join(root, "c"), fmt="csv")):
         assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_ingest_rejects_bad_snapshot_before_writing(spark):
+    from pyspark.sql import functions as F
+
+    from leadspark.plans import leads
+    from leadspark.session import output_dir
+    folder = tempfile.mkdtemp(prefix="leadspark-io-test-")
+    # A made-up snapshot whose credit score arrives as text.
+    bad = prospects_df(spark, [{}]).withColumn("credit_score", F.col("credit_score").cast("string"))
+    tables.write_table(bad, os.path.join(folder, "prospects.parquet"))
+    target = output_dir(spark, "prospects_clean").replace("file:", "")
+
+    def state():
+        return os.path.getmtime(target) if os.path.exists(target) else None
+
+    before = state()
+    with pytest.raises(tables.SchemaMismatch):
+        leads.ingest_prospects_job(spark, folder)
+    assert state() == before
