@@ -26,18 +26,28 @@ SCORE_COLUMNS = [
 ]
 
 
-def score_leads(df: DataFrame, intent: Column, policy: ScoringPolicy = DEFAULT_POLICY,
+def score_leads(df: DataFrame, intent, policy: ScoringPolicy = DEFAULT_POLICY,
                 keep: list[str] | None = None) -> DataFrame:
     """Score every customer of ``df`` (one row per customer).
 
-    ``intent`` is any orderable Column (a model probability or a signal);
-    its population percentile with ties averaged becomes ``intent_score``.
+    ``intent`` is any orderable Column (a model probability or a signal), or
+    a fitted intent model, whose positive-class probability is used; its
+    population percentile with ties averaged becomes ``intent_score``.
     The tier is decided on the unrounded composite, then the scores are
     rounded to one decimal. Returns the columns in ``keep`` (default: all
     input columns), the twelve score columns, ``intent_value`` and the
     unrounded ``composite_raw``.
     """
     keep = list(df.columns) if keep is None else keep
+    if not isinstance(intent, Column):
+        from . import training
+        had_features = "features" in df.columns
+        if not had_features:
+            df = df.withColumn("features", training.features_column())
+        df = training.predict_proba(intent, df, "_intent_p")
+        if not had_features:
+            df = df.drop("features")
+        intent = F.col("_intent_p")
     # Row-local scores come first, below the join with the rank table: a
     # later filter on the tier is then pushed down as a small expression
     # over the joined columns instead of the whole scoring arithmetic.

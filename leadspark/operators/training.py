@@ -41,10 +41,14 @@ CALIBRATED_INTENT = BoostingParams(rounds=250, depth=4, learning_rate=0.05,
                                    row_sampling=0.85, feature_sampling="0.85")
 
 
+def features_column() -> Column:
+    """The five behaviour features as an array of doubles."""
+    return F.array(*[F.col(c).cast("double") for c in INTENT_FEATURES])
+
+
 def intent_features(df: DataFrame) -> DataFrame:
     """The five behaviour features as an array of doubles, and the label."""
-    return df.select("customer_id",
-                     F.array(*[F.col(c).cast("double") for c in INTENT_FEATURES]).alias("features"),
+    return df.select("customer_id", features_column().alias("features"),
                      F.col(LABEL).cast("int").alias("label"))
 
 

@@ -58,3 +58,16 @@ def test_scale_intent_bounds(spark):
     assert got == {"a": 0.0, "b": 100.0, "c": 100.0 * (0.3 - 0.2) / (0.4 - 0.2)}
     flat = spark.createDataFrame([("a", 0.2), ("b", 0.2)], "customer_id string, p double")
     assert {r.intent_score for r in T.scale_intent(flat, "p").collect()} == {50.0}
+
+
+def test_score_leads_accepts_a_model(spark):
+    from helpers import prospects_df
+    from leadspark.operators import leads as L
+    rows = _rows(spark, 300, 5)
+    model = T.train_intent(rows, QUICK)
+    df = prospects_df(spark, [{"loan_page_visits": v, "loan_calculator_usage": v % 3}
+                              for v in range(10)])
+    scored = L.score_leads(df, model)
+    assert scored.count() == 10
+    assert set(df.columns) <= set(scored.columns) and "features" not in scored.columns
+    assert scored.where((F.col("intent_score") <= 0) | (F.col("intent_score") > 100)).count() == 0
