@@ -78,11 +78,13 @@ def ingest_prospects_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_income_job(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly income per prospect: salary credits for salaried customers, other credits otherwise."""
     return S.monthly_income(prospect_rows(spark, base)).select(
         "customer_id", "monthly_income", "income_type").distinct()
 
 
 def cash_flow_segments_job(spark: SparkSession, base: str) -> DataFrame:
+    """Needs, wants and retained income per prospect, with the four clipped ratios."""
     return S.cash_flow_segments(prospect_rows(spark, base)).select(
         "customer_id", "monthly_income_estimate", "need_amount", "want_amount",
         "retained_amount", "need_ratio", "want_ratio", "retained_income_ratio",
@@ -90,27 +92,32 @@ def cash_flow_segments_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def discipline_score_job(spark: SparkSession, base: str) -> DataFrame:
+    """How slowly each prospect spends income after it is credited, 0-100."""
     return S.discipline_score(prospect_rows(spark, base)).select(
         "customer_id", "discipline_raw", "discipline_score").distinct()
 
 
 def data_confidence_job(spark: SparkSession, base: str) -> DataFrame:
+    """Which of five data sources each prospect has, and the confidence grade."""
     return S.data_confidence(prospect_rows(spark, base)).select(
         "customer_id", "has_income", "has_spend", "has_bureau", "has_history", "has_tenure",
         "data_completeness_score", "confidence_level").distinct()
 
 
 def capacity_score_job(spark: SparkSession, base: str) -> DataFrame:
+    """Repayment capacity per prospect from retained income and spending discipline."""
     return S.capacity_score(prospect_rows(spark, base)).select(
         "customer_id", "capacity_raw", "capacity_score").distinct()
 
 
 def propensity_score_job(spark: SparkSession, base: str) -> DataFrame:
+    """Life-event propensity per prospect: points for flagged events, capped at 100."""
     return S.propensity_score(prospect_rows(spark, base)).select(
         "customer_id", "propensity_score", "event_count").distinct()
 
 
 def intent_percentile_job(spark: SparkSession, base: str) -> DataFrame:
+    """Population percentile of the behavioural intent signal, ties sharing their average rank."""
     df = prospect_rows(spark, base).select("customer_id", intent_signal().alias("signal")).distinct()
     ranked = ranking.with_average_rank(df, "signal")
     return ranked.select("customer_id", "signal", "avg_rank",
@@ -118,20 +125,24 @@ def intent_percentile_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def low_discipline_flag_job(spark: SparkSession, base: str) -> DataFrame:
+    """Recomputed red flag for income spent at once, compared with the stored flag."""
     return S.low_discipline_flag(prospect_rows(spark, base)).select(
         "customer_id", "flag", "stored_flag", "mismatch").distinct()
 
 
 def spend_velocity_estimate_job(spark: SparkSession, base: str) -> DataFrame:
+    """Spend-timing signals estimated from discretionary spend."""
     return S.spend_velocity_estimate(prospect_rows(spark, base)).select(
         "customer_id", "est_pct", "est_days").distinct()
 
 
 def conversion_prior_job(spark: SparkSession, base: str) -> DataFrame:
+    """Rule-based conversion probability per prospect."""
     return S.conversion_prior(prospect_rows(spark, base)).select("customer_id", "prior").distinct()
 
 
 def normalize_employer_job(spark: SparkSession, base: str) -> DataFrame:
+    """Employer names after the naming rule for government, self-employed and gig workers."""
     return S.normalize_employer(prospect_rows(spark, base)).select(
         "customer_id", "employer", "changed").distinct()
 
@@ -151,6 +162,7 @@ def lead_page_job(spark: SparkSession, base: str, status: str = "Hot", loan_type
 
 def filter_leads_job(spark: SparkSession, base: str, status: str = "warm",
                      loan_type: str = "home loan", city: str = "pune") -> DataFrame:
+    """Scored leads matching a tier, viewed product and city (case-insensitive)."""
     filtered = L.filter_leads(scored_leads(spark, base), status, loan_type, city)
     return filtered.select("customer_id", "rag_status", "products_viewed", "city",
                            "composite_score")
@@ -159,88 +171,107 @@ def filter_leads_job(spark: SparkSession, base: str, status: str = "warm",
 def lookup_lead_job(spark: SparkSession, base: str,
                     ids: tuple[str, ...] = ("CUST000000001", "CUST000000005",
                                             "cust000000005", "CUST999999999")) -> DataFrame:
+    """Scored leads for a batch of requested ids, with the ids that are not found."""
     requested = spark.createDataFrame([(i,) for i in ids], "requested_id string")
     found = L.lookup_leads(scored_leads(spark, base), requested)
     return found.select("requested_id", "found", "name", "rag_status", "composite_score")
 
 
 def default_offer_job(spark: SparkSession, base: str) -> DataFrame:
+    """Default product, amount and confidence shown for each lead."""
     return L.default_offer(scored_leads(spark, base)).select(
         "customer_id", "product", "estimated_amount", "confidence")
 
 
 def lead_profile_job(spark: SparkSession, base: str) -> DataFrame:
+    """Nested lead record per customer for the lead detail view."""
     return L.lead_profile(scored_leads(spark, base))
 
 
 def life_events_job(spark: SparkSession, base: str) -> DataFrame:
+    """Listed life events per prospect in display order."""
     return L.life_events(prospect_rows(spark, base)).distinct()
 
 
 def income_analysis_job(spark: SparkSession, base: str) -> DataFrame:
+    """Income, expense breakdown, disposable income and FOIR per prospect."""
     return L.income_analysis(prospect_rows(spark, base)).select(
         "customer_id", "estimated_monthly_income", "income_type", "needs", "wants",
         "investments", "emis", "disposable_income", "foir").distinct()
 
 
 def assign_contact_status_job(spark: SparkSession, base: str) -> DataFrame:
+    """Seeded contact status per lead by tier."""
     return L.contact_status(scored_leads(spark, base)).select(
         "customer_id", "rag_status", "contact_status")
 
 
 def best_contact_time_job(spark: SparkSession, base: str) -> DataFrame:
+    """Best time to call each prospect by occupation."""
     return L.best_contact_time(prospect_rows(spark, base)).select(
         "customer_id", "occupation", "best_contact_time").distinct()
 
 
 def top_hot_leads_job(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The best Hot leads for the dashboard's priority list."""
     return L.top_hot_leads(scored_leads(spark, base), k)
 
 
 def spending_ranking_job(spark: SparkSession, base: str) -> DataFrame:
+    """Six spend categories per prospect ranked by amount."""
     return L.spending_ranking(prospect_rows(spark, base)).distinct()
 
 
 # ---------------------------------------------------------------- portfolio
 
 def tier_distribution_job(spark: SparkSession, base: str) -> DataFrame:
+    """Leads per tier, all three tiers present."""
     return P.tier_distribution(scored_leads(spark, base))
 
 
 def lead_book_value_job(spark: SparkSession, base: str) -> DataFrame:
+    """Hot and Warm lead book value in crore."""
     return P.lead_book_value(scored_leads(spark, base))
 
 
 def predicted_conversion_job(spark: SparkSession, base: str) -> DataFrame:
+    """Expected conversions and rate from assumed tier rates."""
     return P.predicted_conversion(scored_leads(spark, base))
 
 
 def dashboard_kpis_job(spark: SparkSession, base: str) -> DataFrame:
+    """One-row portfolio summary for the dashboard."""
     return P.dashboard_kpis(scored_leads(spark, base))
 
 
 def conversion_funnel_job(spark: SparkSession, base: str) -> DataFrame:
+    """Four-stage funnel: all, qualified, Warm and Hot leads."""
     return P.conversion_funnel(scored_leads(spark, base))
 
 
 def conversion_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    """Actual against predicted conversion, with the lift over the baseline."""
     return P.conversion_summary(scored_leads(spark, base))
 
 
 def conversion_by_product_job(spark: SparkSession, base: str) -> DataFrame:
+    """Converted and total customers per viewed product."""
     return P.conversion_by_product(customers(spark, base))
 
 
 def page_count_job(spark: SparkSession, base: str, status: str = "hot", loan_type: str = "",
                    city: str = "", limit: int = 25) -> DataFrame:
+    """Matching leads and pages for a lead-list filter."""
     return P.page_count(L.filter_leads(scored_leads(spark, base), status, loan_type, city), limit)
 
 
 def product_demand_split_job(spark: SparkSession, base: str) -> DataFrame:
+    """Share of prospects that viewed each product."""
     return P.product_demand_split(customers(spark, base))
 
 
 def lead_trend_job(spark: SparkSession, base: str) -> DataFrame:
+    """Leads by days since last visit over 30 days, zero-filled."""
     return P.lead_trend(spark, scored_leads(spark, base))
 
 

@@ -14,6 +14,7 @@ from .leads import customers
 
 
 def compute_spend_series(spark: SparkSession, base: str) -> DataFrame:
+    """Build the six-month series from the ledger (no reuse)."""
     return G.monthly_spend_series(tables.upi_txns(spark, base))
 
 
@@ -35,30 +36,37 @@ def monthly_spend_series_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def income_trend_job(spark: SparkSession, base: str) -> DataFrame:
+    """Six monthly incomes per ledger customer, zero-filled."""
     return G.income_trend(spend_series(spark, base))
 
 
 def monthly_features_job(spark: SparkSession, base: str) -> DataFrame:
+    """Income estimate, regularity, FOIR and disposable income from the series."""
     return G.monthly_features(customers(spark, base), spend_series(spark, base))
 
 
 def detect_life_events_job(spark: SparkSession, base: str) -> DataFrame:
+    """Seven life events detected from the series, with the capped score."""
     return G.detect_life_events(spend_series(spark, base))
 
 
 def ledger_quality_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Data-quality counts for the ledger feed."""
     return G.ledger_quality_report(tables.upi_txns(spark, base))
 
 
 def late_arrival_profile_job(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per day of arrival delay for the ledger and the clickstream."""
     return G.late_arrival_profile(tables.upi_txns(spark, base), tables.page_events(spark, base))
 
 
 def key_alignment_job(spark: SparkSession, base: str) -> DataFrame:
+    """Missing, extra and repeated keys between the snapshot and the ledger."""
     return G.key_alignment(tables.prospects(spark, base), tables.upi_txns(spark, base))
 
 
 def clickstream_intent_features_job(spark: SparkSession, base: str) -> DataFrame:
+    """The five intent features per prospect from the clickstream."""
     return C.clickstream_intent_features(tables.page_events(spark, base), customers(spark, base))
 
 

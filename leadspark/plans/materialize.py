@@ -40,11 +40,13 @@ def input_version(spark: SparkSession, base: str, tables: list[str]) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a written table is complete (has its success marker)."""
     fs, p = _fs_status(spark, path.rstrip("/") + "/_SUCCESS")
     return fs.exists(p)
 
 
 def table_location(spark: SparkSession, base: str, name: str, inputs: list[str]) -> str:
+    """Folder of a materialized table for the current input version."""
     return output_dir(spark, "materialized", name, input_version(spark, base, inputs))
 
 

@@ -31,6 +31,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def features_and_label(spark: SparkSession, base: str) -> DataFrame:
+    """The intent features and conversion label, one row per customer."""
     return T.intent_features(customers(spark, base))
 
 
@@ -44,19 +45,23 @@ def prior_and_label(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- splits and features
 
 def intent_features_job(spark: SparkSession, base: str) -> DataFrame:
+    """The five behaviour features and the label the intent model trains on."""
     return T.intent_features(prospect_rows(spark, base)).distinct()
 
 
 def holdout_split_job(spark: SparkSession, base: str) -> DataFrame:
+    """Seeded 80/20 train/test side per customer."""
     return T.holdout_split(customers(spark, base).select("customer_id")).select("customer_id", "split")
 
 
 def stratified_split_job(spark: SparkSession, base: str) -> DataFrame:
+    """Label-stratified 75/25 split with three training folds."""
     df = customers(spark, base).select("customer_id", F.col("actually_took_loan").alias("label"))
     return T.stratified_split(df).select("customer_id", "label", "split", "fold")
 
 
 def class_weights_job(spark: SparkSession, base: str) -> DataFrame:
+    """Positive weight and balanced class weights for training."""
     return T.class_weights(customers(spark, base).select(F.col("actually_took_loan").alias("label")))
 
 
@@ -181,30 +186,37 @@ def feature_importance_job(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- metrics of the prior
 
 def confusion_matrix_job(spark: SparkSession, base: str) -> DataFrame:
+    """Confusion counts of the rule-based prior at threshold 0.5."""
     return E.confusion_matrix(prior_and_label(spark, base), "score", "label")
 
 
 def classification_metrics_job(spark: SparkSession, base: str) -> DataFrame:
+    """Precision, recall, F1 and accuracy of the prior at 0.5."""
     return E.classification_metrics(prior_and_label(spark, base), "score", "label")
 
 
 def roc_auc_job(spark: SparkSession, base: str) -> DataFrame:
+    """Exact AUC of the prior against the conversion label."""
     return E.roc_auc(prior_and_label(spark, base), "score", "label")
 
 
 def average_precision_job(spark: SparkSession, base: str) -> DataFrame:
+    """Average precision of the prior."""
     return E.average_precision(prior_and_label(spark, base), "score", "label")
 
 
 def roc_curve_job(spark: SparkSession, base: str) -> DataFrame:
+    """Thinned ROC curve of the prior."""
     return E.roc_curve(prior_and_label(spark, base), "score", "label")
 
 
 def approx_roc_auc_job(spark: SparkSession, base: str) -> DataFrame:
+    """AUC of the prior within a bounded error, from quantile buckets."""
     return E.approx_roc_auc(prior_and_label(spark, base), "score", "label")
 
 
 def approx_intent_percentile_job(spark: SparkSession, base: str) -> DataFrame:
+    """Intent percentile within half a point, from quantile buckets."""
     from ..operators.prospects import intent_signal
     df = customers(spark, base).select("customer_id", intent_signal().alias("signal"))
     return E.approx_percentile(df, "signal").select("customer_id", "signal", "percentile")
@@ -249,6 +261,7 @@ def model_report_job(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- capacity model and blends
 
 def capacity_adjustment_job(spark: SparkSession, base: str) -> DataFrame:
+    """Balanced logistic model of conversion on affordability; 0-100 adjustment."""
     from . import ledger
     people = customers(spark, base)
     feats = ledger.monthly_features_job(spark, base).join(
@@ -259,11 +272,13 @@ def capacity_adjustment_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scale_intent_job(spark: SparkSession, base: str) -> DataFrame:
+    """The prior scaled to 0-100 between its population minimum and maximum."""
     prior = S.conversion_prior(customers(spark, base)).select("customer_id", "prior")
     return T.scale_intent(prior, "prior").select("customer_id", "intent_score", "lo", "hi")
 
 
 def blended_capacity_job(spark: SparkSession, base: str) -> DataFrame:
+    """Rule capacity blended with a model adjustment weighted 15%."""
     df = S.conversion_prior(S.capacity_score(customers(spark, base)))
     return df.select("customer_id",
                      T.blended_capacity(F.col("capacity_raw"), F.lit(100.0) * F.col("prior"))

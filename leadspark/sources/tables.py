@@ -20,6 +20,7 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of a named table inside a folder."""
     return os.path.join(base, f"{name}.parquet")
 
 
@@ -63,22 +64,27 @@ def read_prospects(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 
 
 def prospects(spark: SparkSession, base: str) -> DataFrame:
+    """The prospect snapshot of a folder."""
     return read_prospects(spark, table_path(base, "prospects"))
 
 
 def upi_txns(spark: SparkSession, base: str) -> DataFrame:
+    """The UPI ledger of a folder."""
     return read_table(spark, base, "upi_txns")
 
 
 def page_events(spark: SparkSession, base: str) -> DataFrame:
+    """The clickstream of a folder."""
     return read_table(spark, base, "page_events")
 
 
 def pitch_replies(spark: SparkSession, base: str) -> DataFrame:
+    """The model replies of a folder."""
     return read_table(spark, base, "pitch_replies")
 
 
 def loan_products(spark: SparkSession, base: str) -> DataFrame:
+    """The loan product catalog of a folder."""
     return read_table(spark, base, "loan_products")
 
 
