@@ -114,3 +114,19 @@ def test_stratified_split_on_tables(spark, base):
     for label in (0, 1):
         part = out.where(F.col("label") == label)
         assert part.where(F.col("split") == "test").count() == round(0.25 * part.count())
+
+
+def test_results_do_not_depend_on_partitioning(spark, base, monkeypatch):
+    from leadspark.operators import ledger as G
+    from leadspark.operators import ranking
+    from leadspark.operators.prospects import intent_signal
+    from leadspark.sources import tables
+    people = leads.customers(spark, base)
+    a = L.score_leads(people.repartition(3), intent_signal()).drop("intent_value")
+    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 5)
+    b = L.score_leads(people.repartition(11, "city"), intent_signal()).drop("intent_value")
+    assert sorted(a.collect()) == sorted(b.collect())
+    txns = tables.upi_txns(spark, base)
+    s1 = G.monthly_spend_series(txns.repartition(2))
+    s2 = G.monthly_spend_series(txns.repartition(13, "category"))
+    assert sorted(s1.collect()) == sorted(s2.collect())
