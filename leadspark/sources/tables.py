@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .schemas import MONTHLY_SERIES, PROSPECTS, TABLE_SCHEMAS
@@ -24,6 +25,15 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+_TIMESTAMPS = (T.TimestampType(), T.TimestampNTZType())
+
+
+def _compatible(actual: T.DataType, expected: T.DataType) -> bool:
+    """Equal types; a timestamp read with or without a zone also passes
+    (sessions differ in how they read zone-less Parquet timestamps)."""
+    return actual == expected or (actual in _TIMESTAMPS and expected in _TIMESTAMPS)
+
+
 def check_schema(df: DataFrame, expected: T.StructType) -> None:
     """Raise :class:`SchemaMismatch` unless every expected column is present
     with the expected type. Extra columns are allowed."""
@@ -31,7 +41,7 @@ def check_schema(df: DataFrame, expected: T.StructType) -> None:
     missing = [f.name for f in expected.fields if f.name not in actual]
     retyped = [f"{f.name}: {actual[f.name].simpleString()} != {f.dataType.simpleString()}"
                for f in expected.fields
-               if f.name in actual and actual[f.name] != f.dataType]
+               if f.name in actual and not _compatible(actual[f.name], f.dataType)]
     if missing or retyped:
         raise SchemaMismatch(f"missing columns {missing}; retyped {retyped}")
 
@@ -40,10 +50,13 @@ def read_table(spark: SparkSession, base: str, name: str, check: bool = True) ->
     """Read one of the named Parquet tables from ``base`` and check its schema."""
     df = spark.read.parquet(table_path(base, name))
     if check and name in TABLE_SCHEMAS:
-        check_schema(df, TABLE_SCHEMAS[name])
-        names = TABLE_SCHEMAS[name].fieldNames()
-        if df.columns != names:
-            df = df.select(*names)
+        expected = TABLE_SCHEMAS[name]
+        check_schema(df, expected)
+        actual = {f.name: f.dataType for f in df.schema.fields}
+        if df.columns != expected.fieldNames() or any(
+                actual[f.name] != f.dataType for f in expected.fields):
+            df = df.select(*[F.col(f.name).cast(f.dataType) if actual[f.name] != f.dataType
+                             else F.col(f.name) for f in expected.fields])
     return df
 
 

@@ -69,3 +69,16 @@ def test_ingest_rejects_bad_snapshot_before_writing(spark):
     with pytest.raises(tables.SchemaMismatch):
         leads.ingest_prospects_job(spark, folder)
     assert state() == before
+
+
+def test_zone_aware_timestamp_reads_are_accepted(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    key = "spark.sql.parquet.inferTimestampNTZ.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        df = tables.upi_txns(spark, base)
+        assert df.schema["txn_ts"].dataType.simpleString() == "timestamp_ntz"
+        assert df.count() > 0
+    finally:
+        spark.conf.set(key, previous)
