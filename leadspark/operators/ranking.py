@@ -41,7 +41,7 @@ def _bucket_column(stats: DataFrame, value: str, n_values: int,
 
 def running_totals(stats: DataFrame, value: str, sums: list[str],
                    descending: bool = False,
-                   rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[DataFrame, int]:
+                   rows_per_bucket: int | None = None) -> tuple[DataFrame, int]:
     """Exact inclusive running sums over rows ordered by ``value``.
 
     ``stats`` must hold one row per distinct non-null ``value``. Adds
@@ -53,7 +53,7 @@ def running_totals(stats: DataFrame, value: str, sums: list[str],
     stats = stats.withColumn("_one", F.lit(1).cast("long"))
     cols = list(sums) + ["_one"]
     n_values = stats.count()
-    bucketed, _ = _bucket_column(stats, value, n_values, rows_per_bucket)
+    bucketed, _ = _bucket_column(stats, value, n_values, rows_per_bucket or ROWS_PER_BUCKET)
     order = F.col(value).desc() if descending else F.col(value).asc()
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     within = (Window.partitionBy("_bucket").orderBy(order)

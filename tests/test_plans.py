@@ -39,3 +39,21 @@ def test_tier_filter_prunes_partitions_of_written_table(spark):
     plan = _plan(hot)
     assert "PartitionFilters: [isnotnull(rag_status" in plan and "Hot" in plan
     assert hot.where(F.col("rag_status") != "Hot").count() == 0
+
+
+def test_rank_window_is_partitioned_by_bucket(spark, monkeypatch):
+    import re
+
+    from leadspark.operators import ranking
+    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 10)
+    df = spark.range(0, 500).select((F.col("id") % 97).cast("double").alias("v"))
+    ranks, n_values = ranking.average_ranks(df, "v")
+    assert n_values == 97
+    plan = _plan(ranks)
+    # The running sum over distinct values is the window ordered by _value;
+    # it must be partitioned by _bucket (the other windows run over at most
+    # one row per bucket).
+    value_windows = [ln for ln in plan.split("\n") if "Window [" in ln and "_value" in ln]
+    assert value_windows
+    assert all(re.search(r"\], \[[^\[\]]*_bucket#\d+[^\[\]]*\], \[_value", ln)
+               for ln in value_windows)
