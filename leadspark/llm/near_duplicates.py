@@ -17,7 +17,7 @@ The join works in the metric space of the Jaccard distance ``d = 1 - |x & y| /
    What lies within 1/4 of the pivot is one group with it. Between documents of
    different groups the triangle inequality leaves only pairs whose distances
    to the pivot differ by 1/4 at most. These regions are joined again with
-   further pivots, four times as many each time, until one group or no
+   further pivots, sixteen times as many each time, until one group or no
    untested pair is left.
 
 Equal shingle sets are one node throughout, and groups are the connected
@@ -274,7 +274,7 @@ def _join_again(pairs: DataFrame, measured: DataFrame, nodes: DataFrame, texts:
                .union(large.select("region", "a", "a", F.lit(0.0)).distinct())
                .groupBy("region", "node").agg(F.min_by("distance", "pivot").alias("distance"), F.min("pivot").alias("pivot"))
                .withColumn("tried", F.col("node") == F.col("pivot")))
-    members, n_pivots = kept(members), 4
+    members, n_pivots = kept(members), 16
     while not members.isEmpty():
         grouped = (members.join(components(links), "node", "left")
                    .withColumn("component", F.coalesce("component", "node")))
@@ -290,7 +290,7 @@ def _join_again(pairs: DataFrame, measured: DataFrame, nodes: DataFrame, texts:
         members = kept(grouped.drop("component").join(pivots.select("region", F.col("p.node").alias("node"), F.lit(True).alias("now")),
                                                       ["region", "node"], "left")
                        .withColumn("tried", F.col("tried") | F.coalesce("now", F.lit(False))).drop("now"))
-        n_pivots *= 4
+        n_pivots *= 16
     return links
 
 
