@@ -159,24 +159,24 @@ EVENT_CATEGORIES = ("salary", "rent", "education", "medical", "shopping",
 
 def detect_life_events(series: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """Seven life events from the first three months against the last three,
-    with the capped propensity score and the events sorted by name."""
+    with the capped propensity score and the events sorted by name. Amounts
+    are compared as whole rupees, so a rise of exactly 10% counts."""
     wide = monthly_category_sums(series, EVENT_CATEGORIES, WINDOW_MONTHS)
 
     def a(cat: str) -> Column:
-        return sum_of([F.col(f"{cat}_m{m}") for m in (1, 2, 3)]).cast("double")
+        return sum_of([F.col(f"{cat}_m{m}") for m in (1, 2, 3)])
 
     def b(cat: str) -> Column:
-        return sum_of([F.col(f"{cat}_m{m}") for m in (4, 5, 6)]).cast("double")
+        return sum_of([F.col(f"{cat}_m{m}") for m in (4, 5, 6)])
 
     def spike(cat: str) -> Column:
-        mean_a = a(cat) / F.lit(3.0)
-        peak_b = F.greatest(*[F.col(f"{cat}_m{m}") for m in (4, 5, 6)]).cast("double")
-        return (mean_a > 0) & (peak_b >= F.lit(3.0) * mean_a)
+        # Three times the monthly mean of three months is their sum.
+        return (a(cat) > 0) & (F.greatest(*[F.col(f"{cat}_m{m}") for m in (4, 5, 6)]) >= a(cat))
 
     events = {
-        "salary_hike": (a("salary") > 0) & (b("salary") >= F.lit(1.10) * a("salary")),
+        "salary_hike": (a("salary") > 0) & (10 * b("salary") >= 11 * a("salary")),
         "new_rent": (a("rent") == 0) & (b("rent") > 0),
-        "education_increase": (a("education") > 0) & (b("education") >= F.lit(1.5) * a("education")),
+        "education_increase": (a("education") > 0) & (2 * b("education") >= 3 * a("education")),
         "medical_spike": spike("medical"),
         "marriage": spike("shopping"),
         "investment_maturity": (a("investments_sip") > 0) & (b("investments_sip") == 0),

@@ -18,6 +18,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import written
+
 # Distinct values handled by one window task, and the bucket count limit.
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 4096
@@ -94,7 +96,7 @@ def average_ranks(df: DataFrame, value: str) -> tuple[DataFrame, int]:
 
     ``avg_rank = 1 + (rows with a smaller value) + (ties - 1) / 2``.
     """
-    counts = value_counts(df, value).persist()
+    counts = written(value_counts(df, value))
     ran, n_values = running_totals(counts, "_value", ["cnt"])
     ranks = ran.select(
         F.col("_value"),
@@ -113,7 +115,10 @@ def with_average_rank(df: DataFrame, value: str) -> DataFrame:
     """
     ranks, n_values = average_ranks(df, value)
     side = F.broadcast(ranks) if n_values <= BROADCAST_MAX_VALUES else ranks
-    return df.join(side, df[value] == side["_value"], "left").drop("_value")
+    joined = df.join(side, df[value] == side["_value"], "left").drop("_value")
+    unranked = F.col(value).isNotNull() & F.col("avg_rank").isNull()
+    return joined.withColumn("avg_rank", F.when(unranked, F.raise_error("a value has no rank").cast("double"))
+                             .otherwise(F.col("avg_rank")))
 
 
 def percentile_col(avg_rank: str = "avg_rank", n: str = "n") -> Column:
@@ -129,15 +134,14 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
     checkpoint folder, which fixes each row's task and offset within it.
     Task row counts (one row per task) give each task's starting position.
     """
-    sorted_df = (df.orderBy(*order)
-                 .withColumn("_task", F.spark_partition_id())
-                 .withColumn("_mono", F.monotonically_increasing_id())
-                 .checkpoint(eager=True))
+    sorted_df = written(df.orderBy(*order)
+                        .withColumn("_task", F.spark_partition_id())
+                        .withColumn("_mono", F.monotonically_increasing_id()))
     per_task = sorted_df.groupBy("_task").agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_task.select("_task", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
                               .alias("_start"))
     within = F.col("_mono") - F.shiftleft(F.col("_task").cast("long"), 33)
     return (sorted_df.join(F.broadcast(offsets), "_task")
-            .withColumn(name, (F.col("_start") + within + F.lit(1)).cast("int"))
+            .withColumn(name, (F.col("_start") + within + F.lit(1)).cast("long"))
             .drop("_task", "_mono", "_start"))

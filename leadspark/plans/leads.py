@@ -7,7 +7,7 @@ under the session's shared output folder first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import leads as L
@@ -17,16 +17,23 @@ from ..operators import scoring as S
 from ..operators.prospects import (apply_scoring_defaults, distinct_customers,
                                    intent_signal)
 from ..policy import DEFAULT_POLICY, ScoringPolicy
-from ..session import output_dir
+from ..session import run_dir
 from . import materialize as M
 from ..sources import tables
 from ..sources.schemas import PROSPECTS
 from ..sources.tables import write_table
 
 
-def customers(spark: SparkSession, base: str) -> DataFrame:
-    """The prospect snapshot, one row per customer."""
-    return distinct_customers(tables.prospects(spark, base))
+def customers(spark: SparkSession, base: str, *columns: str | Column) -> DataFrame:
+    """The prospect snapshot, one row per customer: all columns, or the id and
+    the named ones. Only the columns asked for are shuffled to find copies."""
+    rows = tables.prospects(spark, base)
+    return distinct_customers(rows.select("customer_id", *columns) if columns else rows)
+
+
+def customer_ids(spark: SparkSession, base: str) -> DataFrame:
+    """The ids of all customers."""
+    return distinct_customers(tables.prospects(spark, base).select("customer_id"))
 
 
 def prospect_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -52,13 +59,10 @@ def scored_leads(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 def score_leads_job(spark: SparkSession, base: str) -> DataFrame:
-    """Score every prospect and write the scored table partitioned by tier,
-    replacing an earlier run; return the twelve scores per customer. The
-    scores come from the serving copy of this snapshot version, computed
-    once."""
-    path = output_dir(spark, "scored_leads")
-    write_table(scored_leads(spark, base), path, partition_by=["rag_status"])
-    return spark.read.parquet(path).select("customer_id", *L.SCORE_COLUMNS)
+    """Score every prospect, write the scored table partitioned by tier, and
+    return the twelve scores per customer. Each version of the snapshot has a
+    table of its own, which later runs and the lead views read."""
+    return scored_leads(spark, base).select("customer_id", *L.SCORE_COLUMNS)
 
 
 def ingest_prospects_job(spark: SparkSession, base: str) -> DataFrame:
@@ -67,13 +71,13 @@ def ingest_prospects_job(spark: SparkSession, base: str) -> DataFrame:
     written beside it."""
     raw = tables.prospects(spark, base)  # raises before any write on a bad schema
     clean = apply_scoring_defaults(distinct_customers(raw))
-    path = output_dir(spark, "prospects_clean")
+    path = run_dir(spark, "prospects_clean")
     write_table(clean, path)
     written = spark.read.parquet(path)
     stats = raw.agg(F.count(F.lit(1)).alias("rows_read")).crossJoin(
         written.agg(F.count(F.lit(1)).alias("rows_kept")))
     write_table(stats.withColumn("repeated_rows_dropped", F.col("rows_read") - F.col("rows_kept")),
-                output_dir(spark, "prospects_clean_stats"), fmt="json")
+                run_dir(spark, "prospects_clean_stats"), fmt="json")
     return written.select(*PROSPECTS.fieldNames())
 
 
@@ -256,7 +260,7 @@ def conversion_summary_job(spark: SparkSession, base: str) -> DataFrame:
 
 def conversion_by_product_job(spark: SparkSession, base: str) -> DataFrame:
     """Converted and total customers per viewed product."""
-    return P.conversion_by_product(customers(spark, base))
+    return P.conversion_by_product(customers(spark, base, "products_viewed", "actually_took_loan"))
 
 
 def page_count_job(spark: SparkSession, base: str, status: str = "hot", loan_type: str = "",
@@ -267,7 +271,7 @@ def page_count_job(spark: SparkSession, base: str, status: str = "hot", loan_typ
 
 def product_demand_split_job(spark: SparkSession, base: str) -> DataFrame:
     """Share of prospects that viewed each product."""
-    return P.product_demand_split(customers(spark, base))
+    return P.product_demand_split(customers(spark, base, "products_viewed"))
 
 
 def lead_trend_job(spark: SparkSession, base: str) -> DataFrame:

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import clickstream as C
 from ..operators import ledger as G
-from ..session import output_dir
-from ..sources.tables import write_table
 from . import materialize as M
 from ..sources import tables
-from .leads import customers
+from .leads import customer_ids, customers
 
 
 def compute_spend_series(spark: SparkSession, base: str) -> DataFrame:
@@ -26,13 +24,8 @@ def spend_series(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_spend_series_job(spark: SparkSession, base: str) -> DataFrame:
-    """Build the six-month series and write it partitioned by month; a rerun
-    replaces the months it produces."""
-    path = output_dir(spark, "monthly_spend_series")
-    write_table(spend_series(spark, base), path, partition_by=["month"],
-                dynamic_partitions=True)
-    written = spark.read.parquet(path)
-    return written.select("customer_id", "month", "category", "amount", "txn_count")
+    """The six-month series, written partitioned by month for this ledger."""
+    return spend_series(spark, base).select("customer_id", "month", "category", "amount", "txn_count")
 
 
 def income_trend_job(spark: SparkSession, base: str) -> DataFrame:
@@ -42,7 +35,7 @@ def income_trend_job(spark: SparkSession, base: str) -> DataFrame:
 
 def monthly_features_job(spark: SparkSession, base: str) -> DataFrame:
     """Income estimate, regularity, FOIR and disposable income from the series."""
-    return G.monthly_features(customers(spark, base), spend_series(spark, base))
+    return G.monthly_features(customers(spark, base, "employment_type", "total_emi_burden"), spend_series(spark, base))
 
 
 def detect_life_events_job(spark: SparkSession, base: str) -> DataFrame:
@@ -67,7 +60,7 @@ def key_alignment_job(spark: SparkSession, base: str) -> DataFrame:
 
 def clickstream_intent_features_job(spark: SparkSession, base: str) -> DataFrame:
     """The five intent features per prospect from the clickstream."""
-    return C.clickstream_intent_features(tables.page_events(spark, base), customers(spark, base))
+    return C.clickstream_intent_features(tables.page_events(spark, base), customer_ids(spark, base))
 
 
 # ---------------------------------------------------------------- DuckDB statements
@@ -148,21 +141,21 @@ FROM f"""
 DETECT_LIFE_EVENTS_SQL = "WITH " + SERIES_CTE + """,
 w AS (
   SELECT customer_id, category,
-    coalesce(sum(amount) FILTER (WHERE month <= 3), 0)::DOUBLE AS a,
-    coalesce(sum(amount) FILTER (WHERE month >= 4), 0)::DOUBLE AS b,
+    coalesce(sum(amount) FILTER (WHERE month <= 3), 0) AS a,
+    coalesce(sum(amount) FILTER (WHERE month >= 4), 0) AS b,
     greatest(coalesce(sum(amount) FILTER (WHERE month = 4), 0),
              coalesce(sum(amount) FILTER (WHERE month = 5), 0),
-             coalesce(sum(amount) FILTER (WHERE month = 6), 0))::DOUBLE AS peak_b
+             coalesce(sum(amount) FILTER (WHERE month = 6), 0)) AS peak_b
   FROM series GROUP BY customer_id, category),
 c AS (SELECT DISTINCT customer_id FROM series),
 e AS (
   SELECT c.customer_id,
-    coalesce(bool_or(category = 'salary' AND a > 0 AND b >= 1.1::DOUBLE * a), false) AS salary_hike,
+    coalesce(bool_or(category = 'salary' AND a > 0 AND 10 * b >= 11 * a), false) AS salary_hike,
     NOT coalesce(bool_or(category = 'rent' AND a != 0), false)
       AND coalesce(bool_or(category = 'rent' AND b > 0), false) AS new_rent,
-    coalesce(bool_or(category = 'education' AND a > 0 AND b >= 1.5::DOUBLE * a), false) AS education_increase,
-    coalesce(bool_or(category = 'medical' AND a / 3.0 > 0 AND peak_b >= 3.0 * (a / 3.0)), false) AS medical_spike,
-    coalesce(bool_or(category = 'shopping' AND a / 3.0 > 0 AND peak_b >= 3.0 * (a / 3.0)), false) AS marriage,
+    coalesce(bool_or(category = 'education' AND a > 0 AND 2 * b >= 3 * a), false) AS education_increase,
+    coalesce(bool_or(category = 'medical' AND a > 0 AND peak_b >= a), false) AS medical_spike,
+    coalesce(bool_or(category = 'shopping' AND a > 0 AND peak_b >= a), false) AS marriage,
     coalesce(bool_or(category = 'investments_sip' AND a > 0 AND b = 0), false) AS investment_maturity,
     coalesce(bool_or(category = 'insurance_premium' AND a > 0 AND b = 0), false) AS insurance_lapse
   FROM c LEFT JOIN w USING (customer_id) GROUP BY c.customer_id)

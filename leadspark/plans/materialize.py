@@ -5,8 +5,7 @@ jobs all read the monthly series. Each is written once per version of its
 inputs (path, size and modification time of the input files) under the
 shared output folder, and later jobs read the written table instead of
 recomputing it. A serving copy is never rewritten, so a query that is still
-reading it cannot lose its files; the jobs that publish a table on every
-run (``score_leads``, ``monthly_spend_series``) write their own copy.
+reading it cannot lose its files.
 """
 
 from __future__ import annotations
@@ -16,10 +15,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..policy import DEFAULT_POLICY
 from ..session import output_dir
 from ..sources.tables import table_path, write_table
 
 
+#: Raise this when a rule outside the policy changes, so that stored tables
+#: made by the old rule are not read any more.
+RULES_VERSION = "2"
+
+
 def _fs_status(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -28,8 +33,9 @@ def _fs_status(spark: SparkSession, path: str):
 
 
 def input_version(spark: SparkSession, base: str, tables: list[str]) -> str:
-    """A short key for the current version of the named input tables."""
-    parts = [base]
+    """A short key for the current version of the named input tables and of
+    the rules that are applied to them."""
+    parts = [base, RULES_VERSION, repr(DEFAULT_POLICY)]
     for name in tables:
         fs, p = _fs_status(spark, table_path(base, name))
         summary = fs.getContentSummary(p)

@@ -13,9 +13,9 @@ from ..operators import evaluation as E
 from ..operators import leads as L
 from ..operators import scoring as S
 from ..operators import training as T
-from ..session import output_dir
+from ..session import output_dir, run_dir, written
 from ..sources.tables import write_table
-from .leads import ROW_SCORES_CTE, customers, prospect_rows
+from .leads import ROW_SCORES_CTE, customer_ids, customers, prospect_rows
 
 
 def _model_dir(spark: SparkSession, base: str, name: str) -> str:
@@ -32,7 +32,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def features_and_label(spark: SparkSession, base: str) -> DataFrame:
     """The intent features and conversion label, one row per customer."""
-    return T.intent_features(customers(spark, base))
+    return T.intent_features(prospect_rows(spark, base)).distinct()
 
 
 def prior_and_label(spark: SparkSession, base: str) -> DataFrame:
@@ -51,18 +51,18 @@ def intent_features_job(spark: SparkSession, base: str) -> DataFrame:
 
 def holdout_split_job(spark: SparkSession, base: str) -> DataFrame:
     """Seeded 80/20 train/test side per customer."""
-    return T.holdout_split(customers(spark, base).select("customer_id")).select("customer_id", "split")
+    return T.holdout_split(customer_ids(spark, base)).select("customer_id", "split")
 
 
 def stratified_split_job(spark: SparkSession, base: str) -> DataFrame:
     """Label-stratified 75/25 split with three training folds."""
-    df = customers(spark, base).select("customer_id", F.col("actually_took_loan").alias("label"))
+    df = customers(spark, base, F.col("actually_took_loan").alias("label"))
     return T.stratified_split(df).select("customer_id", "label", "split", "fold")
 
 
 def class_weights_job(spark: SparkSession, base: str) -> DataFrame:
     """Positive weight and balanced class weights for training."""
-    return T.class_weights(customers(spark, base).select(F.col("actually_took_loan").alias("label")))
+    return T.class_weights(customers(spark, base, F.col("actually_took_loan").alias("label")))
 
 
 # ---------------------------------------------------------------- live intent model
@@ -114,11 +114,11 @@ def train_and_score_leads_job(spark: SparkSession, base: str) -> DataFrame:
     test = probs.where(F.col("split") == "test")
     metrics = E.roc_auc(test, "probability", "label").select("auc").crossJoin(
         E.classification_metrics(test, "probability", "label").select("precision", "recall"))
-    write_table(metrics, output_dir(spark, "train_and_score", "holdout_metrics"), fmt="json")
+    write_table(metrics, run_dir(spark, "train_and_score_metrics"), fmt="json")
     with_p = people.join(probs.select("customer_id", F.col("probability").alias("intent_probability")),
                          "customer_id")
     scored = L.score_leads(with_p, F.col("intent_probability"))
-    path = output_dir(spark, "train_and_score", "scored_leads")
+    path = run_dir(spark, "train_and_score")
     write_table(scored, path, partition_by=["rag_status"])
     rows.unpersist()
     probs.unpersist()
@@ -218,17 +218,14 @@ def approx_roc_auc_job(spark: SparkSession, base: str) -> DataFrame:
 def approx_intent_percentile_job(spark: SparkSession, base: str) -> DataFrame:
     """Intent percentile within half a point, from quantile buckets."""
     from ..operators.prospects import intent_signal
-    df = customers(spark, base).select("customer_id", intent_signal().alias("signal"))
+    df = written(customers(spark, base, intent_signal().alias("signal")))
     return E.approx_percentile(df, "signal").select("customer_id", "signal", "percentile")
 
 
 def model_report_job(spark: SparkSession, base: str) -> DataFrame:
     """One nested record of model quality for the rule-based prior on the
     test side of the stratified split, also written as one JSON document."""
-    people = customers(spark, base)
-    scored = T.stratified_split(S.conversion_prior(people).select(
-        "customer_id", F.col("prior").alias("score"),
-        F.col("actually_took_loan").alias("label"))).persist()
+    scored = T.stratified_split(prior_and_label(spark, base)).persist()
     test = scored.where(F.col("split") == "test")
     sizes = scored.agg(F.count_if(F.col("split") == "train").cast("long").alias("train_size"),
                        F.count_if(F.col("split") == "test").cast("long").alias("test_size"),
@@ -252,7 +249,7 @@ def model_report_job(spark: SparkSession, base: str) -> DataFrame:
                            "precision", "recall", "f1", "confusion", "roc", "base_rate")
     row = report.collect()
     result = spark.createDataFrame(row, report.schema)
-    write_table(result.coalesce(1), output_dir(spark, "model_report"), fmt="json")
+    write_table(result.coalesce(1), run_dir(spark, "model_report"), fmt="json")
     scored.unpersist()
     ran.unpersist()
     return result
@@ -263,7 +260,7 @@ def model_report_job(spark: SparkSession, base: str) -> DataFrame:
 def capacity_adjustment_job(spark: SparkSession, base: str) -> DataFrame:
     """Balanced logistic model of conversion on affordability; 0-100 adjustment."""
     from . import ledger
-    people = customers(spark, base)
+    people = customers(spark, base, "actually_took_loan")
     feats = ledger.monthly_features_job(spark, base).join(
         people.select("customer_id", F.col("actually_took_loan").alias("label")), "customer_id")
     scored, model = T.capacity_adjustment(feats)
@@ -273,16 +270,16 @@ def capacity_adjustment_job(spark: SparkSession, base: str) -> DataFrame:
 
 def scale_intent_job(spark: SparkSession, base: str) -> DataFrame:
     """The prior scaled to 0-100 between its population minimum and maximum."""
-    prior = S.conversion_prior(customers(spark, base)).select("customer_id", "prior")
+    prior = S.conversion_prior(prospect_rows(spark, base)).select("customer_id", "prior").distinct()
     return T.scale_intent(prior, "prior").select("customer_id", "intent_score", "lo", "hi")
 
 
 def blended_capacity_job(spark: SparkSession, base: str) -> DataFrame:
     """Rule capacity blended with a model adjustment weighted 15%."""
-    df = S.conversion_prior(S.capacity_score(customers(spark, base)))
+    df = S.conversion_prior(S.capacity_score(prospect_rows(spark, base)))
     return df.select("customer_id",
                      T.blended_capacity(F.col("capacity_raw"), F.lit(100.0) * F.col("prior"))
-                     .alias("blended_capacity"))
+                     .alias("blended_capacity")).distinct()
 
 
 

@@ -42,16 +42,16 @@ LIFE_EVENT_POINTS = (
 # Life events shown in the lead detail view, in display order:
 # flag, event title, icon name, description.
 LISTED_LIFE_EVENTS = (
-    ("salary_hike_detected", "Salary Hike Detected", "trending-up",
-     "Likely increase in disposable income."),
-    ("new_rent_payment", "New Rent Payment", "home",
-     "Relocation detected. High propensity for Personal Loan."),
-    ("education_spend_increase", "Education Spend Increase", "book",
-     "Possible need for Education Loan."),
-    ("medical_expenses_spike", "Medical Expense Spike", "activity",
-     "High probability of need for Personal Loan."),
-    ("marriage_indicators", "Marriage Indicators", "users",
-     "Jewelry/Event spending detected."),
+    ("salary_hike_detected", "Salary Hike Detected", "salary",
+     "Salary credits went up; there is more room for an instalment."),
+    ("new_rent_payment", "New Rent Payment", "rent",
+     "Rent is being paid for the first time, as after a move."),
+    ("education_spend_increase", "Education Spend Increase", "education",
+     "Fees or course payments have grown."),
+    ("medical_expenses_spike", "Medical Expense Spike", "medical",
+     "Medical bills are well above the usual level."),
+    ("marriage_indicators", "Marriage Indicators", "wedding",
+     "Purchases look like those before a wedding."),
 )
 
 # Spending view: six categories with display labels, in tie-break order.

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.leadspark.outputDir"
 
@@ -40,11 +41,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="leadspark-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the checkpoint folder. Unlike a cached table,
+    it is never taken for a later table that is read from the same path."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for a job's written tables: ``spark.leadspark.outputDir`` if
     set, else a ``tables`` folder under the shared checkpoint folder."""
@@ -52,3 +62,9 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     if not root:
         root = os.path.join(checkpoint_dir(spark), "tables")
     return os.path.join(root, *parts)
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's table, so that results of earlier runs, also
+    over other inputs, stay readable."""
+    return output_dir(spark, name, f"run={uuid.uuid4().hex}")
