@@ -17,7 +17,7 @@ The join works in the metric space of the Jaccard distance ``d = 1 - |x & y| /
    What lies within 1/4 of the pivot is one group with it. Between documents of
    different groups the triangle inequality leaves only pairs whose distances
    to the pivot differ by 1/4 at most. These regions are joined again with
-   further pivots, sixteen times as many each time, until one group or no
+   more and more pivots until one group or no
    untested pair is left.
 
 Equal shingle sets are one node throughout, and groups are the connected
@@ -45,6 +45,9 @@ from .words import distinct, mixed, shingles
 PERCENT = 75
 #: Regions of up to so many documents compare all pairs.
 SMALL = 8
+#: Further pivots of a large region in its second round; each round has so many
+#: times more. Regions of up to so many documents need no third round.
+PIVOTS = 64
 #: Counters for the order of shingles, and how many stand in one row.
 COUNTERS, COUNTERS_IN_ROW = 1 << 22, 1 << 16
 #: Region entries that one task sorts.
@@ -274,23 +277,24 @@ def _join_again(pairs: DataFrame, measured: DataFrame, nodes: DataFrame, texts:
                .union(large.select("region", "a", "a", F.lit(0.0)).distinct())
                .groupBy("region", "node").agg(F.min_by("distance", "pivot").alias("distance"), F.min("pivot").alias("pivot"))
                .withColumn("tried", F.col("node") == F.col("pivot")))
-    members, n_pivots = kept(members), 16
+    members, n_pivots = kept(members), PIVOTS
     while not members.isEmpty():
         grouped = (members.join(components(links), "node", "left")
                    .withColumn("component", F.coalesce("component", "node")))
         still_open = grouped.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y"),
-                                                   F.min("tried").alias("all_tried")).where("x < y and not all_tried")
-        grouped = kept(grouped.join(still_open.select("region"), "region"))
-        pivots = (grouped.where("not tried").groupBy("region", F.pmod(F.xxhash64("node"), F.lit(n_pivots)))
+                                                   F.min("tried").alias("all_tried"), F.count(F.lit(1)).alias("n")).where("x < y and not all_tried")
+        grouped = kept(grouped.join(still_open.select("region", "n"), "region"))
+        chosen = F.when(F.col("n") <= PIVOTS, F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(n_pivots)))
+        pivots = (grouped.where("not tried").groupBy("region", chosen)
                   .agg(F.min_by(F.struct("node", "component", "pivot", "distance"), "node").alias("p")).select("region", "p"))
         fresh = (grouped.join(pivots, "region").where("component != p.component")
                  .where(f"not (pivot <=> p.pivot and abs(distance - p.distance) > {1 - PERCENT / 100} + 1e-9) or distance is null or p.distance is null")
                  .select(F.col("p.node").alias("a"), F.col("node").alias("b")))
         links = kept(links.union(_measured(fresh, nodes, texts).where(_is_link()).select("a", "b")))
-        members = kept(grouped.drop("component").join(pivots.select("region", F.col("p.node").alias("node"), F.lit(True).alias("now")),
+        members = kept(grouped.drop("component", "n").join(pivots.select("region", F.col("p.node").alias("node"), F.lit(True).alias("now")),
                                                       ["region", "node"], "left")
                        .withColumn("tried", F.col("tried") | F.coalesce("now", F.lit(False))).drop("now"))
-        n_pivots *= 16
+        n_pivots *= PIVOTS
     return links
 
 
