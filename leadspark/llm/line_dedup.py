@@ -23,6 +23,8 @@ from .words import WHITE
 
 #: Code points that a line's key needs at least.
 LEAST_LENGTH = 10
+#: Parts in which the documents of a repeated line are joined with it.
+PARTS = 16
 _CONTINUATION = bytes(range(0x80, 0xC0))
 
 
@@ -78,7 +80,10 @@ def repeated_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFra
     lines = kept(texts.mapInArrow(suspects, f"doc_id {id_type}, key binary"))
     first = (lines.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .where("first < last").select("key", "first"))
-    return lines.join(first, "key").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    # A line that a large share of the corpus has is joined in parts.
+    parts = first.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    lines = lines.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
+    return lines.join(parts, ["key", "part"]).where("doc_id > first").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
 
 def _without(text: bytes, keys: set[bytes]) -> tuple[int, int, bytes]:
