@@ -1,9 +1,9 @@
 """Toxicity scores from a lexicon that also catches misspelled terms.
 
-The lexicon holds common insults and what labelled texts add: words, or
-beginnings of words, that toxic texts use far more often than others. A
-Levenshtein automaton runs over its trie, so that a word one edit away from an
-insult still counts. Each match is weighed in a window of words around it:
+The lexicon holds what labelled texts teach, words and beginnings of words that
+toxic texts use far more often than others, and any terms the caller adds. A
+Levenshtein automaton runs over its trie, so that a word one edit away from a
+term still counts, unless harmless texts use that word too. Each match is weighed in a window of words around it:
 quotation marks and verbs of reporting speak for a quotation, words of address
 for abuse. A logistic model turns the sums into a score from 0 to 1.
 """
@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 
 from .corpus import as_text, read_corpus, slices
 
-#: Common English insults, the lexicon before anything is learned.
-INSULTS = ("idiot", "moron", "stupid", "dumb", "loser", "scum", "trash", "clown", "pathetic", "worthless",
-           "disgusting", "imbecile", "jerk", "bastard", "asshole", "retard", "filthy", "vermin")
 REPORTING = frozenset("said says called calls wrote writes quoted quote quotes word term phrase according".split())
 ADDRESS = frozenset("you your youre yourself u ur are such shut".split())
 QUOTES = frozenset("\"“”„«»")
@@ -45,10 +42,12 @@ _PRIOR, _PRIOR_WEIGHT = np.array([-5.0, 2.0, 1.0, 0.5]), 0.05
 
 @dataclass
 class Lexicon:
-    """Weights of whole words and of beginnings of words."""
+    """Weights of whole words and of beginnings of words, and the words that
+    are no misspelling of one."""
 
     words: dict[str, float]
     stems: dict[str, float] = field(default_factory=dict)
+    plain: frozenset[str] = frozenset()
 
     def __post_init__(self) -> None:
         self.children: list[dict[str, int]] = [{}]
@@ -104,7 +103,7 @@ class Lexicon:
             if self.stems:
                 best = max(best, self.begun_in(state))
         for node, edits in self.members[state]:
-            if self.whole[node] and (not edits or self.long[node]):
+            if self.whole[node] and (not edits or self.long[node] and word not in self.plain):
                 best = max(best, self.whole[node] * (0.7 if edits else 1.0))
         return best
 
@@ -115,10 +114,10 @@ class Lexicon:
         return steps[""]
 
 
-def learn_lexicon(texts: Sequence[str], toxic: Sequence[bool]) -> Lexicon:
-    """The insults, and the beginnings of words that are at least eight times
-    as frequent in toxic texts and stand in at least three of them and one in
-    fifty. A word counts once for each text."""
+def learn_lexicon(texts: Sequence[str], toxic: Sequence[bool], terms: Sequence[str] = ()) -> Lexicon:
+    """The words and beginnings of words that are at least eight times as
+    frequent in toxic texts and stand in at least three of them and one in
+    fifty, and the given terms. A word counts once for each text."""
     counts = {True: Counter(), False: Counter()}
     support: Counter = Counter()
     for text, label in zip(texts, toxic):
@@ -147,7 +146,9 @@ def learn_lexicon(texts: Sequence[str], toxic: Sequence[bool]) -> Lexicon:
         if start not in taken and not own & stems.keys():
             stems[start] = ratio
             taken |= own
-    return Lexicon(dict.fromkeys(INSULTS, 5.0), stems)
+    words = {start: ratio for _, _, start, ratio in found if start in counts[True]
+             and counts[True][start] >= max(3, 0.5 * begins[True][start])}
+    return Lexicon(words | dict.fromkeys(terms, 5.0), stems, frozenset(counts[False]))
 
 
 @dataclass
@@ -190,11 +191,11 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(np.dot(self.weights, self.features(text)), -30, 30))))
 
 
-def fit(texts: Sequence[str], toxic: Sequence[bool]) -> Model:
-    """Lexicon and model from labelled texts; without any, their defaults.
+def fit(texts: Sequence[str], toxic: Sequence[bool], terms: Sequence[str] = ()) -> Model:
+    """Lexicon and model from labelled texts; without any, the terms alone.
     Half of the texts teach the lexicon that the model's weights are found
     with, so that the weights do not trust words known from the same texts."""
-    half = Model(learn_lexicon(texts[::2], toxic[::2]))
+    half = Model(learn_lexicon(texts[::2], toxic[::2], terms))
     rest = texts[1::2]
     if len(rest):
         x, y = np.array([half.features(t) for t in rest]), np.array(toxic[1::2], float)
@@ -206,7 +207,7 @@ def fit(texts: Sequence[str], toxic: Sequence[bool]) -> Model:
             half.weights = half.weights + step / max(1.0, np.abs(step).max())
             if np.abs(step).max() < 1e-6:
                 break
-    return Model(learn_lexicon(texts, toxic), half.weights)
+    return Model(learn_lexicon(texts, toxic, terms), half.weights)
 
 
 def fit_on(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", sample: int = LABELLED) -> Model:
