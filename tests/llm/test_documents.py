@@ -153,7 +153,7 @@ def test_fingerprints_find_edited_texts(spark, docs, rows):
 def test_toxicity_learns_and_forgives_misspelling(docs, rows):
     rng = random.Random(2)
     made_up = [(" ".join(prose(rng, 60) + ["grobnar" + rng.choice(["en", "ik"])] * (i % 4 == 0)), i % 4 == 0) for i in range(400)]
-    model = toxicity.fit([t for t, _ in made_up], [y for _, y in made_up])
+    model = toxicity.fit([t for t, _ in made_up], [y for _, y in made_up], terms=["idiot"])
     clean = " ".join(prose(rng, 60))
     assert model.score(clean + " grobnarum") > toxicity.THRESHOLD > model.score(clean)
     assert model.score(clean + " you idiiot") > model.score(f'{clean} they wrote "idiiot" as a quote') > model.score(clean)
