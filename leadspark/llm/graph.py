@@ -10,7 +10,7 @@ from .corpus import kept
 
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for every
-    node of ``edges`` (columns ``a`` and ``b``) that has another neighbour.
+    node of ``edges`` (two columns) that has another neighbour.
 
     Large-star and small-star steps (Kiveris et al., 2014) turn every component
     into a star around its smallest node in a number of rounds that grows with
@@ -21,7 +21,7 @@ def components(edges: DataFrame) -> DataFrame:
         table = kept(links.where("high > low").distinct())
         return table, tuple(table.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
 
-    stars, now = state_of(edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")))
+    stars, now = state_of(edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")))
     before = None
     while now != before and now[0]:
         both = stars.union(stars.select("low", "high")).toDF("x", "y")

@@ -20,6 +20,10 @@ The join works in the metric space of the Jaccard distance ``d = 1 - |x & y| /
    more and more pivots until one group or no
    untested pair is left.
 
+A sketch of each set, the parity of its shingles in each of 1,024 places, tells
+most pairs apart without their texts: two sets differ in at least as many
+shingles as their sketches differ in places.
+
 Equal shingle sets are one node throughout, and groups are the connected
 components of the links. A node is named by a 64-bit hash of its set.
 """
@@ -55,33 +59,50 @@ ENTRIES_IN_TASK = 1 << 20
 #: Region entries that a task gathers before it passes them on.
 ENTRIES_AT_ONCE = 1 << 19
 
-_NODES = "row_id long, n_shingles long, node long, part int, counts binary"
+#: 64-bit words of a sketch.
+SKETCH = 16
+
+_NODES = "row_id long, n_shingles long, node long, sketch array<long>, part int, counts binary"
 
 
 def _node(shingle_set: np.ndarray) -> int:
     return int(np.add.reduce(mixed(shingle_set)).astype(np.int64)) if len(shingle_set) else 0
 
 
+def _sketch(shingle_set: np.ndarray) -> np.ndarray:
+    """For each place, whether an odd number of shingles falls there."""
+    places = np.bincount((shingle_set >> np.uint64(40)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1
+    return np.packbits(places.astype(np.uint8)).view(np.int64)
+
+
+def _may_link(n_a: str, n_b: str, a: str, b: str) -> str:
+    """SQL condition on set sizes and sketches that every link meets."""
+    differing = " + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(SKETCH))
+    return (f"100 * least({n_a}, {n_b}) >= {PERCENT} * greatest({n_a}, {n_b}) "
+            f"and {100 + PERCENT} * ({differing}) <= {100 - PERCENT} * ({n_a} + {n_b})")
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size and node of each document, then this task's shingle counts."""
+    """Set size, node and sketch of each document, then this task's shingle counts."""
     counts = np.zeros(COUNTERS, np.uint32)
     for batch in slices(batches):
-        sizes, nodes = [], []
+        sizes, nodes, sketches = [], [], []
         for text in as_bytes(batch.column(1)):
             found = shingles(text)
             counts[found & np.uint64(COUNTERS - 1)] += 1
             sizes.append(len(found))
             nodes.append(_node(found))
+            sketches.append(_sketch(found))
         nothing = pa.nulls(batch.num_rows, pa.int32()), pa.nulls(batch.num_rows, pa.binary())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), *nothing],
-            ["row_id", "n_shingles", "node", "part", "counts"])
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.list_(pa.int64())), *nothing],
+            ["row_id", "n_shingles", "node", "sketch", "part", "counts"])
     for part, some in enumerate(np.split(counts, COUNTERS // COUNTERS_IN_ROW)):
         if some.any():
             yield pa.RecordBatch.from_arrays(
-                [*(pa.nulls(1, pa.int64()) for _ in range(3)), pa.array([part], pa.int32()),
+                [*(pa.nulls(1, pa.int64()) for _ in range(3)), pa.nulls(1, pa.list_(pa.int64())), pa.array([part], pa.int32()),
                  pa.array([zlib.compress(some.tobytes(), 1)], pa.binary())],
-                ["row_id", "n_shingles", "node", "part", "counts"])
+                ["row_id", "n_shingles", "node", "sketch", "part", "counts"])
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,10 +268,11 @@ def _pack_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _measured(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """``a``, ``b``, ``common`` and ``union`` for the distinct pairs whose set
-    sizes allow a link. Only texts that a filter takes for wanted are shuffled."""
+    sizes and sketches allow a link. Only texts that a filter takes for wanted
+    are shuffled."""
     near = kept(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-                .join(nodes.toDF("a", "n_a", "id_a"), "a").join(nodes.toDF("b", "n_b", "id_b"), "b")
-                .where(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)"))
+                .join(nodes.toDF("a", "n_a", "id_a", "sketch_a"), "a").join(nodes.toDF("b", "n_b", "id_b", "sketch_b"), "b")
+                .where(_may_link("n_a", "n_b", "sketch_a", "sketch_b")).select("a", "b", "id_a", "id_b"))
     ids = near.select("id_a").union(near.select("id_b")).distinct()
     wanted = pairs.sparkSession.sparkContext.broadcast(once_and_twice(ids.mapInArrow(_pack_ids, KEYS_SCHEMA))[0])
 
@@ -268,8 +290,9 @@ def _is_link() -> Column:
 
 
 def _join_again(pairs: DataFrame, measured: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """All links, after joining the large regions with further pivots."""
-    links = measured.where(_is_link()).select("a", "b")
+    """Components of all links, after joining the large regions with further
+    pivots."""
+    groups = components(measured.where(_is_link()).select("a", "b"))
     distance = measured.select("a", "b", (1 - F.col("common") / F.col("union")).alias("distance"))
     distance = distance.union(distance.select("b", "a", "distance"))
     large = pairs.where("region is not null")
@@ -279,23 +302,31 @@ def _join_again(pairs: DataFrame, measured: DataFrame, nodes: DataFrame, texts:
                .withColumn("tried", F.col("node") == F.col("pivot")))
     members, n_pivots = kept(members), PIVOTS
     while not members.isEmpty():
-        grouped = (members.join(components(links), "node", "left")
+        grouped = (members.join(groups, "node", "left")
                    .withColumn("component", F.coalesce("component", "node")))
         still_open = grouped.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y"),
                                                    F.min("tried").alias("all_tried"), F.count(F.lit(1)).alias("n")).where("x < y and not all_tried")
-        grouped = kept(grouped.join(still_open.select("region", "n"), "region"))
+        grouped = grouped.join(still_open.select("region", "n"), "region")
+        if "sketch" not in grouped.columns:
+            grouped = grouped.join(nodes.select("node", "n_shingles", "sketch"), "node")
+        grouped = kept(grouped)
+        if grouped.isEmpty():
+            break
         chosen = F.when(F.col("n") <= PIVOTS, F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(n_pivots)))
         pivots = (grouped.where("not tried").groupBy("region", chosen)
-                  .agg(F.min_by(F.struct("node", "component", "pivot", "distance"), "node").alias("p")).select("region", "p"))
+                  .agg(F.min_by(F.struct("node", "component", "pivot", "distance", "n_shingles", "sketch"), "node").alias("p")).select("region", "p"))
         fresh = (grouped.join(pivots, "region").where("component != p.component")
                  .where(f"not (pivot <=> p.pivot and abs(distance - p.distance) > {1 - PERCENT / 100} + 1e-9) or distance is null or p.distance is null")
+                 .where(_may_link("n_shingles", "p.n_shingles", "sketch", "p.sketch"))
                  .select(F.col("p.node").alias("a"), F.col("node").alias("b")))
-        links = kept(links.union(_measured(fresh, nodes, texts).where(_is_link()).select("a", "b")))
+        links = _measured(fresh, nodes, texts).where(_is_link()).select("a", "b")
+        if not links.isEmpty():
+            groups = components(groups.select("node", "component").union(links))
         members = kept(grouped.drop("component", "n").join(pivots.select("region", F.col("p.node").alias("node"), F.lit(True).alias("now")),
                                                       ["region", "node"], "left")
                        .withColumn("tried", F.col("tried") | F.coalesce("now", F.lit(False))).drop("now"))
         n_pivots *= PIVOTS
-    return links
+    return groups
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -311,15 +342,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     described = kept(texts.mapInArrow(_describe, _NODES))
     rows = described.where("part is null")
     nodes = kept(rows.where("n_shingles > 0 and row_id is not null").groupBy("node")
-                 .agg(F.first("n_shingles").alias("n_shingles"), F.min("row_id").alias("first_id")))
+                 .agg(F.first("n_shingles").alias("n_shingles"), F.min("row_id").alias("first_id"), F.first("sketch").alias("sketch")))
     levels = docs.sparkSession.sparkContext.broadcast(_rarity(described))
     entries = nodes.agg(F.sum("n_shingles")).first()[0] or 0
     n_parts = max(8, math.ceil(entries * (1 - PERCENT / 100) / ENTRIES_IN_TASK) * 2)
     pairs = kept(texts.join(nodes.select("node", F.col("first_id").alias("row_id")), "row_id").select("node", "text")
                  .mapInArrow(_region_entries(levels, n_parts), _ENTRIES)
                  .repartition(n_parts, "part").mapInArrow(_join_regions, _PAIRS))
-    links = _join_again(pairs, _measured(pairs, nodes, texts), nodes, texts)
-    found = components(links).join(nodes.select("node", "first_id"), "node")
+    found = _join_again(pairs, _measured(pairs, nodes, texts), nodes, texts).join(nodes.select("node", "first_id"), "node")
     smallest = found.groupBy("component").agg(F.min("first_id").alias("component_id"))
     groups = nodes.select("node", "first_id").join(found.join(smallest, "component").select("node", "component_id"), "node", "left")
     return (rows.join(groups, ["node"], "left")
