@@ -56,6 +56,26 @@ def scored_leads(spark: SparkSession, base: str) -> DataFrame:
                             lambda: compute_scored_leads(spark, base), ["rag_status"])
 
 
+def later_customers(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """The later extract of the snapshot, like :func:`customers`."""
+    rows = tables.read_prospects(spark, tables.table_path(base, "prospects_later"))
+    return distinct_customers(rows.select("customer_id", *columns) if columns else rows)
+
+
+def tier_migration_job(spark: SparkSession, base: str) -> DataFrame:
+    """Leads whose tier differs between the two extracts, each scored among its
+    own customers, so that movers can be called first."""
+    later = M.reuse_or_build(spark, base, "scored_leads_later", ["prospects_later"],
+                             lambda: L.score_leads(later_customers(spark, base), intent_signal()), ["rag_status"])
+    return P.tier_migration(scored_leads(spark, base), later)
+
+
+def tier_backtest_job(spark: SparkSession, base: str) -> DataFrame:
+    """The conversion rates assumed for each tier against the loans that the
+    later extract shows."""
+    return P.tier_backtest(scored_leads(spark, base), later_customers(spark, base, "actually_took_loan"))
+
+
 # ---------------------------------------------------------------- scoring
 
 def score_leads_job(spark: SparkSession, base: str) -> DataFrame:
