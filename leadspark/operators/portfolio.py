@@ -168,9 +168,6 @@ def lead_trend(spark: SparkSession, df: DataFrame, days: int = 30) -> DataFrame:
 
 # ---------------------------------------------------------------- two extracts
 
-#: Per cent of each tier's leads expected to take a loan, best tier first.
-ASSUMED_CONVERSION = {"Hot": 35.0, "Warm": 10.0, "Cold": 0.0}
-
 
 def tier_migration(before: DataFrame, after: DataFrame) -> DataFrame:
     """Customers of two scored extracts whose tier changed, with the tier and
@@ -179,7 +176,7 @@ def tier_migration(before: DataFrame, after: DataFrame) -> DataFrame:
         return df.select("customer_id", F.col("rag_status").alias(f"tier_{when}"),
                          F.col("composite_score").alias(f"composite_{when}"))
 
-    best_first = F.array(*map(F.lit, ASSUMED_CONVERSION))
+    best_first = F.array(*map(F.lit, TIERS))
     better = F.array_position(best_first, F.col("tier_after")) < F.array_position(best_first, F.col("tier_before"))
     return (named(before, "before").join(named(after, "after"), "customer_id")
             .where("tier_before != tier_after")
@@ -187,7 +184,7 @@ def tier_migration(before: DataFrame, after: DataFrame) -> DataFrame:
                     F.when(better, "up").otherwise("down").alias("direction")))
 
 
-def tier_backtest(scored: DataFrame, later: DataFrame) -> DataFrame:
+def tier_backtest(scored: DataFrame, later: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """Assumed against actual conversion of each tier.
 
     Counts customers of ``scored`` without a loan who are in ``later`` too
@@ -198,7 +195,8 @@ def tier_backtest(scored: DataFrame, later: DataFrame) -> DataFrame:
     counts = (scored.where("actually_took_loan = 0").select("customer_id", "rag_status")
               .join(outcome, "customer_id").groupBy("rag_status")
               .agg(F.count(F.lit(1)).alias("leads"), F.count_if(F.col("took_loan") == 1).alias("converted")))
-    tiers = scored.sparkSession.createDataFrame(list(ASSUMED_CONVERSION.items()), "rag_status string, assumed_rate double")
+    assumed = (100 * policy.hot_conversion, 100 * policy.warm_conversion, 0.0)
+    tiers = scored.sparkSession.createDataFrame(list(zip(TIERS, assumed)), "rag_status string, assumed_rate double")
     return (tiers.join(counts, "rag_status", "left").na.fill(0, ["leads", "converted"])
             .select("rag_status", "leads", "converted",
                     F.when(F.col("leads") > 0, 100 * F.col("converted") / F.nullif("leads", F.lit(0)))
