@@ -30,7 +30,7 @@ BROADCAST_HOSTS = 200_000
 #: The share of a host's text that the place of its main text holds at least.
 MAIN_SHARE = 0.6
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
                     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -42,7 +42,9 @@ _ENDS = {**{x: frozenset({"p"}) for x in _BLOCKS}, "li": frozenset({"p", "li"}),
          "th": frozenset({"td", "th"}), "option": frozenset({"option"})}
 #: Tags beyond which such an end does not reach.
 _HOLDERS = frozenset("article aside body div footer form header main nav ol section table td th ul".split())
-_BESIDE_TAGS = frozenset("nav footer aside form button select head dialog menu".split())
+#: Tags beyond which no open drawing is looked for; the first holds HTML inside one.
+_DRAWING_ENDS = frozenset({"foreignobject"}) | _HOLDERS
+_BESIDE_TAGS = frozenset("nav footer aside form button select head dialog menu svg".split())
 _BESIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies dialog disqus footer menu modal nav navbar navigation newsletter notice popup promo promoted related
     search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
@@ -81,8 +83,14 @@ def texts(page: str) -> Iterator[tuple[str, bool, bool, str]]:
                     if stack[depth][0] == name:
                         del stack[depth:]
                         break
-            elif name not in _VOID:
+            elif name not in _VOID and not (name == "svg" and attributes.endswith("/")):
                 ends = _ENDS.get(name, ())
+                if name in _BLOCKS:  # ends a drawing that was never closed
+                    for depth in range(len(stack) - 1, 0, -1):
+                        if stack[depth][0] == "svg":
+                            del stack[depth:]
+                        elif stack[depth][0] in _DRAWING_ENDS:
+                            break
                 for depth in range(len(stack) - 1, 0, -1):
                     if stack[depth][0] in ends:
                         del stack[depth:]

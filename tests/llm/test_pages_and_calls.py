@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from leadspark.llm.corpus import library_on_workers
 from leadspark.llm.html_text import extract_text, main_text
 from leadspark.llm.tool_calls import link_tool_calls
@@ -16,6 +18,11 @@ def test_main_text_of_article():
     assert main_text(page) == "A < B\none two\nthree four & five\nx\ny"
 
 
+@pytest.mark.parametrize("icon", ['<svg class="i"/>', "<svg-icon>", "<title-bar>", "<svg><path/>", "<svg><text>label</text></svg>"])
+def test_icons_hide_no_text(icon):
+    assert main_text(f"<article><p>one</p>{icon}<p>two</p></article>") == "one\ntwo"
+
+
 def test_wrapper_finds_text_without_article(spark):
     library_on_workers(spark)
     page = '<body><div class="box"><p>Hi</p></div><div class="story"><p>{0} first long line</p><p>{0} second long line</p></div></body>'
