@@ -49,21 +49,39 @@ _BESIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcru
     contentinfo cookie cookies dialog disqus footer menu modal nav navbar navigation newsletter notice popup promo promoted related
     search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 _NAME_PART = re.compile(r"[a-z]+")
+#: Names that tell how a page is laid out, such as has-sidebar.
+_LAYOUT = frozenset("has have hide is layout no page show single with without".split())
+#: Names of elements whose articles are not the page's: comments, teasers.
+_LIST = re.compile(r"(?:comments?|disqus|related|sidebar)(?:[-_]?(?:area|articles|items|list|posts|section|thread))?")
+_FORM_END = re.compile(r"</form\b", re.I)
 
-
-def _label(name: str, attributes: str) -> tuple[str, bool, bool]:
-    """A tag with the letters of its class, id and role; whether it stands
-    beside the text; whether it says that it holds the main text."""
-    words = [w for x in _ATTRIBUTE.findall(attributes) for w in _NAME_PART.findall("".join(x).lower())] if attributes else []
-    beside = name in _BESIDE_TAGS or not _BESIDE_WORDS.isdisjoint(words)
-    main = name in ("article", "main") or bool(re.search(r"role\s*=\s*[\"']?main\b", attributes, re.I))
-    return ".".join([name, *words]), beside and not main, main
+#: How far a text stands beside the main text: not at all; in an element that
+#: an article inside it overrules; in one that it does not; and in such a one
+#: within an article.
+TEXT, MARKED, SIDE, INNER_SIDE = range(4)
 
 
-def texts(page: str) -> Iterator[tuple[str, bool, bool, str]]:
-    """Place, whether beside the text, whether in an element for the main text,
+def _label(name: str, attributes: str) -> tuple[str, int, bool]:
+    """A tag with the letters of its class, id and role; how far it stands
+    beside the text; whether it says that it holds the main text."""
+    names = "".join(f"{''.join(x)} " for x in _ATTRIBUTE.findall(attributes)).lower().split() if attributes else []
+    parts = [_NAME_PART.findall(x) for x in names]
+    main = name in ("article", "main") or "main" in names and bool(re.search(r"role\s*=\s*[\"']?main\b", attributes, re.I))
+    beside = TEXT
+    if name in _BESIDE_TAGS:
+        beside = MARKED if name == "form" else SIDE
+    elif name not in ("html", "body"):
+        for whole, words in zip(names, parts):
+            if not _BESIDE_WORDS.isdisjoint(words) and words[0] not in _LAYOUT or _LIST.fullmatch(whole):
+                beside = max(beside, SIDE if _LIST.fullmatch(whole) else MARKED)
+    return ".".join([name, *(w for x in parts for w in x)]), beside, main
+
+
+def texts(page: str) -> Iterator[tuple[str, int, bool, str]]:
+    """Place, how far beside the text, whether in an element for the main text,
     and text, for each text of a page. A block's end is an empty text."""
-    stack = [("", "", False, False)]  # tag, place, beside, main
+    stack = [("", "", TEXT, False)]  # tag, place, beside, main
+    body = 0
     for match in _TOKEN.finditer(page):
         _, closing, name, attributes, text = match.groups()
         _, place, beside, main = stack[-1]
@@ -84,13 +102,13 @@ def texts(page: str) -> Iterator[tuple[str, bool, bool, str]]:
                         del stack[depth:]
                         break
             elif name not in _VOID and not (name == "svg" and attributes.endswith("/")):
-                ends = _ENDS.get(name, ())
                 if name in _BLOCKS:  # ends a drawing that was never closed
                     for depth in range(len(stack) - 1, 0, -1):
                         if stack[depth][0] == "svg":
                             del stack[depth:]
                         elif stack[depth][0] in _DRAWING_ENDS:
                             break
+                ends = _ENDS.get(name, ())
                 for depth in range(len(stack) - 1, 0, -1):
                     if stack[depth][0] in ends:
                         del stack[depth:]
@@ -98,7 +116,18 @@ def texts(page: str) -> Iterator[tuple[str, bool, bool, str]]:
                         break
                 label, own_beside, own_main = _label(name, attributes)
                 _, place, beside, main = stack[-1]
-                beside = beside or own_beside or (name == "header" and not main)
+                if name == "body":
+                    body = match.end()
+                elif name == "form":  # one around most of the page is no form to fill in
+                    end = _FORM_END.search(page, match.end())
+                    if 2 * ((end.start() if end else len(page)) - match.end()) > len(page) - body:
+                        own_beside = TEXT
+                if own_main:
+                    beside = beside if beside >= SIDE else TEXT
+                elif own_beside and main and (own_beside == SIDE or beside == SIDE):
+                    beside = INNER_SIDE
+                else:
+                    beside = max(beside, own_beside, MARKED if name == "header" and not main else TEXT)
                 stack.append((name, f"{place}/{label}", beside, main or own_main))
 
 
@@ -118,6 +147,7 @@ def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for host, page in zip(batch.column(0).to_pylist(), as_text(batch.column(1))):
             own: dict[tuple, list[int]] = defaultdict(lambda: [0, 0])
             for place, beside, main, text in texts(page):
+                beside, main = beside > TEXT, main and beside != SIDE
                 if text and not text.isspace():
                     slot = own[host, place, beside, main]
                     slot[0] += 1
@@ -166,12 +196,14 @@ def main_places(slots: DataFrame) -> DataFrame:
 def main_text(page: str, main_place: str | None = None) -> str:
     """The main text of a page, its blocks joined by line feeds."""
     found = list(texts(page))
-    if any(main for _, _, main, _ in found):
-        chosen = [(text, main and not beside) for _, beside, main, text in found]
+    if any(main and beside != SIDE for _, beside, main, _ in found):
+        chosen = [(text, main and beside == TEXT) for _, beside, main, text in found]
     elif main_place and any(place.startswith(main_place) and text for place, _, _, text in found):
-        chosen = [(text, place.startswith(main_place) and not beside) for place, beside, _, text in found]
-    else:
-        chosen = [(text, not beside) for _, beside, _, text in found]
+        chosen = [(text, place.startswith(main_place) and beside == TEXT) for place, beside, _, text in found]
+    else:  # articles in side elements are the text of pages that have less outside them
+        chars = [sum(len(text.strip()) for _, beside, main, text in found if beside == x and main == (x == SIDE)) for x in (TEXT, SIDE)]
+        level = SIDE if chars[1] > chars[0] else TEXT
+        chosen = [(text, beside == level and main == (level == SIDE)) for _, beside, main, text in found]
     blocks = [[]]
     for text, inside in chosen:
         if not text:

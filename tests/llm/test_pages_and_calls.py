@@ -23,6 +23,17 @@ def test_icons_hide_no_text(icon):
     assert main_text(f"<article><p>one</p>{icon}<p>two</p></article>") == "one\ntwo"
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="has-sidebar search"><article>{}</article><div class="sidebar"><article>teaser</article></div>',
+    '<body><form id="page"><nav>Menu</nav><article>{}</article></form>', '<body class="widget"><form><div>{}</div></form><footer>End',
+    '<div class="widget share"><main>{}</main></div><ol class="comment-list"><li><article>first!</article></ol>',
+    '<div class="has-sidebar"><div>{}</div><div class="sidebar">x</div></div>', '<div id="comments"><article>{}</article></div>',
+    '<article>{}<section class="comments"><article class="comment">first!</article></section></article>',
+    '<article>{}</article><form class="search">Find</form>', '<div>{}</div><form>Find</form>'])
+def test_marks_around_an_article_do_not_hide_it(page):
+    assert main_text(page.format("<h1>Title</h1><p>The whole story.</p>")) == "Title\nThe whole story."
+
+
 def test_wrapper_finds_text_without_article(spark):
     library_on_workers(spark)
     page = '<body><div class="box"><p>Hi</p></div><div class="story"><p>{0} first long line</p><p>{0} second long line</p></div></body>'
