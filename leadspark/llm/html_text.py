@@ -1,15 +1,17 @@
 """Main text of web pages through a wrapper for each host.
 
-A wrapper is a regular expression without alternatives over the tags and texts
-of a host's pages. It is found by aligning the pages' token streams: elements
-that have the same place in both stay, those that only some pages have become
-optional groups, those that come several times repeated groups, and differing
-texts become slots. Aligning is a sum over pages, so that tasks build partial
-wrappers and Spark merges them, however many pages a host has.
-
-A page's main text is what its ``article`` or ``main`` element holds. On hosts
-without such elements the wrapper tells where the text is: in the deepest
-element whose slots hold most of the text outside menus and the like.
+A wrapper tells what the pages of a host have in common. Their texts are
+matched by their place, that is the elements around them, and split into fixed
+texts, which most pages repeat at the same place, and slots, whose texts
+differ. Slots that only some pages fill are optional, those filled several
+times in a page repeated. Matching is a sum over pages, so that tasks build
+partial wrappers and Spark merges them, however many pages a host has. Pages
+with and without an ``article`` or ``main`` element count as two templates.
+
+A page's main text is what its ``article`` or ``main`` element holds, if such
+elements hold a fair part of the template's text. Otherwise it stands in the
+deepest element whose slots hold most of the text outside menus and the like.
+Fixed texts are left out in both cases.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +32,10 @@ from .corpus import as_text, kept, read_corpus, slices
 BROADCAST_HOSTS = 200_000
 #: The share of a host's text that the place of its main text holds at least.
 MAIN_SHARE = 0.6
+#: The share of a template's text from which on its elements for the main text are believed.
+BELIEVED_SHARE = 0.2
+#: Pages of a template that repeat a fixed text at least; more than half of all must.
+FIXED_PAGES = 3
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
                     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
@@ -131,45 +138,85 @@ def texts(page: str) -> Iterator[tuple[str, int, bool, str]]:
                 stack.append((name, f"{place}/{label}", beside, main or own_main))
 
 
+def _has_main(found: list[tuple[str, int, bool, str]]) -> bool:
+    return any(main and beside != SIDE for _, beside, main, _ in found)
+
+
+def _lines(chosen: Iterable[tuple[str, str, bool]]) -> list[tuple[str, str]]:
+    """Place and text of each block, from places, texts and whether they count."""
+    lines, place, parts = [], "", []
+    for own_place, text, inside in [*chosen, ("", "", False)]:
+        if not text:
+            line = " ".join("".join(parts).split())
+            if line:
+                lines.append((place, line))
+            parts = []
+        elif inside:
+            if not parts or parts[-1].isspace():
+                place = own_place
+            parts.append(text)
+    return lines
+
+
+def _line_key(has_main: bool, place: str, line: str) -> int:
+    return int.from_bytes(blake2b(f"{has_main:d}{place}\n{line}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+_WRAPPER = "host string, has_main boolean, place string, beside boolean, main boolean, line long, pages long, most long, chars long"
+
+
 def _partial_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each host and place: pages that have it, the most texts that a page
-    has there, characters, and whether it stands beside the text."""
+    """For each host and template: its pages (neither place nor line); for each
+    place, the pages that have it, the most texts that a page has there,
+    characters, and whether it stands beside the text; the pages of each line."""
     found: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0])
 
     def rows() -> pa.RecordBatch:
-        columns = [*zip(*found)] if found else [()] * 4
+        columns = [*zip(*found)] if found else [()] * 6
         counts = [*zip(*found.values())] if found else [()] * 3
-        kinds = [pa.string(), pa.string(), pa.bool_(), pa.bool_()]
+        kinds = [pa.string(), pa.bool_(), pa.string(), pa.bool_(), pa.bool_(), pa.int64()]
         return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)] + [pa.array(x, pa.int64()) for x in counts],
-                                          ["host", "place", "beside", "main", "pages", "most", "chars"])
+                                          [x.split()[0] for x in _WRAPPER.split(", ")])
 
     for batch in slices(batches):
         for host, page in zip(batch.column(0).to_pylist(), as_text(batch.column(1))):
             own: dict[tuple, list[int]] = defaultdict(lambda: [0, 0])
-            for place, beside, main, text in texts(page):
-                beside, main = beside > TEXT, main and beside != SIDE
+            parsed = list(texts(page))
+            has_main = _has_main(parsed)
+            for place, beside, main, text in parsed:
                 if text and not text.isspace():
-                    slot = own[host, place, beside, main]
+                    slot = own[host, has_main, place, beside > TEXT, main and beside != SIDE, None]
                     slot[0] += 1
                     slot[1] += len(text)
+            if own:
+                own[host, has_main, None, None, None, None] = [1, 0]
+            for place, line in _lines((place, text, beside == TEXT) for place, beside, _, text in parsed):
+                own[host, has_main, None, None, None, _line_key(has_main, place, line)] = [1, 0]
             for key, (times, chars) in own.items():
                 slot = found[key]
                 slot[0], slot[1], slot[2] = slot[0] + 1, max(slot[1], times), slot[2] + chars
-        if len(found) > 100_000:
-            yield rows()
-            found.clear()
+            if len(found) > 100_000:
+                yield rows()
+                found.clear()
     yield rows()
 
 
-def wrappers(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """The slots of every host's wrapper: ``host``, ``place`` (the elements
-    around it), ``beside``, ``main``, ``pages``, ``most`` and ``chars``. A slot is
-    repeated if ``most`` exceeds 1 and optional if other slots of its host have
-    more ``pages``."""
-    return (pages.select(host_of(url_column), html_column)
-            .mapInArrow(_partial_wrappers, "host string, place string, beside boolean, main boolean, pages long, most long, chars long")
-            .groupBy("host", "place", "beside", "main")
-            .agg(F.sum("pages").alias("pages"), F.max("most").alias("most"), F.sum("chars").alias("chars")))
+def wrappers(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> tuple[DataFrame, DataFrame]:
+    """The slots and the fixed texts of every host's wrapper.
+
+    Slots: ``host``, ``has_main`` (the template), ``place`` (the elements around
+    it), ``beside``, ``main``, ``pages``, ``most`` and ``chars``. A slot is
+    repeated if ``most`` exceeds 1 and optional if its template has more pages.
+    Fixed texts: ``host`` and ``fixed``, an array of their keys.
+    """
+    counted = kept(pages.select(host_of(url_column), html_column).mapInArrow(_partial_wrappers, _WRAPPER)
+                   .groupBy("host", "has_main", "place", "beside", "main", "line")
+                   .agg(F.sum("pages").alias("pages"), F.max("most").alias("most"), F.sum("chars").alias("chars"))
+                   .where(f"line is null or pages >= {FIXED_PAGES}"))
+    templates = counted.where("place is null and line is null").select("host", "has_main", F.col("pages").alias("all_pages"))
+    fixed = (counted.where("line is not null").join(templates, ["host", "has_main"]).where("2 * pages > all_pages")
+             .groupBy("host").agg(F.collect_list("line").alias("fixed")))
+    return counted.where("place is not null").drop("line"), fixed
 
 
 def host_of(url_column: str):
@@ -178,45 +225,50 @@ def host_of(url_column: str):
 
 
 def main_places(slots: DataFrame) -> DataFrame:
-    """``host`` and ``main_place``, the deepest element with most of the text,
-    for hosts whose wrapper has no element for the main text."""
-    open_hosts = slots.groupBy("host").agg(F.max("main").alias("has_main")).where("not has_main").select("host")
-    text = slots.where("not beside").join(open_hosts, "host")
+    """``host``, ``has_main`` and ``main_place``, the deepest element with most
+    of the text, for templates without believable elements for the main text."""
+    text = slots.where("not beside")
+    whole = (text.groupBy("host", "has_main").agg(F.sum("chars").alias("all_chars"), F.sum(F.when(F.col("main"), F.col("chars")).otherwise(0)).alias("main_chars"))
+             .where(f"not has_main or main_chars < {BELIEVED_SHARE} * all_chars").drop("main_chars"))
+    text = text.join(whole.select("host", "has_main"), ["host", "has_main"])
     parents = F.expr("transform(sequence(2, size(split(place, '/'))), n -> concat_ws('/', slice(split(place, '/'), 1, n)))")
-    inside = (text.where("place != ''").select("host", "chars", F.explode(parents).alias("main_place"))
-              .groupBy("host", "main_place").agg(F.sum("chars").alias("chars")))
-    whole = text.groupBy("host").agg(F.sum("chars").alias("all_chars"))
+    inside = (text.where("place != ''").select("host", "has_main", "chars", F.explode(parents).alias("main_place"))
+              .groupBy("host", "has_main", "main_place").agg(F.sum("chars").alias("chars")))
     # A repeated element such as a paragraph is a slot of the text, not its place.
-    single = text.where(F.col("most") > 1).select("host", F.col("place").alias("main_place")).distinct()
-    inside = inside.join(single, ["host", "main_place"], "left_anti")
-    return (inside.join(whole, "host").where(F.col("chars") >= MAIN_SHARE * F.col("all_chars")).groupBy("host")
+    single = text.where(F.col("most") > 1).select("host", "has_main", F.col("place").alias("main_place")).distinct()
+    inside = inside.join(single, ["host", "has_main", "main_place"], "left_anti")
+    return (inside.join(whole, ["host", "has_main"]).where(F.col("chars") >= MAIN_SHARE * F.col("all_chars")).groupBy("host", "has_main")
             .agg(F.max_by("main_place", F.struct(F.length("main_place"), "main_place")).alias("main_place")))
 
 
-def main_text(page: str, main_place: str | None = None) -> str:
-    """The main text of a page, its blocks joined by line feeds."""
+def main_text(page: str, main_place: str | None = None, marked_place: str | None = None, fixed: Iterable[int] = ()) -> str:
+    """The main text of a page, its blocks joined by line feeds.
+
+    ``main_place`` is where it stands in pages without an element for the main
+    text, ``marked_place`` in those with one, if that is not to be believed.
+    Blocks in ``fixed`` are left out, unless the page has no others: then it is
+    a copy of other pages.
+    """
     found = list(texts(page))
-    if any(main and beside != SIDE for _, beside, main, _ in found):
-        chosen = [(text, main and beside == TEXT) for _, beside, main, text in found]
-    elif main_place and any(place.startswith(main_place) and text for place, _, _, text in found):
-        chosen = [(text, place.startswith(main_place) and beside == TEXT) for place, beside, _, text in found]
+    has_main = _has_main(found)
+    wanted = marked_place if has_main else main_place
+    if wanted and any(place.startswith(wanted) and beside == TEXT and text.strip() for place, beside, _, text in found):
+        chosen = ((place, text, place.startswith(wanted) and beside == TEXT) for place, beside, _, text in found)
+    elif has_main:
+        chosen = ((place, text, main and beside == TEXT) for place, beside, main, text in found)
     else:  # articles in side elements are the text of pages that have less outside them
         chars = [sum(len(text.strip()) for _, beside, main, text in found if beside == x and main == (x == SIDE)) for x in (TEXT, SIDE)]
         level = SIDE if chars[1] > chars[0] else TEXT
-        chosen = [(text, beside == level and main == (level == SIDE)) for _, beside, main, text in found]
-    blocks = [[]]
-    for text, inside in chosen:
-        if not text:
-            blocks.append([])
-        elif inside:
-            blocks[-1].append(text)
-    lines = (" ".join("".join(x).split()) for x in blocks)
-    return "\n".join(x for x in lines if x)
+        chosen = ((place, text, beside == level and main == (level == SIDE)) for place, beside, main, text in found)
+    lines = _lines(chosen)
+    own = [x for x in lines if _line_key(has_main, *x) not in fixed] if fixed else lines
+    return "\n".join(line for _, line in own or lines)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        found = [main_text(page, place) for page, place in zip(as_text(batch.column(2)), batch.column(3).to_pylist())]
+        found = [main_text(page, place, marked_place, frozenset(fixed or ())) for page, place, marked_place, fixed
+                 in zip(as_text(batch.column(2)), *(batch.column(i).to_pylist() for i in (3, 4, 5)))]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.string()),
                                           pa.array(map(len, found), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
@@ -227,11 +279,14 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     Null, empty and text-free pages have an empty text. Pages without a host
     count as one host. Repeated rows stay, other columns are ignored.
     """
-    places = kept(main_places(wrappers(pages, url_column, html_column)))
-    places = F.broadcast(places) if places.count() <= BROADCAST_HOSTS else places
+    slots, fixed = wrappers(pages, url_column, html_column)
+    places = main_places(slots).groupBy("host").agg(F.max(F.expr("if(has_main, null, main_place)")).alias("main_place"),
+                                                    F.max(F.expr("if(has_main, main_place, null)")).alias("marked_place"))
+    found = kept(places.join(fixed, "host", "full"))
+    found = F.broadcast(found) if found.count() <= BROADCAST_HOSTS else found
     rows = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"), host_of(url_column))
     id_type = rows.schema["page_id"].dataType.simpleString()
-    return (rows.join(places, "host", "left").select("page_id", "url", "html", "main_place")
+    return (rows.join(found, "host", "left").select("page_id", "url", "html", "main_place", "marked_place", "fixed")
             .mapInArrow(_extract, f"page_id {id_type}, url string, text string, n_chars long"))
 
 

@@ -42,6 +42,22 @@ def test_wrapper_finds_text_without_article(spark):
     assert found == {**{i: f"{i} first long line\n{i} second long line" for i in range(5)}, 9: "", 10: ""}
 
 
+def test_wrapper_leaves_out_fixed_texts_and_serves_both_templates(spark):
+    library_on_workers(spark)
+    notice = "<p>Read more in our shop</p>"
+    article = "<article><p>{0} is here, <i>and</i> it stays</p>" + notice + "<p>{0} ends</p></article>"
+    plain = '<div class="box"><p>{0}</p></div><div class="story"><p>{0} first long line</p>' + notice + "<p>{0} second long line</p></div>"
+    teaser = '<article>Teaser {0}</article><div class="story"><p>{0} has a long story outside</p><p>and {0} has a second long line</p></div>'
+    rows = [(10 * k + i, f"http://{host}.example/{i}", page.format(f"n{i}"))
+            for k, (host, page) in enumerate([("a", article), ("a", plain), ("b", teaser)]) for i in range(4)]
+    rows += [(40 + i, "http://c.example/", article.format("copy")) for i in range(4)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k + i: text.format(f"n{i}") for i in range(4) for k, text in [
+        (0, "{0} is here, and it stays\n{0} ends"), (10, "{0} first long line\n{0} second long line"),
+        (20, "{0} has a long story outside\nand {0} has a second long line"),
+        (40, "copy is here, and it stays\nRead more in our shop\ncopy ends")]}
+
+
 def test_tool_calls_are_ordered_checked_and_linked(spark):
     library_on_workers(spark)
     schemas = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}}}
