@@ -1,20 +1,16 @@
-"""Mixing sources to target weights with a low-discrepancy schedule.
-
-The mix is a sequence of slots of equally many words. Slot ``i`` takes the
-point ``frac(i * golden ratio)`` and gives itself to the source in whose
-stretch of the cumulative weights the point falls. Any run of slots therefore
-holds the sources close to their weights. Each source's documents are
-shuffled, laid end to end and cut into blocks of the same number of words; its
-``k``-th slot takes its ``k``-th block, from the start again after the last.
+"""Mixing sources to target weights.
+
+Each source's documents are shuffled and laid end to end. The mix takes as many
+whole passes over them as fit into the source's target, and of one more pass the
+words from the start that are still missing. Every source, however small,
+therefore gets its target to the word, at any size of the corpus.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,88 +21,89 @@ from .running import running_total
 WEIGHTS = (3, 1, 2)
 #: Words in the mix for each word of the corpus, and uses of a word at most.
 SHARE, MOST = 1.5, 2
-#: Slots of a mix at most, about; more words make larger blocks.
-SLOTS = 1 << 20
-#: Parts in which slots and shuffled documents of a source are counted.
+#: Parts in which shuffled documents of a source are counted.
 PARTS = 1 << 10
-#: Sources that a corpus may have; their sizes and weights go to all tasks.
-MOST_SOURCES = 100_000
-_GOLDEN = 0.6180339887498949
+#: Sources up to which their sizes and targets are sent to every task.
+BROADCAST_SOURCES = 100_000
+
+
+def _unit(total: float, split: Callable[[float], tuple[float, float]]) -> float:
+    """Words for each unit of weight, so that all sources get ``total``.
+    ``split`` gives, for a number of words, what the sources get that it would
+    fill up, and the weight of the others."""
+    unit = 0.0
+    while True:
+        full, weight = split(unit)
+        following = (total - full) / weight if weight else unit
+        if following <= unit * (1 + 1e-12):
+            return unit
+        unit = following
 
 
 def targets(sizes: Sequence[int], weights: Sequence[int], share: float = SHARE, most: float = MOST) -> list[float]:
     """Words that the mix takes of each source: ``share`` of all words by
     weight; what exceeds ``most`` times a source's size goes to the others."""
-    total, found = min(share, most) * sum(sizes), [0.0] * len(sizes)
-    open_ones = [i for i, n in enumerate(sizes) if n]
-    while open_ones:
-        unit = total / sum(weights[i] for i in open_ones)
-        full = [i for i in open_ones if weights[i] * unit >= most * sizes[i]]
-        for i in full or open_ones:
-            found[i] = float(most * sizes[i]) if full else weights[i] * unit
-        total -= sum(found[i] for i in full)
-        open_ones = [i for i in open_ones if i not in full] if full else []
-    return found
-
-
-def schedule(spark: SparkSession, n_slots: int, shares: Sequence[float]) -> DataFrame:
-    """``slot``, ``source_index`` and ``turn``, the number of the source's
-    earlier slots, for a mix of ``n_slots`` slots."""
-    bounds = np.cumsum(np.asarray(shares, float) / (sum(shares) or 1))
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = (batch.column(0).to_numpy() + 1) * _GOLDEN % 1.0
-            chosen = np.minimum(np.searchsorted(bounds, points * bounds[-1], side="right"), len(bounds) - 1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(chosen.astype(np.int32))], ["slot", "source_index"])
-
-    slots = spark.range(n_slots).mapInArrow(choose, "slot long, source_index int")
-    slots = slots.withColumn("part", F.expr(f"slot div {max(1, math.ceil(n_slots / PARTS))}")).withColumn("one", F.lit(1))
-    return running_total(slots, ["source_index"], "part", ["slot"], "one", "turn").select("slot", "source_index", "turn")
+    def split(unit: float) -> tuple[float, float]:
+        full = [w * unit >= most * n for n, w in zip(sizes, weights)]
+        return sum(most * n for n, x in zip(sizes, full) if x), sum(w for w, x in zip(weights, full) if not x)
+
+    unit = _unit(min(share, most) * sum(sizes), split)
+    return [float(min(w * unit, most * n)) for n, w in zip(sizes, weights)]
+
+
+def _sources(rows: DataFrame, weights: Sequence[int], share: float, most: int) -> DataFrame:
+    """``name``, ``source_index``, ``source_size`` and ``target`` of every source."""
+    spark = rows.sparkSession
+    found = kept(rows.groupBy("source").agg(F.sum("size").alias("source_size")).orderBy(F.col("source").asc_nulls_last())
+                 .withColumn("place", F.monotonically_increasing_id()))
+    # A place is a partition's number and a row's number in it, in 33 bits.
+    part, before, starts = F.shiftright("place", 33), 0, []
+    for r in found.groupBy(part.alias("part")).count().orderBy("part").collect():
+        starts.append((r["part"], before))
+        before += r["count"]
+    starts = F.broadcast(spark.createDataFrame(starts, "part long, before long"))
+    found = (found.join(starts, part == F.col("part"))
+             .withColumn("source_index", F.expr(f"before + (place & {(1 << 33) - 1})"))
+             .withColumn("weight", F.expr(f"array({', '.join(map(str, weights))})[cast(source_index % {len(weights)} as int)]"))
+             .selectExpr("source as name", "source_index", "source_size", "weight"))
+    found = kept(found)
+
+    def split(unit: float) -> tuple[float, float]:
+        full = F.col("weight") * F.lit(unit) >= most * F.col("source_size")
+        sums = found.agg(F.sum(F.when(full, most * F.col("source_size"))), F.sum(F.when(~full, F.col("weight")))).first()
+        return sums[0] or 0, sums[1] or 0
+
+    total = found.agg(F.sum("source_size")).first()[0] or 0
+    unit = _unit(min(share, most) * total, split)
+    found = found.withColumn("target", F.least(F.col("weight") * F.lit(unit), (most * F.col("source_size")).cast("double"))).drop("weight")
+    return F.broadcast(found) if before <= BROADCAST_SOURCES else found
 
 
 def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
-        weights: Sequence[int] = WEIGHTS, share: float = SHARE, most: int = MOST) -> DataFrame:
+        weights: Sequence[int] = WEIGHTS, share: float = SHARE, most: int = MOST, keep: Sequence[str] = ()) -> DataFrame:
     """How much of every row of ``docs`` the mix takes.
 
     Columns: ``doc_id``, ``size`` (words of the text, 0 for null),
     ``source_size``, ``target`` (words that the mix should take of its source)
     and ``taken`` (words that it takes of this row, at most ``most`` times its
     size). Sources weigh ``weights`` in turn by name; rows without a source are
-    the last one. The shuffle follows the ids, so reruns agree. Other columns
-    are ignored.
+    the last one. The shuffle follows the ids, so reruns agree. Columns in
+    ``keep`` follow, others are ignored.
     """
-    spark = docs.sparkSession
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = kept(docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
-                            F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size")))
-    found = rows.groupBy("source").agg(F.sum("size").alias("size")).limit(MOST_SOURCES + 1).collect()
-    if len(found) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources")
-    found.sort(key=lambda r: (r.source is None, r.source or ""))
-    sizes = [r["size"] for r in found]
-    wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share, most)
-    block = max(1, math.ceil(sum(wanted) / SLOTS), min(4096, min((n for n in sizes if n), default=0) // 256))
-    blocks = [math.ceil(n / block) for n in sizes]
-    sources = F.broadcast(spark.createDataFrame(
-        [(r.source, i, sizes[i], wanted[i], blocks[i]) for i, r in enumerate(found)],
-        "name string, source_index int, source_size long, target double, n_blocks long"))
-
+                            F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
+                            F.struct(F.lit(0).alias("_none"), *keep).alias("further")))
+    sources = _sources(rows, weights, share, most)
     placed = (rows.join(sources, rows.source.eqNullSafe(sources.name)).drop("name")
               .withColumn("shuffled", F.xxhash64("doc_id", "size")))
     placed = placed.withColumn("part", F.shiftright("shuffled", 64 - int(math.log2(PARTS))))
-    placed = kept(running_total(placed, ["source_index"], "part", ["shuffled", "doc_id", "size"], "size", "start"))
-
-    slots = schedule(spark, round(sum(wanted) / block), wanted)
-    uses = (slots.join(sources, "source_index").where(F.col("turn") < most * F.col("n_blocks"))
-            .groupBy("source_index", F.expr("turn % n_blocks").alias("block")).agg(F.count(F.lit(1)).alias("uses")))
-    pieces = (placed.where("size > 0")
-              .select("source_index", "start", "size", F.explode(F.expr(f"sequence(start div {block}, (start + size - 1) div {block})")).alias("block"))
-              .withColumn("words", F.expr(f"least(start + size, (block + 1) * {block}) - greatest(start, block * {block})")))
-    taken = (pieces.join(uses, ["source_index", "block"]).groupBy("source_index", "start")
-             .agg(F.sum(F.col("words") * F.col("uses")).alias("taken")).withColumn("filled", F.lit(True)))
-    return (placed.withColumn("filled", F.col("size") > 0).join(taken, ["source_index", "start", "filled"], "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+    placed = running_total(placed, ["source_index"], "part", ["shuffled", "doc_id", "size", "further"], "size", "start")
+    passes = "if(source_size = 0, 0, cast(round(target) as long) div source_size)"
+    return (placed.withColumn("passes", F.expr(passes))
+            .withColumn("missing", F.expr("cast(round(target) as long) - passes * source_size - start"))
+            .withColumn("taken", F.expr("passes * size + greatest(0, least(size, missing))"))
+            .select("doc_id", "size", "source_size", "target", "taken", *(F.col("further")[x].alias(x) for x in keep)))
 
 
 def mix_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,6 +126,20 @@ def test_mix_comes_near_its_targets(docs, rows):
     assert mixing.targets([10, 100], [3, 1]) == [20.0, 145.0]
 
 
+def test_mix_gives_small_sources_of_a_large_corpus_their_target(spark):
+    # 80 million words in one source: 8,000 documents of 10,000 words; 300 sources of 100 words.
+    large = spark.range(8000).selectExpr("id as doc_id", "repeat('a ', 10000) as text", "'large' as source")
+    small = spark.range(3000).selectExpr("id + 8000 as doc_id", "repeat('b ', 10) as text", "concat('s', id % 300) as source")
+    found = mixing.mix(large.union(small), keep=["source"]).groupBy("source").agg({"taken": "sum", "target": "max"}).collect()
+    assert len(found) == 301 and all(abs(r["sum(taken)"] - r["max(target)"]) <= 0.5 for r in found)
+
+
+def test_mix_takes_any_number_of_sources(spark):
+    many = spark.range(100_001).selectExpr("id as doc_id", "'a b' as text", "cast(id as string) as source")
+    found = mixing.mix(many).selectExpr("count(*)", "min(target)", "max(target)").first()
+    assert found[0] == 100_001 and 0 < found[1] < found[2] <= 4
+
+
 def test_shards_are_even_and_few_slots_move(spark, docs, rows, tmp_path):
     found = sharding.shard(docs, str(tmp_path / "map"), 4).collect()
     assert len(found) == len(rows)
