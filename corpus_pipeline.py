@@ -3,6 +3,10 @@
 ``run`` applies the stages one after the other. Each gets the rows that the one
 before it kept, as a written table, and returns the columns of ``documents``;
 the last returns token counts and digests.
+
+Decisions about rows are carried by a row's place in the written table, not by
+its id. Rows without an id are therefore treated as any others, and of rows that
+are repeated with their id one stays.
 """
 
 from __future__ import annotations
@@ -18,6 +22,15 @@ from leadspark.llm.corpus import library_on_workers
 from leadspark.session import output_dir
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs``, which must be read from files, and ``row_key``: a number for each
+    row that is the same in every job, from its file and its place in it."""
+    files = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
+    numbers = F.broadcast(docs.sparkSession.createDataFrame(list(enumerate(files)), "file_number long, file_path string"))
+    return (docs.select("*", "_metadata.file_path", "_metadata.row_index").join(numbers, "file_path")
+            .select(*docs.columns, (F.shiftleft("file_number", 40) + F.col("row_index")).alias("row_key")))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     library_on_workers(spark)
@@ -32,18 +45,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
+    """One row, that with the smallest id, of each group of near copies; one
+    without an id only if no row of the group has any. Texts without words are
+    copies if they have the same id."""
     library_on_workers(spark)
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id").select(*docs.columns)
+    rows = with_row_keys(docs)
+    groups = near_duplicates.near_duplicates(rows, id_column="row_key").toDF("row_key", "n_shingles", "component")
+    first = (groups.join(rows.select("row_key", "doc_id"), "row_key")
+             .withColumn("by_id", F.expr("n_shingles = 0 and doc_id is not null"))
+             .groupBy("by_id", F.expr("if(by_id, doc_id, component)").alias("copies"))
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")))
+    return rows.join(first.select("first.row_key"), "row_key").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: not at all, once or
     twice. The nearest whole number stands for parts of a document."""
     library_on_workers(spark)
-    taken = mixing.mix(docs).where("taken > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
-    return (docs.join(taken, "doc_id").where("times > 0")
+    rows = with_row_keys(docs)
+    taken = (mixing.mix(rows, keep=["row_key"]).where("taken > 0")
+             .select("row_key", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")))
+    return (rows.join(taken, "row_key").where("times > 0")
             .withColumn("again", F.explode(F.expr("sequence(1, times)"))).select(*docs.columns))
 
 
