@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pytest
 
-from leadspark.llm import centroids
+from leadspark.llm import centroids, vector_duplicates
 from leadspark.llm.corpus import library_on_workers
 
 SCHEMA = "vec_id long, embedding array<float>, label int, cluster string"
@@ -59,3 +59,48 @@ def test_fewer_vectors_than_clusters_and_none(spark, vectors):
     none = centroids.cluster_vectors(vectors.where("vec_id >= 400"))
     assert [r.vec_id for r in none.vectors.collect()] == [402]
     assert centroids.cluster_vectors(vectors.limit(0)).vectors.count() == 0
+
+
+def groups_of(links, ids):
+    group = {i: i for i in ids}
+    for a, b in links:
+        old, new = max(group[a], group[b]), min(group[a], group[b])
+        group = {i: new if g == old else g for i, g in group.items()}
+    return group
+
+
+def test_linked_vectors_equal_all_pairs(spark, vectors, rows):
+    def unit(v):
+        v = [float(np.float32(math.nan if x is None else x)) for x in (v or [])]
+        n = math.sqrt(sum(x * x for x in v))
+        return np.array([x / n for x in v] + [0.0] * (64 - len(v))) if 0 < n < math.inf else None
+
+    units = [unit(v) for _, v, *_ in rows]
+    links = [(a, b) for a in range(len(rows)) for b in range(a)
+             if units[a] is not None and units[b] is not None and units[a] @ units[b] >= 0.95]
+    group = groups_of(links, range(len(rows)))
+    smallest = {}
+    for k, (i, *_) in enumerate(rows):
+        smallest[group[k]] = min(smallest.get(group[k], 999), 999 if i is None else i)
+    expected = sorted((i if i is not None else -1, sum(k in x for x in links), smallest[group[k]]) for k, (i, *_) in enumerate(rows))
+    found = vector_duplicates.linked_vectors(vectors).collect()
+    assert sorted((r.vec_id if r.vec_id is not None else -1, r.n_links, r.component_id) for r in found) == expected
+
+
+def test_no_vectors_to_link(spark, vectors):
+    assert vector_duplicates.linked_vectors(vectors.limit(0)).count() == 0
+    assert [tuple(r) for r in vector_duplicates.linked_vectors(vectors.where("vec_id in (400, 401)")).sort("vec_id").collect()] == [(400, 0, 400), (401, 0, 401)]
+
+
+def test_links_at_the_threshold_are_found_and_none_below(spark):
+    rng = np.random.default_rng(8)
+    first = rng.standard_normal((3000, 64))
+    first /= np.linalg.norm(first, axis=1)[:, None]
+    other = rng.standard_normal(first.shape)
+    other -= (other * first).sum(1)[:, None] * first
+    other /= np.linalg.norm(other, axis=1)[:, None]
+    likeness = np.repeat([0.9501, 0.9499], 1500)[:, None]
+    second = likeness * first + np.sqrt(1 - likeness ** 2) * other
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate((first, second)))], "vec_id long, embedding array<double>")
+    linked = [r.vec_id for r in vector_duplicates.linked_vectors(table).where("n_links > 0").collect()]
+    assert all(i % 3000 < 1500 for i in linked) and len(linked) >= 0.95 * 3000
