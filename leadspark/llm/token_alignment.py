@@ -21,6 +21,7 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -80,7 +81,7 @@ class Tokens(dict):
         a, b = self.a_coder.encode_ordinary(" " + word), self.b_coder.encode(word)
         expected = (" " + word).encode()
         same = all(b"".join([names[i] for i in ids]) == expected for names, ids in ((self.a_bytes, a), (self.b_bytes, b)))
-        found = np.array(a, np.int32).tobytes(), np.array(b, np.int32).tobytes(), same
+        found = array("i", a).tobytes(), array("i", b).tobytes(), same
         if len(word) <= LONGEST_KEPT:
             if len(self) >= WORDS_KEPT:
                 self.clear()
