@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("prospects", "upi_txns", "page_events", "pitch_replies", "loan_products")
+TABLES = ("prospects", "prospects_later", "upi_txns", "page_events", "pitch_replies", "loan_products")
 
 SPARK_TO_DUCK = {
     "string": "VARCHAR", "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE",
