@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import clickstream as C
+from ..operators import feeds as E
+from ..operators import leads as L
 from ..operators import ledger as G
+from ..operators.prospects import intent_signal
+from ..policy import LIFE_EVENT_POINTS
 from . import materialize as M
 from ..sources import tables
-from .leads import customer_ids, customers
+from .leads import SCORED_CTE, customer_ids, customers
 
 
 def compute_spend_series(spark: SparkSession, base: str) -> DataFrame:
@@ -63,6 +67,28 @@ def clickstream_intent_features_job(spark: SparkSession, base: str) -> DataFrame
     return C.clickstream_intent_features(tables.page_events(spark, base), customer_ids(spark, base))
 
 
+def ledger_spend_velocity_job(spark: SparkSession, base: str) -> DataFrame:
+    """How fast each customer spends each month's largest credit."""
+    return E.spend_velocity(tables.upi_txns(spark, base))
+
+
+#: What the scores read from the snapshot even where the feeds are used.
+SNAPSHOT_ONLY = ("employment_type", "total_emi_burden", "pct_income_spent_within_3_days", "days_to_balance_depletion",
+                 "credit_bureau_available", "months_of_data_available", "account_tenure_years")
+
+
+def score_leads_from_feeds_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every customer scored by browsing from the clickstream, and income, spend
+    and life events from the ledger. The scored table is written."""
+    def scored() -> DataFrame:
+        rows = E.with_feed_values(customers(spark, base, *SNAPSHOT_ONLY), spend_series(spark, base),
+                                  clickstream_intent_features_job(spark, base))
+        return L.score_leads(rows, intent_signal(), keep=["customer_id"])
+
+    table = M.reuse_or_build(spark, base, "scored_from_feeds", ["prospects", "upi_txns", "page_events"], scored, ["rag_status"])
+    return table.select("customer_id", "intent_score", "capacity_score", "propensity_score", "composite_score", "rag_status")
+
+
 # ---------------------------------------------------------------- DuckDB statements
 # DuckDB SQL over the tables registered as views, stating what the jobs
 # above return. RE2's \s is ASCII, so Unicode white space is spelled out.
@@ -248,3 +274,36 @@ CLICKSTREAM_INTENT_FEATURES_SQL = "WITH " + CLICK_AGG_CTE + """,
 p AS (SELECT DISTINCT customer_id FROM prospects)
 """ + CLICK_FEATURES_SELECT + """
 FROM p LEFT JOIN a USING (customer_id)"""
+
+LEDGER_SPEND_VELOCITY_SQL = """
+WITH t AS (SELECT DISTINCT * FROM upi_txns WHERE status = 'SUCCESS' AND amount > 0),
+c AS (
+  SELECT customer_id, ((year(txn_ts) - 2026) * 12 + month(txn_ts) - 6)::INTEGER AS month, amount AS credit_amount, txn_ts AS credited
+  FROM t WHERE direction = 'CR' AND txn_ts >= TIMESTAMP '2026-07-01' AND txn_ts < TIMESTAMP '2027-01-01'
+  QUALIFY row_number() OVER (PARTITION BY customer_id, year(txn_ts), month(txn_ts) ORDER BY amount DESC, txn_ts, txn_id) = 1),
+d AS (
+  SELECT c.*, t.txn_ts, t.amount, sum(t.amount) OVER (PARTITION BY c.customer_id, c.month ORDER BY t.txn_ts) AS so_far
+  FROM c LEFT JOIN t ON t.customer_id = c.customer_id AND t.direction = 'DR' AND t.txn_ts > c.credited)
+SELECT customer_id, month, credit_amount, day(credited)::INTEGER AS credit_day,
+  least(coalesce(sum(amount) FILTER (txn_ts <= credited + INTERVAL 72 HOUR), 0)::DOUBLE / credit_amount, 1.0::DOUBLE) AS pct_spent_within_3_days,
+  least(greatest(coalesce((epoch_us(min(txn_ts) FILTER (so_far >= credit_amount)) - epoch_us(credited)) // 86400000000, 28), 1), 28)::INTEGER
+    AS days_to_depletion
+FROM d GROUP BY customer_id, month, credit_amount, credited"""
+
+_AMOUNT_COLUMNS = ",\n    ".join(f"coalesce(m.{name}, 0)::BIGINT AS {name}" for name, _ in E.AMOUNTS)
+_AMOUNT_SUMS = ",\n  ".join(f"coalesce(sum(amount) FILTER (category = '{c}'), 0) // 6 AS {name}" for name, c in E.AMOUNTS)
+_EVENT_FLAGS = ",\n    ".join(f"coalesce(list_contains(v.events, '{event}'), false)::INTEGER AS {flag}"
+                              for (flag, _), (event, _) in zip(LIFE_EVENT_POINTS, G.LEDGER_EVENT_POINTS))
+
+SCORE_LEADS_FROM_FEEDS_SQL = f"""
+WITH clicks AS ({CLICKSTREAM_INTENT_FEATURES_SQL}),
+v AS ({DETECT_LIFE_EVENTS_SQL}),
+m AS (WITH {SERIES_CTE} SELECT customer_id, {_AMOUNT_SUMS} FROM series GROUP BY customer_id),
+""" + SCORED_CTE.replace("p AS (SELECT DISTINCT * FROM prospects)", f"""
+p AS (SELECT x.* REPLACE (clicks.loan_page_visits AS loan_page_visits, clicks.loan_calculator_usage AS loan_calculator_usage,
+    clicks.time_on_loan_pages AS time_on_loan_pages, clicks.last_visit_days_ago AS last_visit_days_ago,
+    clicks.application_started_not_completed AS application_started_not_completed,
+    {_AMOUNT_COLUMNS},
+    {_EVENT_FLAGS})
+  FROM (SELECT DISTINCT * FROM prospects) x JOIN clicks USING (customer_id) LEFT JOIN v USING (customer_id) LEFT JOIN m USING (customer_id))""") + """
+SELECT customer_id, intent_score, capacity_score, propensity_score, composite_score, rag_status FROM leads"""
