@@ -13,12 +13,12 @@ The join works in the metric space of the Jaccard distance ``d = 1 - |x & y| /
    The order puts shingles that few documents hold first (counted over the
    whole corpus), so that common passages make no large regions.
 2. *Small regions* compare all their documents.
-3. *Large regions* take one document as pivot and compare the others with it.
-   What lies within 1/4 of the pivot is one group with it. Between documents of
-   different groups the triangle inequality leaves only pairs whose distances
-   to the pivot differ by 1/4 at most. These regions are joined again with
-   more and more pivots until one group or no
-   untested pair is left.
+3. *Large regions* take one document as pivot and compare the others with it,
+   which joins most near copies. Where groups stay apart, further documents
+   become pivots. They part the region into Voronoi cells by the distance of
+   sketches, and documents near a border are copied to the cells beyond it, as
+   far as the triangle inequality asks for. Within a cell, the likely pairs of
+   different groups are compared, the closest first, until none is left.
 
 A sketch of each set, the parity of its shingles in each of 1,024 places, tells
 most pairs apart without their texts: two sets differ in at least as many
@@ -43,15 +43,18 @@ from pyspark.sql import functions as F
 from .corpus import as_bytes, kept, read_corpus, slices
 from .filters import KEYS_SCHEMA, once_and_twice, packed
 from .graph import components
+from .vectors import matrix
 from .words import distinct, mixed, shingles
 
 #: Links need PERCENT * union <= 100 * intersection.
 PERCENT = 75
 #: Regions of up to so many documents compare all pairs.
 SMALL = 8
-#: Further pivots of a large region in its second round; each round has so many
-#: times more. Regions of up to so many documents need no third round.
-PIVOTS = 64
+#: A large region gets a further pivot for so many documents, up to a number.
+CELL, PIVOTS = 2048, 32
+#: Pairs of documents that are tried first for any two groups in a cell; each
+#: further round tries so many times more.
+CLOSEST = 64
 #: Counters for the order of shingles, and how many stand in one row.
 COUNTERS, COUNTERS_IN_ROW = 1 << 22, 1 << 16
 #: Region entries that one task sorts.
@@ -289,43 +292,89 @@ def _is_link() -> Column:
     return F.expr(f"100 * common >= {PERCENT} * union")
 
 
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members of large regions in the cells of their region's pivots: that of
+    the nearest one (``home``), and those that a link could lead to.
+
+    Sketches of linked sets differ in at most a third of the smaller set's size.
+    If ``y`` is at home with another pivot than ``x`` and so close to it, then by
+    the triangle inequality ``x`` is at most twice that further from ``y``'s pivot
+    than from its own.
+    """
+    for batch in slices(batches, 4096):
+        sketches = matrix(batch.column("sketch"), SKETCH).view(np.uint64)
+        sizes = batch.column("n_shingles").to_numpy()
+        pivots = batch.column("pivots").to_pylist()
+        row, cell, home = [], [], []
+        for k, own in enumerate(pivots):
+            away = np.bitwise_count(np.array(own, np.int64).view(np.uint64).reshape(-1, SKETCH) ^ sketches[k]).sum(axis=1, dtype=np.int64) if own else np.zeros(1, np.int64)
+            near = np.flatnonzero(away <= away.min() + 2 * sizes[k] / 3)
+            row += [k] * len(near)
+            cell += near.tolist()
+            home += (near == away.argmin()).tolist()
+        copies = batch.select(["region", "node", "component", "n_shingles", "sketch"]).take(pa.array(row, pa.int64()))
+        yield pa.RecordBatch.from_arrays([*copies.columns, pa.array(cell, pa.int32()), pa.array(home, pa.bool_())],
+                                         [*copies.schema.names, "cell", "home"])
+
+
+def _likely_pairs(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of a cell that may be linked and are in different components: the
+    ``most`` closest of any two components. ``more`` says that there are others."""
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        if not sum(len(x) for x in rows):
+            return
+        table = pa.Table.from_batches(rows).combine_chunks()
+        region, cell, node, component, size, home = (table.column(x).to_numpy() for x in ("region", "cell", "node", "component", "n_shingles", "home"))
+        sketches = matrix(table.column("sketch").chunk(0), SKETCH).view(np.uint64)
+        order = np.lexsort((~home, cell, region))
+        new = np.flatnonzero(np.concatenate(([True], (np.diff(region[order]) != 0) | (np.diff(cell[order]) != 0))))
+        for own in np.split(order, new[1:]):
+            n_home, found = int(home[own].sum()), []
+            step = max(1, (1 << 18) // len(own))
+            for at in range(0, n_home, step):
+                a = own[at:min(at + step, n_home)]
+                away = np.bitwise_count(sketches[a][:, None] ^ sketches[own][None]).sum(axis=2, dtype=np.int64)
+                x, y = size[a][:, None], size[own][None]
+                near = ((100 + PERCENT) * away <= (100 - PERCENT) * (x + y)) & (100 * np.minimum(x, y) >= PERCENT * np.maximum(x, y))
+                i, j = np.nonzero(near & (component[a][:, None] != component[own][None]))
+                found.append(np.stack((away[i, j], a[i], own[j])))
+            away, a, b = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+            if len(a):
+                first, second = np.minimum(component[a], component[b]), np.maximum(component[a], component[b])
+                order_ = np.lexsort((node[b], node[a], away, second, first))
+                first, second, a, b = first[order_], second[order_], a[order_], b[order_]
+                runs = np.flatnonzero(np.concatenate(([True], (np.diff(first) != 0) | (np.diff(second) != 0))))
+                place = np.arange(len(a)) - np.repeat(runs, np.diff(np.append(runs, len(a))))
+                kept_, more = place < most, (place >= most).any()
+                yield pa.RecordBatch.from_arrays([pa.array(node[a[kept_]]), pa.array(node[b[kept_]]), pa.array(np.full(kept_.sum(), more))], ["a", "b", "more"])
+
+    return likely
+
+
 def _join_again(pairs: DataFrame, measured: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Components of all links, after joining the large regions with further
-    pivots."""
+    """Components of all links, after comparing what the first pivots of the
+    large regions have left apart."""
     groups = components(measured.where(_is_link()).select("a", "b"))
-    distance = measured.select("a", "b", (1 - F.col("common") / F.col("union")).alias("distance"))
-    distance = distance.union(distance.select("b", "a", "distance"))
-    large = pairs.where("region is not null")
-    members = (large.join(distance, ["a", "b"], "left").select("region", F.col("a").alias("pivot"), F.col("b").alias("node"), "distance")
-               .union(large.select("region", "a", "a", F.lit(0.0)).distinct())
-               .groupBy("region", "node").agg(F.min_by("distance", "pivot").alias("distance"), F.min("pivot").alias("pivot"))
-               .withColumn("tried", F.col("node") == F.col("pivot")))
-    members, n_pivots = kept(members), PIVOTS
-    while not members.isEmpty():
-        grouped = (members.join(groups, "node", "left")
-                   .withColumn("component", F.coalesce("component", "node")))
-        still_open = grouped.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y"),
-                                                   F.min("tried").alias("all_tried"), F.count(F.lit(1)).alias("n")).where("x < y and not all_tried")
-        grouped = grouped.join(still_open.select("region", "n"), "region")
-        if "sketch" not in grouped.columns:
-            grouped = grouped.join(nodes.select("node", "n_shingles", "sketch"), "node")
-        grouped = kept(grouped)
-        if grouped.isEmpty():
+    members = kept(pairs.where("region is not null").select("region", F.explode(F.array("a", "b")).alias("node")).distinct())
+    most, more = CLOSEST, not members.isEmpty()
+    while more:
+        labelled = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        still_open = (labelled.groupBy("region").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("n"))
+                      .where("x < y").select("region", F.least(F.lit(PIVOTS), F.ceil(F.col("n") / CELL)).alias("n_pivots")))
+        rows = kept(labelled.join(still_open, "region").join(nodes.select("node", "n_shingles", "sketch"), "node"))
+        pivots = (rows.where("n_pivots > 1").groupBy("region", F.expr("pmod(xxhash64(node), n_pivots)")).agg(F.min_by("sketch", "node").alias("sketch"))
+                  .groupBy("region").agg(F.flatten(F.collect_list("sketch")).alias("pivots")))
+        cells = rows.join(pivots, "region", "left").mapInArrow(
+            _cells, "region long, node long, component long, n_shingles long, sketch array<long>, cell int, home boolean")
+        likely = kept(cells.repartition("region", "cell").mapInArrow(_likely_pairs(most), "a long, b long, more boolean"))
+        more = not likely.where("more").isEmpty()
+        if likely.isEmpty():
             break
-        chosen = F.when(F.col("n") <= PIVOTS, F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(n_pivots)))
-        pivots = (grouped.where("not tried").groupBy("region", chosen)
-                  .agg(F.min_by(F.struct("node", "component", "pivot", "distance", "n_shingles", "sketch"), "node").alias("p")).select("region", "p"))
-        fresh = (grouped.join(pivots, "region").where("component != p.component")
-                 .where(f"not (pivot <=> p.pivot and abs(distance - p.distance) > {1 - PERCENT / 100} + 1e-9) or distance is null or p.distance is null")
-                 .where(_may_link("n_shingles", "p.n_shingles", "sketch", "p.sketch"))
-                 .select(F.col("p.node").alias("a"), F.col("node").alias("b")))
-        links = _measured(fresh, nodes, texts).where(_is_link()).select("a", "b")
+        links = _measured(likely, nodes, texts).where(_is_link()).select("a", "b")
         if not links.isEmpty():
             groups = components(groups.select("node", "component").union(links))
-        members = kept(grouped.drop("component", "n").join(pivots.select("region", F.col("p.node").alias("node"), F.lit(True).alias("now")),
-                                                      ["region", "node"], "left")
-                       .withColumn("tried", F.col("tried") | F.coalesce("now", F.lit(False))).drop("now"))
-        n_pivots *= PIVOTS
+        most *= max(2, CLOSEST)
     return groups
 
 

@@ -56,9 +56,10 @@ def shingle_set(text):
     return {tuple(low[i:i + 5]) for i in range(len(low) - 4)} if len(low) >= 5 else ({tuple(low)} if low else set())
 
 
-@pytest.mark.parametrize("small", [8, 2])
-def test_near_duplicates_equal_all_pairs(docs, rows, monkeypatch, small):
-    monkeypatch.setattr(near_duplicates, "SMALL", small)
+@pytest.mark.parametrize("small,cell,closest", [(8, 2048, 64), (2, 3, 1)])
+def test_near_duplicates_equal_all_pairs(docs, rows, monkeypatch, small, cell, closest):
+    for name, value in (("SMALL", small), ("CELL", cell), ("CLOSEST", closest)):
+        monkeypatch.setattr(near_duplicates, name, value)
     sets = {i: shingle_set(t) for i, t, *_ in rows if i is not None}
     group = {i: i for i in sets}
     for a in sets:
