@@ -8,7 +8,7 @@ run on every row; compose with :func:`lookup_leads` for a few customers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_exact, round_scaled, zero_if_null
@@ -69,10 +69,6 @@ def score_leads(df: DataFrame, intent, policy: ScoringPolicy = DEFAULT_POLICY,
 
 # ---------------------------------------------------------------- filters
 
-SORT_KEYS = ("composite_score", "intent_score", "capacity_score", "propensity_score",
-             "estimated_amount")
-
-
 def filter_leads(df: DataFrame, status: str | None = None, loan_type: str | None = None,
                  city: str | None = None) -> DataFrame:
     """Case-insensitive equality filters on tier, viewed product and city.
@@ -140,16 +136,17 @@ def lead_list(df: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFram
 
 
 def sort_leads(df: DataFrame, by: str = "composite_score") -> list[Column]:
-    """Sort order: ``by`` descending, then ``customer_id``."""
-    if by not in SORT_KEYS:
-        raise ValueError(f"unknown sort key {by!r}; use one of {SORT_KEYS}")
-    return [F.col(by).desc(), F.col("customer_id").asc()]
+    """Sort order: column ``by`` descending, nulls last, then ``customer_id``."""
+    if by not in df.columns:
+        raise ValueError(f"unknown sort key {by!r}; use one of {df.columns}")
+    return [F.col(by).desc_nulls_last(), F.col("customer_id").asc()]
 
 
 def page_leads(df: DataFrame, by: str = "composite_score", page: int = 1,
                limit: int = 50) -> DataFrame:
     """One 1-based page of ``df`` sorted by ``by``. Planned as a top-k
-    (``TakeOrderedAndProject``): each task keeps ``page*limit`` rows."""
+    (``TakeOrderedAndProject``): each task keeps ``page*limit`` rows. To read on
+    through many pages, use :func:`leads_after`."""
     if page < 1 or limit < 1:
         raise ValueError("page and limit must be at least 1")
     order = sort_leads(df, by)
@@ -159,6 +156,22 @@ def page_leads(df: DataFrame, by: str = "composite_score", page: int = 1,
     return top.withColumn("position", F.row_number().over(w).cast("int"))
 
 
+def leads_after(df: DataFrame, last: Row | None, by: str = "composite_score", limit: int = 50) -> DataFrame:
+    """The page after the row ``last`` (the last one of the page before, or None
+    for the first page), sorted as in :func:`page_leads`.
+
+    What stands before the page is filtered out, so each task keeps ``limit`` rows
+    whatever the page. Leads that are added or dropped between two pages neither
+    repeat nor skip others.
+    """
+    order = sort_leads(df, by)
+    if last is not None:
+        value, later = F.lit(last[by]).cast(df.schema[by].dataType), F.col("customer_id") > last["customer_id"]
+        df = df.where((F.col(by) < value) | F.col(by).isNull() | ((F.col(by) == value) & later) if last[by] is not None
+                      else F.col(by).isNull() & later)
+    return df.orderBy(*order).limit(limit)
+
+
 def top_hot_leads(df: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best Hot leads by unrounded composite, then id."""
     order = [F.col("composite_raw").desc(), F.col("customer_id").asc()]

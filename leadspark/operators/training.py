@@ -125,12 +125,20 @@ def boosted_trees(params: BoostingParams, weight_col: str | None = None) -> Pipe
     return Pipeline(stages=[_assembler(), gbt])
 
 
+def weighted_rows(rows: DataFrame, weight_col: str | None = None) -> DataFrame:
+    """One row for each combination of features and label, weighing as much as
+    all customers who have it. Every boosting round reads all its rows, and the
+    combinations of five small counts grow far slower than the customers."""
+    weight = F.lit(1.0) if weight_col is None else F.col(weight_col)
+    return rows.groupBy("features", F.col("label").cast("double").alias("label")).agg(F.sum(weight).alias("_rows"))
+
+
 def train_intent(train: DataFrame, params: BoostingParams = LIVE_INTENT,
                  weight_col: str | None = None) -> PipelineModel:
     """Fit boosted trees on ``features`` / ``label`` rows (cached for the fit)."""
-    data = _sized(_with_vector(train).withColumn("label", F.col("label").cast("double")))
+    data = _sized(_with_vector(weighted_rows(train, weight_col)))
     try:
-        return boosted_trees(params, weight_col).fit(data)
+        return boosted_trees(params, "_rows").fit(data)
     finally:
         data.unpersist()
 
@@ -188,6 +196,21 @@ class CalibratedIntent:
             float(len(self.trees)))
         return scored.withColumn(out, mean).drop(*[f"_cal_p{k}" for k in range(len(self.trees))])
 
+    def predict_held_out(self, rows: DataFrame, out: str = "probability") -> DataFrame:
+        """Probabilities for the rows that the model was fitted on, each from the
+        parts that never saw it: the trees fitted without its ``fold``, calibrated
+        by the other folds."""
+        parts = None
+        for k, tree in enumerate(self.trees):
+            part = predict_proba(tree, rows.where(F.col("fold") == k), "_raw_p")
+            others = [j for j in range(len(self.trees)) if j != k]
+            for j in others:
+                part = _platt_apply(self.sigmoids[j], part, "_raw_p", f"_cal_p{j}")
+            part = part.withColumn(out, sum_cols([F.col(f"_cal_p{j}") for j in others]) / F.lit(float(len(others)))) \
+                .drop("_raw_p", *[f"_cal_p{j}" for j in others])
+            parts = part if parts is None else parts.unionByName(part)
+        return parts
+
     def save(self, path: str) -> None:
         for k, (tree, sig) in enumerate(zip(self.trees, self.sigmoids)):
             tree.write().overwrite().save(f"{path}/fold={k}/trees")

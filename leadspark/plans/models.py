@@ -15,13 +15,15 @@ from ..operators import scoring as S
 from ..operators import training as T
 from ..session import output_dir, run_dir, written
 from ..sources.tables import write_table
+from .materialize import input_version
 from .leads import ROW_SCORES_CTE, customer_ids, customers, prospect_rows
 
 
-def _model_dir(spark: SparkSession, base: str, name: str) -> str:
-    """Model folder per input folder, so models of different inputs never mix."""
-    key = hashlib.sha1(base.encode()).hexdigest()[:12]
-    return output_dir(spark, "models", key, name)
+def model_dir(spark: SparkSession, base: str, name: str) -> str:
+    """Model folder for the current snapshot and settings. A replaced snapshot
+    gets models of its own, as other inputs do."""
+    settings = hashlib.sha1(repr((T.LIVE_INTENT, T.CALIBRATED_INTENT)).encode()).hexdigest()[:8]
+    return output_dir(spark, "models", f"{input_version(spark, base, ['prospects'])}-{settings}", name)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -72,8 +74,8 @@ def train_intent_job(spark: SparkSession, base: str) -> DataFrame:
     holdout AUC."""
     rows = T.holdout_split(features_and_label(spark, base)).persist()
     train = rows.where(F.col("split") == "train")
-    model = T.train_intent(train)
-    path = _model_dir(spark, base, "intent")
+    model = T.train_intent(train, T.LIVE_INTENT)
+    path = model_dir(spark, base, "intent")
     model.write().overwrite().save(path)
     test = T.predict_proba(model, rows.where(F.col("split") == "test"))
     auc = E.roc_auc(test, "probability", "label").select("auc")
@@ -88,7 +90,7 @@ def train_intent_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _intent_model(spark: SparkSession, base: str) -> PipelineModel:
-    path = _model_dir(spark, base, "intent")
+    path = model_dir(spark, base, "intent")
     if not _exists(spark, path):
         train_intent_job(spark, base)
     return PipelineModel.load(path)
@@ -106,8 +108,8 @@ def train_and_score_leads_job(spark: SparkSession, base: str) -> DataFrame:
     with its probabilities, write the scored table and the holdout metrics."""
     people = customers(spark, base)
     rows = T.holdout_split(T.intent_features(people)).persist()
-    model = T.train_intent(rows.where(F.col("split") == "train"))
-    model_path = _model_dir(spark, base, "intent")
+    model = T.train_intent(rows.where(F.col("split") == "train"), T.LIVE_INTENT)
+    model_path = model_dir(spark, base, "intent")
     model.write().overwrite().save(model_path)
     probs = T.predict_proba(model, rows).select("customer_id", "split", "label", "probability")
     probs = probs.persist()
@@ -144,13 +146,13 @@ def train_calibrated_intent_job(spark: SparkSession, base: str) -> DataFrame:
     train = rows.where(F.col("split") == "train")
     everyone = T.assign_folds(rows.drop("split", "fold")).persist()
     with ThreadPoolExecutor(max_workers=3) as pool:
-        on_train = pool.submit(T.train_calibrated_intent, train)
-        on_all = pool.submit(T.train_calibrated_intent, everyone)
+        on_train = pool.submit(T.train_calibrated_intent, train, T.CALIBRATED_INTENT)
+        on_all = pool.submit(T.train_calibrated_intent, everyone, T.CALIBRATED_INTENT)
         full = pool.submit(T.train_intent, T.positive_weights(everyone), T.CALIBRATED_INTENT,
                            "_weight")
         calibrated, final, uncalibrated = on_train.result(), on_all.result(), full.result()
-    final.save(_model_dir(spark, base, "calibrated_intent"))
-    uncalibrated.write().overwrite().save(_model_dir(spark, base, "uncalibrated_intent"))
+    final.save(model_dir(spark, base, "calibrated_intent"))
+    uncalibrated.write().overwrite().save(model_dir(spark, base, "uncalibrated_intent"))
     test = calibrated.predict(rows.where(F.col("split") == "test")).persist()
     ran = E.ranked_scores(test, "probability", "label").persist()
     auc = E.roc_auc_from(ran).select(F.col("auc").alias("test_auc"))
@@ -167,7 +169,7 @@ def train_calibrated_intent_job(spark: SparkSession, base: str) -> DataFrame:
 
 def feature_importance_job(spark: SparkSession, base: str) -> DataFrame:
     """Importances of the uncalibrated full-data model, descending."""
-    path = _model_dir(spark, base, "uncalibrated_intent")
+    path = model_dir(spark, base, "uncalibrated_intent")
     if _exists(spark, path):
         model = PipelineModel.load(path)
     else:
@@ -222,11 +224,10 @@ def approx_intent_percentile_job(spark: SparkSession, base: str) -> DataFrame:
     return E.approx_percentile(df, "signal").select("customer_id", "signal", "percentile")
 
 
-def model_report_job(spark: SparkSession, base: str) -> DataFrame:
-    """One nested record of model quality for the rule-based prior on the
-    test side of the stratified split, also written as one JSON document."""
-    scored = T.stratified_split(prior_and_label(spark, base)).persist()
-    test = scored.where(F.col("split") == "test")
+def quality_report(scored: DataFrame, test: DataFrame) -> DataFrame:
+    """One nested record of how well ``score`` tells the ``label`` on the test
+    rows: sizes, metrics, confusion counts, ROC points and the base rate of all
+    ``scored`` rows, which have a ``split``."""
     sizes = scored.agg(F.count_if(F.col("split") == "train").cast("long").alias("train_size"),
                        F.count_if(F.col("split") == "test").cast("long").alias("test_size"),
                        round_exact(F.avg(F.col("label").cast("double")), 4).alias("base_rate"))
@@ -247,11 +248,34 @@ def model_report_job(spark: SparkSession, base: str) -> DataFrame:
               .crossJoin(curve))
     report = report.select("train_size", "test_size", "auc", "average_precision", "accuracy",
                            "precision", "recall", "f1", "confusion", "roc", "base_rate")
-    row = report.collect()
-    result = spark.createDataFrame(row, report.schema)
+    result = scored.sparkSession.createDataFrame(report.collect(), report.schema)
+    ran.unpersist()
+    return result
+
+
+def model_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """One nested record of model quality for the rule-based prior on the
+    test side of the stratified split, also written as one JSON document."""
+    scored = T.stratified_split(prior_and_label(spark, base)).persist()
+    result = quality_report(scored, scored.where(F.col("split") == "test"))
     write_table(result.coalesce(1), run_dir(spark, "model_report"), fmt="json")
     scored.unpersist()
-    ran.unpersist()
+    return result
+
+
+def calibrated_report(model: T.CalibratedIntent, rows: DataFrame) -> DataFrame:
+    """The quality record of a calibrated intent model on the rows it was fitted
+    on (``features``, ``label``, ``fold``), each scored by parts of the model that
+    never saw it, so that all of them are test rows. It also has the lowest and
+    highest probability and the mean importance of each feature."""
+    held_out = model.predict_held_out(rows, "score").select("score", "label", F.lit("test").alias("split")).persist()
+    parts = [dict(T.feature_importance(t)) for t in model.trees]
+    importances = F.array(*[F.struct(F.lit(name).alias("feature"), F.lit(round(sum(p[name] for p in parts) / len(parts), 4)).alias("importance"))
+                            for name in parts[0]])
+    bounds = held_out.agg(F.min("score").alias("lowest"), F.max("score").alias("highest"))
+    result = quality_report(held_out, held_out).crossJoin(bounds).withColumn("importances", importances)
+    result = rows.sparkSession.createDataFrame(result.collect(), result.schema)
+    held_out.unpersist()
     return result
 
 
@@ -264,7 +288,7 @@ def capacity_adjustment_job(spark: SparkSession, base: str) -> DataFrame:
     feats = ledger.monthly_features_job(spark, base).join(
         people.select("customer_id", F.col("actually_took_loan").alias("label")), "customer_id")
     scored, model = T.capacity_adjustment(feats)
-    model.write().overwrite().save(_model_dir(spark, base, "capacity_adjustment"))
+    model.write().overwrite().save(model_dir(spark, base, "capacity_adjustment"))
     return scored
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leadspark.operators import evaluation as E
 from leadspark.operators import training as T
+from leadspark.plans import models
 
 QUICK = T.BoostingParams(rounds=8, depth=3, learning_rate=0.3)
 
@@ -71,3 +72,50 @@ def test_score_leads_accepts_a_model(spark):
     assert scored.count() == 10
     assert set(df.columns) <= set(scored.columns) and "features" not in scored.columns
     assert scored.where((F.col("intent_score") <= 0) | (F.col("intent_score") > 100)).count() == 0
+
+
+def test_equal_rows_are_fitted_once_with_their_weight(spark):
+    rows = _rows(spark, 60)
+    again = rows.unionByName(rows.where("customer_id < 'CUST000000010'")).withColumn("w", F.lit(2.0))
+    found = T.weighted_rows(again, "w")
+    assert found.count() == rows.select("features", "label").distinct().count()
+    assert found.agg(F.sum("_rows")).first()[0] == 140 and T.weighted_rows(again).agg(F.sum("_rows")).first()[0] == 70
+
+
+def test_held_out_probabilities_come_from_trees_that_never_saw_the_row(spark):
+    # Labels are pure chance here: a model scores well only on rows that it has seen.
+    rnd = random.Random(4)
+    rows = T.assign_folds(spark.createDataFrame([(f"C{i:05d}", [float(rnd.randrange(30)) for _ in range(5)], int(rnd.random() < 0.5)) for i in range(600)],
+                                                "customer_id string, features array<double>, label int")).persist()
+    model = T.train_calibrated_intent(rows, T.BoostingParams(rounds=15, depth=6, learning_rate=0.5))
+    seen = E.roc_auc(T.predict_proba(model.trees[0], rows.where("fold != 0")), "probability", "label").first().auc
+    report = models.calibrated_report(model, rows).first()
+    assert seen > 0.8 and abs(report.auc - 0.5) < 0.12
+    assert (report.train_size, report.test_size) == (0, 600) and sum(map(sum, report.confusion)) == 600
+    assert 0 <= report.lowest <= report.highest <= 1 and abs(sum(i.importance for i in report.importances) - 1) < 0.001
+
+
+def test_models_follow_a_replaced_snapshot(spark, tmp_path, monkeypatch):
+    from helpers import prospects_df
+    monkeypatch.setattr(T, "CALIBRATED_INTENT", QUICK)
+    monkeypatch.setattr(T, "LIVE_INTENT", QUICK)
+    found = []
+    for column in ("loan_page_visits", "loan_calculator_usage"):
+        rows = [{column: i % 9, "actually_took_loan": int(i % 9 > 4)} for i in range(90)]
+        prospects_df(spark, rows).coalesce(1).write.mode("overwrite").parquet(f"{tmp_path}/prospects.parquet")
+        top = models.feature_importance_job(spark, str(tmp_path)).where("rank = 1").first()
+        assert (top.feature, top.importance) == (column, 1.0)
+        found.append({r.customer_id: round(r.probability, 3) for r in models.predict_intent_job(spark, str(tmp_path)).collect()})
+    assert len(found[1]) == 90 and len(set(found[1].values())) > 1
+
+
+def test_report_and_capacity_of_hand_worked_rows(spark):
+    rows = [(0.9, 1, "test"), (0.8, 0, "test"), (0.7, 1, "test"), (0.2, 0, "test"), (0.1, 1, "train"), (0.1, 0, "train")]
+    scored = spark.createDataFrame(rows, "score double, label int, split string")
+    r = models.quality_report(scored, scored.where("split = 'test'")).first()
+    assert (r.train_size, r.test_size, r.base_rate, r.auc, r.average_precision) == (2, 4, 0.5, 0.75, 0.8333)
+    assert (r.confusion, r.accuracy, r.precision, r.recall, r.f1) == ([[1, 1], [0, 2]], 0.75, 0.6667, 1.0, 0.8)
+    people = [(f"c{i}", int(i >= 20), 0.9 - i / 50, 1000 * i, 50_000, 0.5) for i in range(40)]
+    features = spark.createDataFrame(people, "customer_id string, label int, foir double, disposable_income long, estimated_monthly_income long, income_regularity_score double")
+    adjustment = {r.customer_id: r.adjustment for r in T.capacity_adjustment(features)[0].collect()}
+    assert adjustment["c0"] < 40 < 60 < adjustment["c39"] and abs(adjustment["c19"] + adjustment["c20"] - 100) < 1
