@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
@@ -34,11 +34,15 @@ BROADCAST_HOSTS = 200_000
 MAIN_SHARE = 0.6
 #: The share of a template's text from which on its elements for the main text are believed.
 BELIEVED_SHARE = 0.2
+#: Characters of a place from which on elements further inside add nothing to it.
+LONGEST_PLACE = 2000
 #: Pages of a template that repeat a fixed text at least; more than half of all must.
 FIXED_PAGES = 3
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-                    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
+#: Quotation marks hold a value together only right after an equals sign. What is
+#: never closed ends with the page, so that a page is read once.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe)(?=[\s/>])[^>]*+(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+                    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>=]++|=(?:\s*+(?:\"[^\"]*+\"|'[^']*+'))?+)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)|([^<]++|<)", re.S | re.I)
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = frozenset("""address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form
@@ -55,6 +59,10 @@ _BESIDE_TAGS = frozenset("nav footer aside form button select head dialog menu s
 _BESIDE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies dialog disqus footer menu modal nav navbar navigation newsletter notice popup promo promoted related
     search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Those that also name what a text is about: they tell only beside words for parts of a page.
+_TOPIC_WORDS = frozenset("comment comments notice related search share sharing social sponsor".split())
+_PART_WORDS = frozenset("""area articles bar block bottom box btn button buttons card container content form icon icons inner item items
+    left link links list panel post posts right section site thread title top wrap wrapper""".split())
 _NAME_PART = re.compile(r"[a-z]+")
 #: Names that tell how a page is laid out, such as has-sidebar.
 _LAYOUT = frozenset("has have hide is layout no page show single with without".split())
@@ -79,7 +87,10 @@ def _label(name: str, attributes: str) -> tuple[str, int, bool]:
         beside = MARKED if name == "form" else SIDE
     elif name not in ("html", "body"):
         for whole, words in zip(names, parts):
-            if not _BESIDE_WORDS.isdisjoint(words) and words[0] not in _LAYOUT or _LIST.fullmatch(whole):
+            telling = _BESIDE_WORDS.intersection(words)
+            if telling <= _TOPIC_WORDS and not (_BESIDE_WORDS | _PART_WORDS).issuperset(words):
+                telling = ()
+            if telling and words[0] not in _LAYOUT or _LIST.fullmatch(whole):
                 beside = max(beside, SIDE if _LIST.fullmatch(whole) else MARKED)
     return ".".join([name, *(w for x in parts for w in x)]), beside, main
 
@@ -88,7 +99,12 @@ def texts(page: str) -> Iterator[tuple[str, int, bool, str]]:
     """Place, how far beside the text, whether in an element for the main text,
     and text, for each text of a page. A block's end is an empty text."""
     stack = [("", "", TEXT, False)]  # tag, place, beside, main
-    body = 0
+    open_, body, form_end = Counter(), 0, -1
+
+    def end(depth: int) -> None:
+        open_.subtract(x[0] for x in stack[depth:])
+        del stack[depth:]
+
     for match in _TOKEN.finditer(page):
         _, closing, name, attributes, text = match.groups()
         _, place, beside, main = stack[-1]
@@ -104,21 +120,21 @@ def texts(page: str) -> Iterator[tuple[str, int, bool, str]]:
             elif name in ("td", "th"):
                 yield place, beside, main, " "
             if closing:
-                for depth in range(len(stack) - 1, 0, -1):
+                for depth in range(len(stack) - 1, 0, -1) if open_[name] else ():
                     if stack[depth][0] == name:
-                        del stack[depth:]
+                        end(depth)
                         break
             elif name not in _VOID and not (name == "svg" and attributes.endswith("/")):
-                if name in _BLOCKS:  # ends a drawing that was never closed
+                if name in _BLOCKS and open_["svg"]:  # ends a drawing that was never closed
                     for depth in range(len(stack) - 1, 0, -1):
                         if stack[depth][0] == "svg":
-                            del stack[depth:]
+                            end(depth)
                         elif stack[depth][0] in _DRAWING_ENDS:
                             break
                 ends = _ENDS.get(name, ())
-                for depth in range(len(stack) - 1, 0, -1):
+                for depth in range(len(stack) - 1, 0, -1) if any(open_[x] for x in ends) else ():
                     if stack[depth][0] in ends:
-                        del stack[depth:]
+                        end(depth)
                     elif stack[depth][0] in _HOLDERS:
                         break
                 label, own_beside, own_main = _label(name, attributes)
@@ -126,8 +142,10 @@ def texts(page: str) -> Iterator[tuple[str, int, bool, str]]:
                 if name == "body":
                     body = match.end()
                 elif name == "form":  # one around most of the page is no form to fill in
-                    end = _FORM_END.search(page, match.end())
-                    if 2 * ((end.start() if end else len(page)) - match.end()) > len(page) - body:
+                    if form_end < match.end():
+                        found = _FORM_END.search(page, match.end())
+                        form_end = found.start() if found else len(page)
+                    if 2 * (form_end - match.end()) > len(page) - body:
                         own_beside = TEXT
                 if own_main:
                     beside = beside if beside >= SIDE else TEXT
@@ -135,7 +153,8 @@ def texts(page: str) -> Iterator[tuple[str, int, bool, str]]:
                     beside = INNER_SIDE
                 else:
                     beside = max(beside, own_beside, MARKED if name == "header" and not main else TEXT)
-                stack.append((name, f"{place}/{label}", beside, main or own_main))
+                stack.append((name, f"{place}/{label}" if len(place) < LONGEST_PLACE else place, beside, main or own_main))
+                open_[name] += 1
 
 
 def _has_main(found: list[tuple[str, int, bool, str]]) -> bool:

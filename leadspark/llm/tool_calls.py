@@ -113,12 +113,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
                 else:
                     try:
                         arguments = json.loads(arguments or "")
-                        canonical_json(arguments)
-                    except ValueError:
-                        error = "arguments: not JSON"
-                    else:
+                        canonical_json([[[arguments]]])  # deeper than it will stand in the message
                         schema = schemas.get(row["name"])
                         error = "unknown tool" if schema is None else schema_error(arguments, schema)
+                    except (ValueError, RecursionError):  # the latter for some hundred levels of brackets
+                        error = "arguments: not JSON"
                 error = error or ("circular" if row["depth"] is None else None if row["answered"] else "no result")
                 message = {"id": row["call_id"], "name": row["name"], "arguments": arguments, "result": row["content"]}
                 rows.append((row["conv_id"], row["call_id"], row["position"], error or "ok",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 import pytest
 
@@ -34,6 +35,18 @@ def test_marks_around_an_article_do_not_hide_it(page):
     assert main_text(page.format("<h1>Title</h1><p>The whole story.</p>")) == "Title\nThe whole story."
 
 
+@pytest.mark.parametrize("name", ["market-share", "search-results", "related-work", "x data-x=it's"])
+def test_names_of_topics_and_odd_attributes_hide_no_text(name):
+    assert main_text(f"<article><p>one</p><p class={name}>two</p><div class='share-buttons'>like</div><p>three</p></article>") == "one\ntwo\nthree"
+
+
+@pytest.mark.parametrize("piece", ["<p ", "<form>", "<div>", "</b><i>", "<!", "<script ", "<a x='", "<svg><p>", "<td><b>"])
+def test_a_megabyte_of_broken_tags_is_read_in_a_moment(piece):
+    start = time.process_time()
+    assert main_text("<article><p>text</p></article>" + piece * ((1 << 20) // len(piece))).startswith("text")
+    assert time.process_time() - start < 20
+
+
 def test_wrapper_finds_text_without_article(spark):
     library_on_workers(spark)
     page = '<body><div class="box"><p>Hi</p></div><div class="story"><p>{0} first long line</p><p>{0} second long line</p></div></body>'
@@ -63,12 +76,13 @@ def test_tool_calls_are_ordered_checked_and_linked(spark):
     schemas = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}}}
     calls = [("c", "3", 1, "add", '{"a": 1.0}', "2"), ("c", "2", 2, "add", '{"a": "x"}', "1"), ("c", "1", 3, "add", '{"b":2, "a":1}', None),
              ("c", "1", 3, "add", '{"b":2, "a":1}', None), ("c", "8", 4, "add", "{", "9"), ("c", "9", 5, "add", '{"a": 1}', "8"),
-             ("d", "1", 1, "sub", "{}", "7"), (None, "1", 1, "add", "{}", None)]
+             ("d", "1", 1, "sub", "{}", "7"), ("e", "1", 1, "add", "[" * 100_000, None), ("e", "2", 2, "add", '{"a":' * 400 + "1" + "}" * 400, None), (None, "1", 1, "add", "{}", None)]
     results = [("c", "1", "ü"), ("c", "3", "r"), ("d", "5", None)]
     found = link_tool_calls(spark.createDataFrame(calls, "conv_id string, call_id string, turn long, name string, arguments string, after string"),
                             spark.createDataFrame(results, "conv_id string, call_id string, content string"), schemas).collect()
     status = {(r.conv_id, r.place, r.call_id): r.status for r in found}
     assert status == {("c", 1, "1"): "ok", ("c", 2, "2"): "arguments.a: wrong type", ("c", 3, "3"): "ok", ("c", 4, "8"): "arguments: not JSON",
-                      ("c", 5, "9"): "circular", ("d", 1, "1"): "unknown tool", ("d", 2, "5"): "no call"}
+                      ("c", 5, "9"): "circular", ("d", 1, "1"): "unknown tool", ("d", 2, "5"): "no call",
+                      ("e", 1, "1"): "arguments: not JSON", ("e", 2, "2"): "arguments.a: wrong type"}
     first = next(r.message for r in found if (r.conv_id, r.call_id) == ("c", "1"))
     assert first == '{"arguments":{"a":1,"b":2},"id":"1","name":"add","result":"ü"}' and json.loads(first)
