@@ -23,12 +23,11 @@ from leadspark.session import output_dir
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs``, which must be read from files, and ``row_key``: a number for each
-    row that is the same in every job, from its file and its place in it."""
-    files = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
-    numbers = F.broadcast(docs.sparkSession.createDataFrame(list(enumerate(files)), "file_number long, file_path string"))
-    return (docs.select("*", "_metadata.file_path", "_metadata.row_index").join(numbers, "file_path")
-            .select(*docs.columns, (F.shiftleft("file_number", 40) + F.col("row_index")).alias("row_key")))
+    """``docs``, which must be read from files, as one column ``doc``, and ``row_key``:
+    a 64-bit name for each row that is the same in every job, from its file and
+    its place in it. Whatever columns ``docs`` has, none meets those of a stage."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                       F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,12 +49,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     copies if they have the same id."""
     library_on_workers(spark)
     rows = with_row_keys(docs)
-    groups = near_duplicates.near_duplicates(rows, id_column="row_key").toDF("row_key", "n_shingles", "component")
-    first = (groups.join(rows.select("row_key", "doc_id"), "row_key")
+    groups = near_duplicates.near_duplicates(rows.select("row_key", "doc.text"), id_column="row_key").toDF("row_key", "n_shingles", "component")
+    first = (groups.join(rows.select("row_key", "doc.doc_id"), "row_key")
              .withColumn("by_id", F.expr("n_shingles = 0 and doc_id is not null"))
              .groupBy("by_id", F.expr("if(by_id, doc_id, component)").alias("copies"))
              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")))
-    return rows.join(first.select("first.row_key"), "row_key").select(*docs.columns)
+    return rows.join(first.select("first.row_key"), "row_key").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -63,10 +62,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     twice. The nearest whole number stands for parts of a document."""
     library_on_workers(spark)
     rows = with_row_keys(docs)
-    taken = (mixing.mix(rows, keep=["row_key"]).where("taken > 0")
+    taken = (mixing.mix(rows.select("row_key", "doc.doc_id", "doc.text", "doc.source"), keep=["row_key"]).where("taken > 0")
              .select("row_key", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")))
     return (rows.join(taken, "row_key").where("times > 0")
-            .withColumn("again", F.explode(F.expr("sequence(1, times)"))).select(*docs.columns))
+            .select("doc", F.explode(F.expr("sequence(1, times)"))).select("doc.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
