@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -14,7 +16,10 @@ def test_rows_without_or_with_repeated_ids_pass_all_stages(spark, tmp_path):
     rows = [(None, text("a"), "s"), (None, text("b"), "s"), (None, text("c"), "s"), (3, text("c"), "s"), (1, text("d"), "s"),
             *[(5, text("e"), "s")] * 3, (7, text("f"), "s"), (7, text("g"), "s"), *[(8, "", "s")] * 2]
     folder = str(tmp_path)
-    spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3).write.parquet(f"{folder}/documents.parquet")
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for name in ("file_path", "row_key", "times", "again", "component"):
+        table = table.withColumn(name, F.lit("clash"))
+    table.repartition(3).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, 0), (3, 0)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     docs, found = spark.read.parquet(f"{folder}/documents.parquet"), {}
     mixed = Counter(r.text[:1] for r in corpus_pipeline.mix_sources(spark, docs, folder).collect())
