@@ -52,9 +52,9 @@ PERCENT = 75
 SMALL = 8
 #: A large region gets a further pivot for so many documents, up to a number.
 CELL, PIVOTS = 2048, 32
-#: Pairs of documents that are tried first for any two groups in a cell; each
-#: further round tries so many times more.
-CLOSEST = 64
+#: Pairs of documents that are tried first for any two groups in a cell, and how
+#: many times more each further round tries: most groups are one after the first.
+CLOSEST, MORE = 2, 32
 #: Counters for the order of shingles, and how many stand in one row.
 COUNTERS, COUNTERS_IN_ROW = 1 << 22, 1 << 16
 #: Region entries that one task sorts.
@@ -374,7 +374,7 @@ def _join_again(pairs: DataFrame, measured: DataFrame, nodes: DataFrame, texts:
         links = _measured(likely, nodes, texts).where(_is_link()).select("a", "b")
         if not links.isEmpty():
             groups = components(groups.select("node", "component").union(links))
-        most *= max(2, CLOSEST)
+        most *= MORE
     return groups
 
 

@@ -58,7 +58,7 @@ def shingle_set(text):
 
 @pytest.mark.parametrize("small,cell,closest", [(8, 2048, 64), (2, 3, 1)])
 def test_near_duplicates_equal_all_pairs(docs, rows, monkeypatch, small, cell, closest):
-    for name, value in (("SMALL", small), ("CELL", cell), ("CLOSEST", closest)):
+    for name, value in (("SMALL", small), ("CELL", cell), ("CLOSEST", closest), ("MORE", 2)):
         monkeypatch.setattr(near_duplicates, name, value)
     sets = {i: shingle_set(t) for i, t, *_ in rows if i is not None}
     group = {i: i for i in sets}
