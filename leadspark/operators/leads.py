@@ -8,6 +8,8 @@ run on every row; compose with :func:`lookup_leads` for a few customers.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ SCORE_COLUMNS = [
 
 
 def score_leads(df: DataFrame, intent, policy: ScoringPolicy = DEFAULT_POLICY,
-                keep: list[str] | None = None) -> DataFrame:
+                keep: list[str] | None = None, among: DataFrame | None = None) -> DataFrame:
     """Score every customer of ``df`` (one row per customer).
 
     ``intent`` is any orderable Column (a model probability or a signal), or
@@ -36,7 +38,8 @@ def score_leads(df: DataFrame, intent, policy: ScoringPolicy = DEFAULT_POLICY,
     The tier is decided on the unrounded composite, then the scores are
     rounded to one decimal. Returns the columns in ``keep`` (default: all
     input columns), the twelve score columns, ``intent_value`` and the
-    unrounded ``composite_raw``.
+    unrounded ``composite_raw``. ``among`` may hold the ``intent_value`` of
+    every customer, so that ranks are counted without reading ``df``.
     """
     keep = list(df.columns) if keep is None else keep
     if not isinstance(intent, Column):
@@ -52,7 +55,7 @@ def score_leads(df: DataFrame, intent, policy: ScoringPolicy = DEFAULT_POLICY,
     # later filter on the tier is then pushed down as a small expression
     # over the joined columns instead of the whole scoring arithmetic.
     base = df.withColumn("intent_value", intent).transform(scoring.row_scores, policy)
-    ranked = ranking.with_average_rank(base, "intent_value")
+    ranked = ranking.with_average_rank(base, "intent_value", among)
     scored = (ranked.withColumn("intent_raw", ranking.percentile_col())
               .transform(scoring.composite_score, "intent_raw", "capacity_raw",
                          "propensity_score", policy)
@@ -112,6 +115,25 @@ def lookup_leads(df: DataFrame, requested: DataFrame, key: str = "customer_id")
     return out.withColumn("found", F.coalesce(F.col("found"), F.lit(False)))
 
 
+def id_part(customer_id: str | Column, parts: int) -> Column:
+    """Which of ``parts`` parts of a table stored by id holds a customer."""
+    return F.pmod(F.xxhash64(customer_id), F.lit(parts)).cast("int")
+
+
+def stored_by_id(df: DataFrame, parts: int) -> DataFrame:
+    """``df`` laid out for lookups, to be written partitioned by ``id_part``:
+    a file for each part, sorted by id."""
+    return (df.withColumn("id_part", id_part("customer_id", parts))
+            .repartition(parts, "id_part").sortWithinPartitions("id_part", "customer_id"))
+
+
+def with_ids(df: DataFrame, ids: Iterable[str], parts: int) -> DataFrame:
+    """The rows of a table stored by id that have one of ``ids``. Only the
+    parts that can hold them are read, and there only matching row groups."""
+    ids = sorted(set(ids))
+    return df.where(F.col("id_part").isin([id_part(F.lit(i), parts) for i in ids]) & F.col("customer_id").isin(ids))
+
+
 def default_offer(df: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY,
                   amount_col: str = "loan_amount_taken") -> DataFrame:
     """Default product, amount and confidence text of each lead."""

@@ -105,15 +105,17 @@ def average_ranks(df: DataFrame, value: str) -> tuple[DataFrame, int]:
     return ranks, n_values
 
 
-def with_average_rank(df: DataFrame, value: str) -> DataFrame:
-    """Add ``avg_rank`` and the population size ``n`` to every row.
+def with_average_rank(df: DataFrame, value: str, among: DataFrame | None = None) -> DataFrame:
+    """Add ``avg_rank`` and the population size ``n`` to every row. ``among``
+    holds the values to rank among, if the rows of ``df`` are costly to read
+    twice; every value of ``df`` must be there.
 
     The per-value table is broadcast when its row count (known from the
     counting job) is at most ``BROADCAST_MAX_VALUES``; otherwise it is a
     shuffle join, which adaptive execution splits when one value is hot.
     Rows with a null value get null rank.
     """
-    ranks, n_values = average_ranks(df, value)
+    ranks, n_values = average_ranks(df if among is None else among, value)
     side = F.broadcast(ranks) if n_values <= BROADCAST_MAX_VALUES else ranks
     joined = df.join(side, df[value] == side["_value"], "left").drop("_value")
     unranked = F.col(value).isNotNull() & F.col("avg_rank").isNull()

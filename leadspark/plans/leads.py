@@ -45,8 +45,10 @@ def prospect_rows(spark: SparkSession, base: str) -> DataFrame:
 def compute_scored_leads(spark: SparkSession, base: str,
                          policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """Every customer scored, with the behavioural signal standing in for a
-    model probability."""
-    return L.score_leads(customers(spark, base), intent_signal(), policy)
+    model probability. Ranks are counted from the signal alone, so that whole
+    rows are shuffled once, to remove copies."""
+    signals = customers(spark, base, intent_signal().alias("intent_value"))
+    return L.score_leads(customers(spark, base), intent_signal(), policy, among=signals)
 
 
 def scored_leads(spark: SparkSession, base: str) -> DataFrame:
@@ -56,7 +58,25 @@ def scored_leads(spark: SparkSession, base: str) -> DataFrame:
                             lambda: compute_scored_leads(spark, base), ["rag_status"])
 
 
-def later_customers(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+#: Size of the snapshot for each part of the table that lookups read.
+LOOKUP_PART_BYTES = 1 << 30
+LOOKUP_MAX_PARTS = 4096
+#: Requested ids up to which they are looked up as a filter, not by a join.
+LOOKUP_FILTER_MAX = 1000
+
+
+def leads_by_id(spark: SparkSession, base: str, part_bytes: int = LOOKUP_PART_BYTES) -> tuple[DataFrame, int]:
+    """Name, tier and score of every customer in a table stored by id, with
+    Bloom filters on the id, and the number of its parts."""
+    parts = min(LOOKUP_MAX_PARTS, 1 + M.input_bytes(spark, base, "prospects") // part_bytes)
+    table = M.reuse_or_build(
+        spark, base, f"leads_by_id_{parts}", ["prospects"],
+        lambda: L.stored_by_id(scored_leads(spark, base).select("customer_id", "name", "rag_status", "composite_score"), parts),
+        ["id_part"], {"parquet.bloom.filter.enabled#customer_id": "true"})
+    return table, parts
+
+
+def later_customers(spark: SparkSession, base: str, *columns: str | Column) -> DataFrame:
     """The later extract of the snapshot, like :func:`customers`."""
     rows = tables.read_prospects(spark, tables.table_path(base, "prospects_later"))
     return distinct_customers(rows.select("customer_id", *columns) if columns else rows)
@@ -66,7 +86,8 @@ def tier_migration_job(spark: SparkSession, base: str) -> DataFrame:
     """Leads whose tier differs between the two extracts, each scored among its
     own customers, so that movers can be called first."""
     later = M.reuse_or_build(spark, base, "scored_leads_later", ["prospects_later"],
-                             lambda: L.score_leads(later_customers(spark, base), intent_signal()), ["rag_status"])
+                             lambda: L.score_leads(later_customers(spark, base), intent_signal(), among=later_customers(
+                                 spark, base, intent_signal().alias("intent_value"))), ["rag_status"])
     return P.tier_migration(scored_leads(spark, base), later)
 
 
@@ -197,7 +218,10 @@ def lookup_lead_job(spark: SparkSession, base: str,
                                             "cust000000005", "CUST999999999")) -> DataFrame:
     """Scored leads for a batch of requested ids, with the ids that are not found."""
     requested = spark.createDataFrame([(i,) for i in ids], "requested_id string")
-    found = L.lookup_leads(scored_leads(spark, base), requested)
+    leads, parts = leads_by_id(spark, base)
+    if len(ids) <= LOOKUP_FILTER_MAX:
+        leads = L.with_ids(leads, ids, parts)
+    found = L.lookup_leads(leads, requested)
     return found.select("requested_id", "found", "name", "rag_status", "composite_score")
 
 

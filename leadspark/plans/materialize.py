@@ -45,6 +45,12 @@ def input_version(spark: SparkSession, base: str, tables: list[str]) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
+def input_bytes(spark: SparkSession, base: str, name: str) -> int:
+    """Size of a named input table's files."""
+    fs, p = _fs_status(spark, table_path(base, name))
+    return fs.getContentSummary(p).getLength()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a written table is complete (has its success marker)."""
     fs, p = _fs_status(spark, path.rstrip("/") + "/_SUCCESS")
@@ -58,10 +64,11 @@ def table_location(spark: SparkSession, base: str, name: str, inputs: list[str])
 
 def reuse_or_build(spark: SparkSession, base: str, name: str, inputs: list[str],
                    build: Callable[[], DataFrame],
-                   partition_by: list[str] | None = None) -> DataFrame:
+                   partition_by: list[str] | None = None,
+                   options: dict[str, str] | None = None) -> DataFrame:
     """The written table for the current input version, writing it first
     when it does not exist yet."""
     path = table_location(spark, base, name, inputs)
     if not exists(spark, path):
-        write_table(build(), path, partition_by=partition_by)
+        write_table(build(), path, partition_by=partition_by, options=options)
     return spark.read.parquet(path)

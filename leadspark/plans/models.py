@@ -13,10 +13,12 @@ from ..operators import evaluation as E
 from ..operators import leads as L
 from ..operators import scoring as S
 from ..operators import training as T
+from ..operators.prospects import intent_signal
 from ..session import output_dir, run_dir, written
 from ..sources.tables import write_table
+from . import materialize as M
+from .leads import ROW_SCORES_CTE, customer_ids, customers, later_customers, prospect_rows
 from .materialize import input_version
-from .leads import ROW_SCORES_CTE, customer_ids, customers, prospect_rows
 
 
 def model_dir(spark: SparkSession, base: str, name: str) -> str:
@@ -217,11 +219,33 @@ def approx_roc_auc_job(spark: SparkSession, base: str) -> DataFrame:
     return E.approx_roc_auc(prior_and_label(spark, base), "score", "label")
 
 
+def intent_sketch(spark: SparkSession, base: str, extract: str = "prospects") -> DataFrame:
+    """The stored sketch of an extract's intent signals, made when the extract
+    is first asked for."""
+    return M.reuse_or_build(spark, base, f"intent_sketch_{extract}", [extract],
+                            lambda: E.rank_sketch(extract_signals(spark, base, extract), "signal"))
+
+
+def extract_signals(spark: SparkSession, base: str, extract: str = "prospects") -> DataFrame:
+    """The intent signal of each customer of an extract."""
+    rows = customers if extract == "prospects" else later_customers
+    return rows(spark, base, intent_signal().alias("signal"))
+
+
 def approx_intent_percentile_job(spark: SparkSession, base: str) -> DataFrame:
-    """Intent percentile within half a point, from quantile buckets."""
-    from ..operators.prospects import intent_signal
-    df = written(customers(spark, base, intent_signal().alias("signal")))
-    return E.approx_percentile(df, "signal").select("customer_id", "signal", "percentile")
+    """Intent percentile within half a point, from the extract's stored sketch."""
+    return E.approx_percentile(extract_signals(spark, base), "signal", sketches=intent_sketch(spark, base)).select(
+        "customer_id", "signal", "percentile")
+
+
+def intent_percentile_over_extracts_job(spark: SparkSession, base: str) -> DataFrame:
+    """Percentile of each customer of the later extract among the signals of
+    both extracts, within half a point, so that a customer's standing does not
+    jump with the make-up of one extract. Only the later extract is read once
+    the earlier one has its sketch."""
+    sketches = intent_sketch(spark, base).union(intent_sketch(spark, base, "prospects_later"))
+    return E.approx_percentile(extract_signals(spark, base, "prospects_later"), "signal", sketches=sketches).select(
+        "customer_id", "signal", "percentile")
 
 
 def quality_report(scored: DataFrame, test: DataFrame) -> DataFrame:

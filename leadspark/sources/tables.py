@@ -103,13 +103,15 @@ def loan_products(spark: SparkSession, base: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None,
-                dynamic_partitions: bool = False) -> None:
-    """Write ``df`` to ``path``, replacing what was there.
+                dynamic_partitions: bool = False,
+                options: dict[str, str] | None = None) -> None:
+    """Write ``df`` to ``path``, replacing what was there. ``options`` go to
+    the format's writer.
 
     With ``dynamic_partitions`` only the partitions present in ``df`` are
     replaced, so a rerun for one month leaves other months in place.
     """
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
     if fmt == "csv":
         writer = writer.option("header", True)
     if partition_by:

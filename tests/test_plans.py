@@ -57,3 +57,25 @@ def test_rank_window_is_partitioned_by_bucket(spark, monkeypatch):
     assert value_windows
     assert all(re.search(r"\], \[[^\[\]]*_bucket#\d+[^\[\]]*\], \[_value", ln)
                for ln in value_windows)
+
+
+def test_lookup_reads_only_the_parts_of_its_ids(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    table, parts = leads.leads_by_id(spark, base, part_bytes=2_000)
+    assert parts > 10
+    ids = ["CUST000000001", "CUST000000005", "cust000000005"]
+    found = L.with_ids(table, ids, parts)
+    assert sorted(r.customer_id for r in found.collect()) == ids[:2]
+    plan = _plan(found)
+    assert "PartitionFilters: [id_part" in plan and "PushedFilters: [In(customer_id" in plan
+    assert found.select(F.input_file_name()).distinct().count() <= 2
+    assert table.count() == leads.scored_leads(spark, base).count()
+
+
+def test_ranks_are_counted_without_whole_rows(spark, monkeypatch):
+    from leadspark.operators import ranking
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    read, count = [], ranking.average_ranks
+    monkeypatch.setattr(ranking, "average_ranks", lambda df, value: read.append(df.columns) or count(df, value))
+    leads.compute_scored_leads(spark, base)
+    assert read == [["customer_id", "intent_value"]]

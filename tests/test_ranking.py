@@ -69,6 +69,20 @@ def test_approx_percentile_error_bound(spark, skewed):
     assert m["percentile"].is_monotonic_increasing
 
 
+def test_sketches_of_two_tables_rank_among_both(spark):
+    first = spark.range(0, 3000).select((F.col("id") % 500).alias("v"))
+    second = spark.range(0, 1000).select((F.col("id") + 250).alias("v"))
+    sketches = E.rank_sketch(first, "v").union(E.rank_sketch(second, "v")).union(E.rank_sketch(first.limit(0), "v"))
+    values = sorted([i % 500 for i in range(3000)] + [i + 250 for i in range(1000)])
+    asked = spark.createDataFrame([(-5,), (0,), (260,), (499,), (1249,), (9999,), (None,)], "v long")
+    for r in E.approx_percentile(asked, "v", sketches=sketches).collect():
+        if r.v is None:
+            assert r.percentile is None
+        else:
+            below, ties = sum(x < r.v for x in values), values.count(r.v)
+            assert abs(r.percentile - 100 * (below + (ties + 1) / 2) / len(values)) <= 0.3
+
+
 def test_approx_auc_error_bound(spark):
     rnd = random.Random(11)
     rows = [(float(round(rnd.gauss(0, 1) + 0.8 * lab, 2)), lab)
