@@ -146,6 +146,33 @@ def monthly_features(customers: DataFrame, series: DataFrame,
         (F.col("_mean") - F.col("_needs") - F.col("_emis")).alias("disposable_income"))
 
 
+INSTALMENT_CATEGORIES = ("emi_payments", "loan_repayments")
+
+
+def debt_exposure(customers: DataFrame, series: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
+    """Monthly instalments that each customer pays from the account against
+    those that the credit bureau reports.
+
+    ``elsewhere`` is what must be paid from other accounts, ``unreported`` what
+    the bureau does not know of; both are null where it reports nothing. The
+    larger of the two sides is the exposure, also as a percentage of income.
+    """
+    paid = (series.where(F.col("category").isin(*INSTALMENT_CATEGORIES))
+            .groupBy("customer_id").agg((F.sum("amount") / F.lit(float(months))).alias("_paid")))
+    income = monthly_features(customers, series, months).select("customer_id", "estimated_monthly_income")
+    known = F.coalesce(F.col("credit_bureau_available"), F.lit(1)) != 0
+    rows = (customers.select("customer_id", F.when(known, F.col("total_emi_burden")).alias("reported"))
+            .join(paid, "customer_id", "left").join(income, "customer_id")
+            .withColumn("paid", F.coalesce("_paid", F.lit(0.0))))
+    gap = F.col("reported") - F.col("paid")
+    rows = rows.withColumns({
+        "elsewhere": F.when(gap.isNotNull(), F.greatest(gap, F.lit(0.0))),
+        "unreported": F.when(gap.isNotNull(), F.greatest(-gap, F.lit(0.0))),
+        "exposure": F.greatest(F.col("paid"), F.col("reported").cast("double"))})
+    share = F.try_divide(F.lit(100.0) * F.col("exposure"), F.col("estimated_monthly_income"))
+    return rows.select("customer_id", "paid", "reported", "elsewhere", "unreported", "exposure", share.alias("exposure_pct"))
+
+
 def sum_of(cols) -> Column:
     total = None
     for c in cols:

@@ -79,6 +79,29 @@ def running_totals(stats: DataFrame, value: str, sums: list[str],
     return out, n_values
 
 
+def grouped_running_totals(stats: DataFrame, group: list[str], value: str, sums: list[str]) -> DataFrame:
+    """Exact inclusive running sums within each group, in ascending order of
+    ``value`` with null first: ``cum_<c>`` and ``total_<c>`` for every column
+    ``c`` in ``sums``. Group columns must not be null.
+
+    ``stats`` must hold one row per group and distinct value. They are sorted
+    across tasks, so a group with very many values is spread over many tasks,
+    and a window reads what one of them holds. Each task's starting point
+    comes from the totals per group and task.
+    """
+    pieces = written(stats.orderBy(*group, value).withColumn("_task", F.spark_partition_id()))
+    per_task = pieces.groupBy(*group, "_task").agg(*[F.sum(c).alias(f"_sum_{c}") for c in sums])
+    earlier = Window.partitionBy(*group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_task.select(*group, "_task",
+                             *[F.coalesce(F.sum(f"_sum_{c}").over(earlier), F.lit(0)).alias(f"_start_{c}") for c in sums],
+                             *[F.sum(f"_sum_{c}").over(Window.partitionBy(*group)).alias(f"total_{c}") for c in sums])
+    within = Window.partitionBy(*group, "_task").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ran = pieces.select("*", *[F.sum(c).over(within).alias(f"_run_{c}") for c in sums])
+    return ran.join(starts, [*group, "_task"]).select(
+        *stats.columns, *[(F.col(f"_start_{c}") + F.col(f"_run_{c}")).alias(f"cum_{c}") for c in sums],
+        *[f"total_{c}" for c in sums])
+
+
 def value_counts(df: DataFrame, value: str | Column, label: str | None = None) -> DataFrame:
     """One row per distinct non-null value: ``cnt`` rows and, with ``label``,
     ``pos`` rows whose label is 1. Partial aggregation runs map-side."""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import clickstream as C
 from ..operators import feeds as E
+from ..operators import history as H
+from ..operators import journeys as J
 from ..operators import leads as L
 from ..operators import ledger as G
 from ..operators.prospects import intent_signal
@@ -72,6 +74,23 @@ def ledger_spend_velocity_job(spark: SparkSession, base: str) -> DataFrame:
     return E.spend_velocity(tables.upi_txns(spark, base))
 
 
+def debt_exposure_job(spark: SparkSession, base: str) -> DataFrame:
+    """Instalments paid from the account against those the credit bureau reports."""
+    return G.debt_exposure(customers(spark, base, "employment_type", "total_emi_burden", "credit_bureau_available"),
+                           spend_series(spark, base))
+
+
+def feature_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """Browsing and cash flow of every customer as known at six month starts,
+    for training without looking ahead."""
+    return H.feature_history(customer_ids(spark, base), tables.page_events(spark, base), tables.upi_txns(spark, base))
+
+
+def application_journeys_job(spark: SparkSession, base: str) -> DataFrame:
+    """Customers per product and step from the first view to an application."""
+    return J.application_journeys(tables.page_events(spark, base))
+
+
 #: What the scores read from the snapshot even where the feeds are used.
 SNAPSHOT_ONLY = ("employment_type", "total_emi_burden", "pct_income_spent_within_3_days", "days_to_balance_depletion",
                  "credit_bureau_available", "months_of_data_available", "account_tenure_years")
@@ -275,6 +294,69 @@ p AS (SELECT DISTINCT customer_id FROM prospects)
 """ + CLICK_FEATURES_SELECT + """
 FROM p LEFT JOIN a USING (customer_id)"""
 
+DEBT_EXPOSURE_SQL = f"""
+WITH f AS ({MONTHLY_FEATURES_SQL}),
+{SERIES_CTE},
+i AS (SELECT customer_id, sum(amount)::DOUBLE / 6 AS paid FROM series
+  WHERE category IN ('emi_payments', 'loan_repayments') GROUP BY customer_id),
+x AS (
+  SELECT p.customer_id, coalesce(i.paid, 0) AS paid,
+    CASE WHEN coalesce(p.credit_bureau_available, 1) != 0 THEN p.total_emi_burden END AS reported,
+    f.estimated_monthly_income AS income
+  FROM (SELECT DISTINCT customer_id, credit_bureau_available, total_emi_burden FROM prospects) p
+  JOIN f USING (customer_id) LEFT JOIN i USING (customer_id))
+SELECT customer_id, paid, reported,
+  CASE WHEN reported IS NOT NULL THEN greatest(reported - paid, 0.0::DOUBLE) END AS elsewhere,
+  CASE WHEN reported IS NOT NULL THEN greatest(paid - reported, 0.0::DOUBLE) END AS unreported,
+  CASE WHEN reported > paid THEN reported::DOUBLE ELSE paid END AS exposure,
+  CASE WHEN income > 0 THEN 100.0::DOUBLE * (CASE WHEN reported > paid THEN reported::DOUBLE ELSE paid END) / income END AS exposure_pct
+FROM x"""
+
+FEATURE_HISTORY_SQL = """
+WITH p AS (SELECT DISTINCT customer_id FROM prospects),
+m AS (SELECT range::DATE AS as_of FROM range(DATE '2026-08-01', DATE '2027-01-02', INTERVAL 1 MONTH)),
+e AS (SELECT DISTINCT * FROM page_events WHERE customer_id IS NOT NULL),
+t AS (SELECT DISTINCT * FROM upi_txns WHERE status = 'SUCCESS'),
+a AS (
+  SELECT customer_id, as_of,
+    count(*) FILTER (WHERE event_type = 'page_view') AS views,
+    count(*) FILTER (WHERE event_type = 'calculator_use') AS calc,
+    sum(dwell_seconds) FILTER (WHERE event_type = 'page_view') AS dwell,
+    max(event_ts) FILTER (WHERE event_type = 'page_view') AS last_view
+  FROM e JOIN m ON event_ts < as_of AND received_at < as_of GROUP BY ALL),
+o AS (
+  SELECT DISTINCT customer_id, as_of FROM (
+    SELECT customer_id, as_of, product FROM e JOIN m ON event_ts < as_of AND received_at < as_of
+    WHERE product IS NOT NULL GROUP BY ALL
+    HAVING bool_or(event_type = 'application_start') AND NOT bool_or(event_type = 'application_submit'))),
+c AS (
+  SELECT customer_id, as_of, sum(amount) FILTER (WHERE direction = 'CR') AS income, sum(amount) FILTER (WHERE direction = 'DR') AS spend
+  FROM t JOIN m ON txn_ts >= as_of - INTERVAL 1 MONTH AND txn_ts < as_of AND posted_at < as_of GROUP BY ALL)
+SELECT customer_id, as_of, coalesce(views, 0)::INTEGER AS loan_page_visits, coalesce(calc, 0)::INTEGER AS loan_calculator_usage,
+  (coalesce(dwell, 0) // 60)::INTEGER AS time_on_loan_pages, (o.as_of IS NOT NULL)::INTEGER AS application_started_not_completed,
+  coalesce((epoch_us(as_of::TIMESTAMP) - epoch_us(last_view)) // 86400000000, 30)::INTEGER AS last_visit_days_ago,
+  coalesce(income, 0)::BIGINT AS income, coalesce(spend, 0)::BIGINT AS spend
+FROM p CROSS JOIN m LEFT JOIN a USING (customer_id, as_of) LEFT JOIN o USING (customer_id, as_of) LEFT JOIN c USING (customer_id, as_of)"""
+
+APPLICATION_JOURNEYS_SQL = """
+WITH e AS (
+  SELECT customer_id, product, event_type, event_ts FROM page_events
+  WHERE customer_id IS NOT NULL AND product IS NOT NULL
+    AND event_type IN ('page_view', 'calculator_use', 'application_start', 'application_submit')),
+s1 AS (SELECT customer_id, product, min(event_ts) AS t, NULL::TIMESTAMP AS before FROM e WHERE event_type = 'page_view' GROUP BY ALL),
+s2 AS (SELECT customer_id, product, min(event_ts) AS t, s1.t AS before FROM s1 JOIN e USING (customer_id, product)
+  WHERE event_type = 'calculator_use' AND event_ts >= s1.t GROUP BY customer_id, product, s1.t),
+s3 AS (SELECT customer_id, product, min(event_ts) AS t, s2.t AS before FROM s2 JOIN e USING (customer_id, product)
+  WHERE event_type = 'application_start' AND event_ts >= s2.t GROUP BY customer_id, product, s2.t),
+s4 AS (SELECT customer_id, product, min(event_ts) AS t, s3.t AS before FROM s3 JOIN e USING (customer_id, product)
+  WHERE event_type = 'application_submit' AND event_ts >= s3.t GROUP BY customer_id, product, s3.t),
+s AS (SELECT 1 AS step, * FROM s1 UNION ALL SELECT 2, * FROM s2 UNION ALL SELECT 3, * FROM s3 UNION ALL SELECT 4, * FROM s4),
+k AS (SELECT * FROM (SELECT DISTINCT product FROM e),
+  (VALUES (1, 'page_view'), (2, 'calculator_use'), (3, 'application_start'), (4, 'application_submit')) v(step, event_type))
+SELECT k.product, k.step, k.event_type, count(s.t)::BIGINT AS customers,
+  median(epoch_us(s.t) - epoch_us(s.before)) / 3600000000.0::DOUBLE AS median_hours
+FROM k LEFT JOIN s ON s.product = k.product AND s.step = k.step GROUP BY ALL"""
+
 LEDGER_SPEND_VELOCITY_SQL = """
 WITH t AS (SELECT DISTINCT * FROM upi_txns WHERE status = 'SUCCESS' AND amount > 0),
 c AS (

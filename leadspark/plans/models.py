@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_exact
+from ..operators import drift as D
 from ..operators import evaluation as E
 from ..operators import leads as L
 from ..operators import scoring as S
 from ..operators import training as T
 from ..operators.prospects import intent_signal
 from ..session import output_dir, run_dir, written
+from ..sources.schemas import PROSPECTS
 from ..sources.tables import write_table
 from . import materialize as M
 from .leads import ROW_SCORES_CTE, customer_ids, customers, later_customers, prospect_rows
@@ -69,6 +71,13 @@ def class_weights_job(spark: SparkSession, base: str) -> DataFrame:
     return T.class_weights(customers(spark, base, F.col("actually_took_loan").alias("label")))
 
 
+def snapshot_drift_job(spark: SparkSession, base: str) -> DataFrame:
+    """How far each numeric column of the later extract has moved, to decide
+    whether the models still fit."""
+    columns = D.numeric_columns(PROSPECTS)
+    return D.snapshot_drift(customers(spark, base, *columns), later_customers(spark, base, *columns), columns)
+
+
 # ---------------------------------------------------------------- live intent model
 
 def train_intent_job(spark: SparkSession, base: str) -> DataFrame:
@@ -368,6 +377,30 @@ SELECT customer_id, [loan_page_visits::DOUBLE, loan_calculator_usage::DOUBLE,
   last_visit_days_ago::DOUBLE] AS features, actually_took_loan::INTEGER AS label
 FROM (SELECT DISTINCT * FROM prospects)"""
 
+_NUMERIC = D.numeric_columns(PROSPECTS)
+_LONG_FORM = (f"(SELECT {', '.join(f'{c}::DOUBLE AS {c}' for c in _NUMERIC)} FROM (SELECT DISTINCT * FROM {{}}))"
+              f" UNPIVOT INCLUDE NULLS (value FOR column_name IN ({', '.join(_NUMERIC)}))")
+
+SNAPSHOT_DRIFT_SQL = f"""
+WITH v AS (
+  SELECT column_name, CASE WHEN NOT isnan(value) THEN value END AS value, 1 AS before, 0 AS after FROM {_LONG_FORM.format("prospects")}
+  UNION ALL
+  SELECT column_name, CASE WHEN NOT isnan(value) THEN value END, 0, 1 FROM {_LONG_FORM.format("prospects_later")}),
+d AS (SELECT column_name, value, sum(before) AS before, sum(after) AS after FROM v GROUP BY ALL),
+r AS (
+  SELECT *, sum(before) OVER (PARTITION BY column_name ORDER BY value) - before / 2 AS c, sum(before) OVER (PARTITION BY column_name) AS n
+  FROM d WHERE value IS NOT NULL),
+b AS (
+  SELECT column_name, greatest(ceil(10 * c / n), 1) AS bin, before, after FROM r
+  UNION ALL SELECT column_name, 0, before, after FROM d WHERE value IS NULL),
+s AS (SELECT column_name, bin, sum(before) AS before, sum(after) AS after FROM b GROUP BY ALL),
+q AS (
+  SELECT *, greatest(before / sum(before) OVER w, 0.0001) AS p, greatest(after / sum(after) OVER w, 0.0001) AS q
+  FROM s WINDOW w AS (PARTITION BY column_name))
+SELECT column_name, sum((q - p) * ln(q / p) ORDER BY bin)::DOUBLE AS drift, coalesce(sum(before) FILTER (bin = 0), 0)::BIGINT AS nulls_before,
+  coalesce(sum(after) FILTER (bin = 0), 0)::BIGINT AS nulls_after
+FROM q GROUP BY column_name"""
+
 CLASS_WEIGHTS_SQL = """
 WITH c AS (
   SELECT count(*) FILTER (WHERE actually_took_loan = 1)::BIGINT AS positives,

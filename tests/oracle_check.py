@@ -57,9 +57,9 @@ def _close(a, b, tol):
     return a == b
 
 
-def compare(df, base: str, sql: str, tol: float = 1e-9):
+def compare(df, base: str, sql: str, tol: float = 1e-9, exact: bool = True):
     """Return a list of problems (empty when the results agree). Doubles
-    agree within ``tol``; the number of exact mismatches is reported too."""
+    agree within ``tol``; with ``exact`` the number of inexact rows is a problem too."""
     problems = []
     d_cols, d_types, d_rows = duck_rows(base, sql)
     s_cols = df.columns
@@ -84,6 +84,6 @@ def compare(df, base: str, sql: str, tol: float = 1e-9):
                 problems.append(f"row differs:\n spark  {a}\n duckdb {b}")
                 if len(problems) > 5:
                     break
-    if inexact and not problems:
+    if exact and inexact and not problems:
         problems.append(f"EXACT: {inexact} rows equal only within tolerance")
     return problems
