@@ -4,6 +4,12 @@ Each source's documents are shuffled and laid end to end. The mix takes as many
 whole passes over them as fit into the source's target, and of one more pass the
 words from the start that are still missing. Every source, however small,
 therefore gets its target to the word, at any size of the corpus.
+
+What it takes of a source is cut into blocks of equally many words, and the
+blocks of all sources are put in one order by van der Corput points: numbered
+source after source, a block stands where the reversed bits of its number say.
+Every source is then spread evenly over the mix, so that any stretch of it holds
+the sources in about their shares.
 """
 
 from __future__ import annotations
@@ -21,6 +27,8 @@ from .running import running_total
 WEIGHTS = (3, 1, 2)
 #: Words in the mix for each word of the corpus, and uses of a word at most.
 SHARE, MOST = 1.5, 2
+#: Words of a block of the schedule, and bits that number the blocks.
+BLOCK_WORDS, BLOCK_BITS = 10_000, 62
 #: Parts in which shuffled documents of a source are counted.
 PARTS = 1 << 10
 #: Sources up to which their sizes and targets are sent to every task.
@@ -52,7 +60,8 @@ def targets(sizes: Sequence[int], weights: Sequence[int], share: float = SHARE,
 
 
 def _sources(rows: DataFrame, weights: Sequence[int], share: float, most: int) -> DataFrame:
-    """``name``, ``source_index``, ``source_size`` and ``target`` of every source."""
+    """``name``, ``source_index``, ``source_size``, ``target`` and ``first_block``
+    (number of its first block) of every source."""
     spark = rows.sparkSession
     found = kept(rows.groupBy("source").agg(F.sum("size").alias("source_size")).orderBy(F.col("source").asc_nulls_last())
                  .withColumn("place", F.monotonically_increasing_id()))
@@ -76,17 +85,25 @@ def _sources(rows: DataFrame, weights: Sequence[int], share: float, most: int) -
     total = found.agg(F.sum("source_size")).first()[0] or 0
     unit = _unit(min(share, most) * total, split)
     found = found.withColumn("target", F.least(F.col("weight") * F.lit(unit), (most * F.col("source_size")).cast("double"))).drop("weight")
+    found = found.withColumn("blocks", F.ceil(F.col("target") / BLOCK_WORDS)).withColumn("thousand", F.shiftright("source_index", 10))
+    found = running_total(found, [], "thousand", ["source_index"], "blocks", "first_block").drop("blocks", "thousand")
     return F.broadcast(found) if before <= BROADCAST_SOURCES else found
 
 
+def _slot(block: str) -> str:
+    """SQL for the place of a block: its number with the order of bits reversed."""
+    return f"cast(conv(reverse(lpad(bin({block}), {BLOCK_BITS}, '0')), 2, 10) as long)"
+
+
 def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
         weights: Sequence[int] = WEIGHTS, share: float = SHARE, most: int = MOST, keep: Sequence[str] = ()) -> DataFrame:
     """How much of every row of ``docs`` the mix takes.
 
     Columns: ``doc_id``, ``size`` (words of the text, 0 for null),
-    ``source_size``, ``target`` (words that the mix should take of its source)
-    and ``taken`` (words that it takes of this row, at most ``most`` times its
-    size). Sources weigh ``weights`` in turn by name; rows without a source are
+    ``source_size``, ``target`` (words that the mix should take of its source),
+    ``taken`` (words that it takes of this row, at most ``most`` times its size)
+    and ``slots`` (for each time that it takes words of the row, the slot of the
+    block in which they begin; the mix is read by ascending slot). Sources weigh ``weights`` in turn by name; rows without a source are
     the last one. The shuffle follows the ids, so reruns agree. Columns in
     ``keep`` follow, others are ignored.
     """
@@ -103,7 +120,10 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
     return (placed.withColumn("passes", F.expr(passes))
             .withColumn("missing", F.expr("cast(round(target) as long) - passes * source_size - start"))
             .withColumn("taken", F.expr("passes * size + greatest(0, least(size, missing))"))
-            .select("doc_id", "size", "source_size", "target", "taken", *(F.col("further")[x].alias(x) for x in keep)))
+            .withColumn("slots", F.expr(f"transform(slice(sequence(0, {most}), 1, cast(ceil(taken / nullif(size, 0)) as int)), "
+                                        f"again -> {_slot('first_block + (again * source_size + start) div ' + str(BLOCK_WORDS))})"))
+            .withColumn("slots", F.coalesce("slots", F.array().cast("array<long>")))
+            .select("doc_id", "size", "source_size", "target", "taken", "slots", *(F.col("further")[x].alias(x) for x in keep)))
 
 
 def mix_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,6 +135,20 @@ def test_mix_gives_small_sources_of_a_large_corpus_their_target(spark):
     assert len(found) == 301 and all(abs(r["sum(taken)"] - r["max(target)"]) <= 0.5 for r in found)
 
 
+def test_every_stretch_of_the_mix_holds_the_sources_in_their_shares(spark):
+    # 4,800 documents of 1,000 words in three sources; the mix has 7.2 million words.
+    docs = spark.range(4800).selectExpr("id as doc_id", "repeat('a ', 1000) as text", "concat('s', id % 3) as source")
+    found = mixing.mix(docs, keep=["source"]).selectExpr("source", "target", "size", "taken", "explode(slots) as slot").collect()
+    blocks = sorted({(r.slot, r.source) for r in found})
+    targets = {r.source: r.target for r in found}
+    assert len(blocks) == len({slot for slot, _ in blocks}) == sum(-(-t // mixing.BLOCK_WORDS) for t in targets.values())
+    so_far = dict.fromkeys(targets, 0)
+    for n, (_, source) in enumerate(blocks, 1):
+        so_far[source] += 1
+        assert all(abs(so_far[s] - n * targets[s] / sum(targets.values())) < 6 for s in targets)
+    assert len(found) == sum(-(-r.taken // r.size) for r in mixing.mix(docs).collect())
+
+
 def test_mix_takes_any_number_of_sources(spark):
     many = spark.range(100_001).selectExpr("id as doc_id", "'a b' as text", "cast(id as string) as source")
     found = mixing.mix(many).selectExpr("count(*)", "min(target)", "max(target)").first()
