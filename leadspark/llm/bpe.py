@@ -25,13 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from .corpus import as_bytes, read_corpus, slices
+from .corpus import as_bytes, read_corpus, remembered, slices
 from .words import rolling_hashes
 
 #: Bytes that the rolling hash sees, and the mean bytes of a chunk.
 WINDOW, MEAN_CHUNK = 16, 4096
 #: Words and chunks that a Python worker remembers, in two generations each.
-WORDS_KEPT, CHUNKS_KEPT, JOINS_KEPT = 700_000, 8_000, 50_000
+WORDS_KEPT, CHUNKS_KEPT, JOINS_KEPT = 200_000, 8_000, 50_000
+#: Words that the tokenizer gets at once; its answers are many times their size.
+WORDS_AT_ONCE = 2_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 _FIRST_WORD = re.compile(rb"[^ \n]*[ \n]?")
 
@@ -101,8 +103,10 @@ class Coder:
         for text in texts:
             words.update(text.replace(b"\n", b" ").split(b" "))
         new = self.words.unknown(words)
-        found = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
-        self.words.now.update((word, _packed(x.ids)) for word, x in zip(new, found))
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            some = new[start:start + WORDS_AT_ONCE]
+            found = self.tokenizer.encode_batch_fast([x.decode() for x in some], add_special_tokens=False)
+            self.words.now.update((word, _packed(x.ids)) for word, x in zip(some, found))
 
     def _piece(self, piece: bytes) -> bytes:
         """Ids of a chunk."""
@@ -149,15 +153,12 @@ class Coder:
         return self.tokenizer.decode(numbers, skip_special_tokens=False)
 
 
-_coders: dict[bytes, Coder] = {}
-
-
 def _coder(definition: str) -> Coder:
     """This Python worker's coder for a tokenizer, kept from task to task."""
     key = hashlib.sha256(definition.encode()).digest()
-    if key not in _coders:
-        _coders[key] = Coder(definition)
-    return _coders[key]
+    if key not in remembered:
+        remembered[key] = Coder(definition)
+    return remembered[key]
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -187,7 +188,7 @@ def _encoded(docs: DataFrame, tokenizer_file: str, id_column: str, text_column:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(definition.value)
-        for batch in slices(batches):
+        for batch in slices(batches, remember=True):
             rows = [describe(ids, coder.decode(ids)) for ids in coder.encode(as_bytes(batch.column(1)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x) for x in zip(*rows))], names)
 

@@ -17,6 +17,11 @@ from ..session import checkpoint_dir
 ROWS_AT_ONCE = 256
 
 
+#: What a Python worker keeps for the next task of the same operator. Tasks of
+#: other operators drop it, as the worker would otherwise hold it to its end.
+remembered: dict = {}
+
+
 def library_on_workers(spark: SparkSession) -> None:
     """Let Python workers that see this folder import the library from it; on
     a cluster without a shared copy, submit it with ``--py-files``."""
@@ -55,8 +60,11 @@ def _hand_back() -> None:
         trim(0)
 
 
-def slices(batches: Iterable[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches."""
+def slices(batches: Iterable[pa.RecordBatch], rows: int = ROWS_AT_ONCE, remember: bool = False) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for a task that uses what is
+    ``remembered`` or does without it."""
+    if not remember:
+        remembered.clear()
     _hand_back()
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
