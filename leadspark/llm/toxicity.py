@@ -210,12 +210,14 @@ def fit(texts: Sequence[str], toxic: Sequence[bool], terms: Sequence[str] = ())
     return Model(learn_lexicon(texts, toxic, terms), half.weights)
 
 
-def fit_on(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", sample: int = LABELLED) -> Model:
+def fit_on(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", sample: int = LABELLED,
+           id_column: str = "doc_id") -> Model:
     """:func:`fit` on about ``sample`` of the labelled rows, chosen by a hash
-    of the text, so that reruns choose the same."""
-    rows = labelled.select(text_column, label_column).where(F.col(label_column).isNotNull())
+    of the id, so that reruns choose the same and copies of a text are chosen
+    apart."""
+    rows = labelled.select(id_column, text_column, label_column).where(F.col(label_column).isNotNull())
     share = min(1.0, sample / max(1, rows.count()))
-    chosen = rows.where(F.pmod(F.xxhash64(text_column), F.lit(1 << 20)) < share * (1 << 20))
+    chosen = rows.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 20)) < share * (1 << 20)).select(text_column, label_column)
     chosen = sorted((r[0] or "", bool(r[1])) for r in chosen.collect())
     return fit([t for t, _ in chosen], [y for _, y in chosen])
 
