@@ -18,7 +18,8 @@ The join works in the metric space of the Jaccard distance ``d = 1 - |x & y| /
    become pivots. They part the region into Voronoi cells by the distance of
    sketches, and documents near a border are copied to the cells beyond it, as
    far as the triangle inequality asks for. Within a cell, the likely pairs of
-   different groups are compared, the closest first, until none is left.
+   different groups are compared, the closest first, until none is left. Near
+   copies meet in many regions; the first of these compares them.
 
 A sketch of each set, the parity of its shingles in each of 1,024 places, tells
 most pairs apart without their texts: two sets differ in at least as many
@@ -55,6 +56,8 @@ CELL, PIVOTS = 2048, 32
 #: Pairs of documents that are tried first for any two groups in a cell, and how
 #: many times more each further round tries: most groups are one after the first.
 CLOSEST, MORE = 2, 32
+#: Regions by which two documents tell whether an earlier one compares them.
+EARLIER = 8
 #: Counters for the order of shingles, and how many stand in one row.
 COUNTERS, COUNTERS_IN_ROW = 1 << 22, 1 << 16
 #: Region entries that one task sorts.
@@ -312,14 +315,18 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row += [k] * len(near)
             cell += near.tolist()
             home += (near == away.argmin()).tolist()
-        copies = batch.select(["region", "node", "component", "n_shingles", "sketch"]).take(pa.array(row, pa.int64()))
+        copies = batch.select(["region", "node", "component", "n_shingles", "sketch", "earliest"]).take(pa.array(row, pa.int64()))
         yield pa.RecordBatch.from_arrays([*copies.columns, pa.array(cell, pa.int32()), pa.array(home, pa.bool_())],
                                          [*copies.schema.names, "cell", "home"])
 
 
 def _likely_pairs(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pairs of a cell that may be linked and are in different components: the
-    ``most`` closest of any two components. ``more`` says that there are others."""
+    ``most`` closest of any two components. ``more`` says that there are others.
+
+    Linked documents are in each other's home cells, so the smaller node's home
+    compares them. A pair that is also in an earlier region is left to that one.
+    """
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = list(batches)
         if not sum(len(x) for x in rows):
@@ -327,6 +334,7 @@ def _likely_pairs(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         table = pa.Table.from_batches(rows).combine_chunks()
         region, cell, node, component, size, home = (table.column(x).to_numpy() for x in ("region", "cell", "node", "component", "n_shingles", "home"))
         sketches = matrix(table.column("sketch").chunk(0), SKETCH).view(np.uint64)
+        earliest = matrix(table.column("earliest").chunk(0), EARLIER)
         order = np.lexsort((~home, cell, region))
         new = np.flatnonzero(np.concatenate(([True], (np.diff(region[order]) != 0) | (np.diff(cell[order]) != 0))))
         for own in np.split(order, new[1:]):
@@ -337,7 +345,12 @@ def _likely_pairs(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 away = np.bitwise_count(sketches[a][:, None] ^ sketches[own][None]).sum(axis=2, dtype=np.int64)
                 x, y = size[a][:, None], size[own][None]
                 near = ((100 + PERCENT) * away <= (100 - PERCENT) * (x + y)) & (100 * np.minimum(x, y) >= PERCENT * np.maximum(x, y))
-                i, j = np.nonzero(near & (component[a][:, None] != component[own][None]))
+                i, j = np.nonzero(near & (component[a][:, None] != component[own][None]) & (node[a][:, None] < node[own][None]))
+                met = np.zeros(len(i), bool)
+                for k in range(EARLIER):
+                    one = earliest[a[i], k]
+                    met |= (one < region[own[0]]) & (earliest[own[j]] == one[:, None]).any(axis=1)
+                i, j = i[~met], j[~met]
                 found.append(np.stack((away[i, j], a[i], own[j])))
             away, a, b = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
             if len(a):
@@ -356,7 +369,11 @@ def _join_again(pairs: DataFrame, measured: DataFrame, nodes: DataFrame, texts:
     """Components of all links, after comparing what the first pivots of the
     large regions have left apart."""
     groups = components(measured.where(_is_link()).select("a", "b"))
-    members = kept(pairs.where("region is not null").select("region", F.explode(F.array("a", "b")).alias("node")).distinct())
+    # Hashed names put the regions in an order that has nothing to do with their sizes.
+    regions = (pairs.where("region is not null").select(F.xxhash64("region").alias("region"), F.explode(F.array("a", "b")).alias("node"))
+               .groupBy("node").agg(F.sort_array(F.collect_set("region")).alias("regions")))
+    members = kept(regions.select("node", F.explode("regions").alias("region"), F.expr(
+        f"slice(concat(regions, array_repeat({2**63 - 1}L, {EARLIER})), 1, {EARLIER})").alias("earliest")))
     most, more = CLOSEST, not members.isEmpty()
     while more:
         labelled = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -366,7 +383,7 @@ def _join_again(pairs: DataFrame, measured: DataFrame, nodes: DataFrame, texts:
         pivots = (rows.where("n_pivots > 1").groupBy("region", F.expr("pmod(xxhash64(node), n_pivots)")).agg(F.min_by("sketch", "node").alias("sketch"))
                   .groupBy("region").agg(F.flatten(F.collect_list("sketch")).alias("pivots")))
         cells = rows.join(pivots, "region", "left").mapInArrow(
-            _cells, "region long, node long, component long, n_shingles long, sketch array<long>, cell int, home boolean")
+            _cells, "region long, node long, component long, n_shingles long, sketch array<long>, earliest array<long>, cell int, home boolean")
         likely = kept(cells.repartition("region", "cell").mapInArrow(_likely_pairs(most), "a long, b long, more boolean"))
         more = not likely.where("more").isEmpty()
         if likely.isEmpty():

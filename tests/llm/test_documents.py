@@ -8,6 +8,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadspark.llm import (bpe, line_dedup, mixing, near_duplicates, quality, sharding,
                            simhash, toxicity)
@@ -75,6 +76,25 @@ def test_near_duplicates_equal_all_pairs(docs, rows, monkeypatch, small, cell, c
     assert all(len(shingles((t or "").encode())) == len(shingle_set(t)) for _, t, *_ in rows)
 
 
+def test_near_copies_that_share_many_regions_are_compared_once(spark, monkeypatch):
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(300)]
+    texts = []
+    for _ in range(40):  # made-up edits: every text is about as far from the others as a link may be
+        texts.append(" ".join(f"x{rng.random()}" if rng.random() < 0.015 else w for w in base))
+    counts, measured = [], near_duplicates._measured
+
+    def counted(pairs, *others):
+        if "more" in pairs.columns:
+            counts.append((pairs.count(), pairs.select(F.least("a", "b"), F.greatest("a", "b")).distinct().count()))
+        return measured(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_measured", counted)
+    library_on_workers(spark)
+    near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert counts and all(rows == pairs for rows, pairs in counts), counts
+
+
 def test_quality_counts_and_junk(spark, docs, rows):
     for _, text, *_ in rows:
         w = words(text)
