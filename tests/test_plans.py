@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from leadspark.operators import leads as L
-from leadspark.plans import leads, ledger, outreach
+from leadspark.plans import leads, ledger, materialize, outreach
 
 
 def _plan(df) -> str:
@@ -29,10 +29,18 @@ def test_scan_reads_only_needed_columns(spark):
     assert "ReadSchema" in plan
 
 
+def test_ledger_postings_are_dealt_out_before_copies_are_removed(spark, monkeypatch):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    monkeypatch.setattr(ledger, "LEDGER_BYTES_IN_TASK", 1 << 14)
+    plan = _plan(ledger.compute_spend_series(spark, base))
+    assert plan.rindex("Exchange hashpartitioning(") > plan.rindex("HashAggregate(")
+    tasks = -(-materialize.input_bytes(spark, base, "upi_txns") // (1 << 14))
+    assert tasks > 1 and f", {tasks}), REPARTITION_BY_NUM" in plan
+
+
 def test_tier_filter_prunes_partitions_of_written_table(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     leads.scored_leads(spark, base)
-    from leadspark.plans import materialize
     written = spark.read.parquet(materialize.table_location(spark, base, "scored_leads",
                                                             ["prospects"]))
     hot = L.filter_leads(written, "hot")
