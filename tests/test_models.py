@@ -95,6 +95,26 @@ def test_held_out_probabilities_come_from_trees_that_never_saw_the_row(spark):
     assert 0 <= report.lowest <= report.highest <= 1 and abs(sum(i.importance for i in report.importances) - 1) < 0.001
 
 
+def test_trees_score_each_combination_of_features_once(spark, monkeypatch):
+    few = T.assign_folds(_rows(spark, 40))
+    rows = few.crossJoin(spark.range(5)).withColumn("customer_id", F.concat_ws("-", "customer_id", "id")).drop("id").persist()
+    combinations, by_fold = few.select("features").distinct().count(), few.select("fold", "features").distinct().count()
+    walked, plain = [], T.predict_proba
+    monkeypatch.setattr(T, "predict_proba", lambda model, df, out="probability": walked.append(df.count()) or plain(model, df, out))
+    model = T.train_calibrated_intent(rows, QUICK)
+    assert sum(walked) == few.select("fold", "features", "label").distinct().count()
+    walked.clear()
+    unknown = rows.limit(1).withColumns({"customer_id": F.lit("unknown"), "features": F.lit(None).cast("array<double>")})
+    everyone = rows.unionByName(unknown)
+    found = {r.customer_id: r.p for r in model.predict(everyone, "p").collect()}
+    assert walked == [combinations + 1] * 3
+    walked.clear()
+    held_out = {r.customer_id: r.p for r in model.predict_held_out(rows, "p").collect()}
+    assert sum(walked) == by_fold
+    assert found == {r.customer_id: r.p for r in model._predict(everyone, "p").collect()} and len(found) == 201
+    assert held_out == {r.customer_id: r.p for r in model._predict_held_out(rows, "p").collect()} and len(held_out) == 200
+
+
 def test_models_follow_a_replaced_snapshot(spark, tmp_path, monkeypatch):
     from helpers import prospects_df
     monkeypatch.setattr(T, "CALIBRATED_INTENT", QUICK)
